@@ -20,21 +20,28 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from drivesense.functions import rating as rule
 from drivesense.functions.time import utc_date
 from drivesense.session import share_package
 
 
-@F.pandas_udf("struct<out_r0: double, base: double, thresholds: array<bigint>>")
+_TRANSFER_TYPE = T.StructType([
+    T.StructField("out_r0", T.DoubleType()),
+    T.StructField("base", T.DoubleType()),
+    T.StructField("thresholds", T.ArrayType(T.LongType())),
+])
+
+
+@F.pandas_udf(_TRANSFER_TYPE)
 def _transfer_udf(r0: pd.Series, scores: pd.Series) -> pd.DataFrame:
     rows = [rule.transfer(float(r), np.asarray(s, dtype=np.float64)) for r, s in zip(r0, scores)]
     return pd.DataFrame({"out_r0": [r[0] for r in rows], "base": [r[1] for r in rows],
                          "thresholds": [r[2] for r in rows]})
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _chain_udf(r0: pd.Series, out_r0: pd.Series, bases: pd.Series,
                thresholds: pd.Series) -> pd.Series:
     """Incoming rating of each day of a driver, plus the final rating last."""
@@ -50,7 +57,7 @@ def _chain_udf(r0: pd.Series, out_r0: pd.Series, bases: pd.Series,
     return pd.Series(result)
 
 
-@F.pandas_udf("array<float>")
+@F.pandas_udf(T.ArrayType(T.FloatType()))
 def _replay_udf(r_in: pd.Series, scores: pd.Series) -> pd.Series:
     return pd.Series([np.asarray(rule.fold(float(r), np.asarray(s, dtype=np.float64)),
                                  dtype=np.float32)
