@@ -14,47 +14,46 @@ from pyspark.sql import Column, DataFrame, functions as F
 FIELDS = ["driver_id", "lat", "lng", "acc_x", "acc_y", "pitch", "roll"]
 NUMBERS = FIELDS[1:]
 
-# A decimal number: optional sign, digits, optional point and fraction digits,
-# optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 ID_PATTERN = r"^[+-]?[0-9]+$"
 BLANK_PATTERN = r"^\s*$"
 
 
+# A decimal number: optional sign, digits, optional point and fraction, optional exponent.
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+# The six trimmed number fields joined by commas, checked with one pattern.
+SIX_NUMBERS_PATTERN = rf"^{_NUMBER}(,{_NUMBER}){{5}}$"
+
+
 def _field(parts: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(parts, i), r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.btrim(F.get(parts, i), F.lit(" \t\r"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds ``status`` ('blank', 'accepted', 'rejected'),
     ``reason`` and the typed fields of accepted lines."""
     parts = F.split(F.col("line"), ",", -1)
-    raw = {name: _field(parts, i) for i, name in enumerate(FIELDS)}
     parsed = lines.select(
         "*", F.size(parts).alias("_n"),
-        *[raw[n].alias(f"_{n}") for n in FIELDS])
-    id_ok = F.col("_driver_id").rlike(ID_PATTERN) & F.col("_driver_id").try_cast("bigint").isNotNull()
-    num_shape = [F.col(f"_{n}").rlike(DECIMAL_PATTERN) for n in NUMBERS]
+        *[_field(parts, i).alias(f"_{n}") for i, n in enumerate(FIELDS)])
+    driver_id = F.col("_driver_id").try_cast("bigint")
+    id_ok = F.col("_driver_id").rlike(ID_PATTERN) & driver_id.isNotNull()
+    numbers_ok = F.concat_ws(",", *[F.col(f"_{n}") for n in NUMBERS]).rlike(SIX_NUMBERS_PATTERN)
     numbers = {n: F.col(f"_{n}").try_cast("double") for n in NUMBERS}
-    all_shape = num_shape[0]
-    for c in num_shape[1:]:
-        all_shape = all_shape & c
     finite = F.lit(True)
     for n in NUMBERS:
-        v = numbers[n]
-        finite = finite & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+        finite = finite & (F.abs(numbers[n]) != F.lit(float("inf")))
     status_reason = (
         F.when(F.col("line").rlike(BLANK_PATTERN), F.struct(F.lit("blank"), F.lit(None).cast("string")))
          .when(F.col("_n") < 7, F.struct(F.lit("rejected"), F.lit("too few fields")))
          .when(~F.coalesce(id_ok, F.lit(False)), F.struct(F.lit("rejected"), F.lit("bad id")))
-         .when(~F.coalesce(all_shape, F.lit(False)), F.struct(F.lit("rejected"), F.lit("bad number")))
-         .when(~finite, F.struct(F.lit("rejected"), F.lit("non-finite number")))
+         .when(~F.coalesce(numbers_ok, F.lit(False)), F.struct(F.lit("rejected"), F.lit("bad number")))
+         .when(~F.coalesce(finite, F.lit(False)), F.struct(F.lit("rejected"), F.lit("non-finite number")))
          .otherwise(F.struct(F.lit("accepted"), F.lit(None).cast("string"))))
     return parsed.select(
         *lines.columns,
         status_reason.getField("col1").alias("status"),
         status_reason.getField("col2").alias("reason"),
-        F.col("_driver_id").try_cast("bigint").alias("driver_id"),
+        driver_id.alias("driver_id"),
         *[numbers[n].alias(n) for n in NUMBERS])
 
 
