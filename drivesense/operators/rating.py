@@ -64,29 +64,32 @@ def _replay_udf(r_in: pd.Series, scores: pd.Series) -> pd.Series:
                       for r, s in zip(r_in, scores)])
 
 
-def _with_start(scored: DataFrame, start: DataFrame) -> DataFrame:
-    """Scored windows of drivers with a finite, non-null starting rating ``r0``."""
-    day = F.col("day") if "day" in scored.columns else utc_date(F.col("window_start"))
-    s = scored.select("driver_id", "window_start", "score", day.alias("day"))
-    r = start.filter(F.col("r0").isNotNull() & ~F.isnan("r0")).select(
+def _usable(start: DataFrame) -> DataFrame:
+    """Starting ratings that are present and finite."""
+    return start.filter(F.col("r0").isNotNull() & ~F.isnan("r0")).select(
         "driver_id", F.col("r0").cast("double").alias("r0"))
-    return s.join(r, "driver_id", "inner")
 
 
-def _day_groups(windows: DataFrame) -> DataFrame:
-    """One row per (driver_id, day) with its windows in time order."""
-    return (windows.groupBy("driver_id", "day")
-            .agg(F.first("r0").alias("r0"),
-                 F.array_sort(F.collect_list(F.struct("window_start", "score"))).alias("w"))
-            .select("driver_id", "day", "r0",
-                    F.transform("w", lambda x: x["window_start"]).alias("starts"),
-                    F.transform("w", lambda x: x["score"]).alias("scores")))
+def _day_groups(scored: DataFrame, start: DataFrame) -> DataFrame:
+    """One row per (driver_id, day) with its windows in time order and ``r0``.
+
+    Windows are grouped before the join with the starting ratings, so the
+    join carries one row per driver-day, not one per window.
+    """
+    day = F.col("day") if "day" in scored.columns else utc_date(F.col("window_start"))
+    grouped = (scored.select("driver_id", "window_start", "score", day.alias("day"))
+               .groupBy("driver_id", "day")
+               .agg(F.array_sort(F.collect_list(F.struct("window_start", "score"))).alias("w")))
+    return grouped.join(_usable(start), "driver_id", "inner").select(
+        "driver_id", "day", "r0",
+        F.transform("w", lambda x: x["window_start"]).alias("starts"),
+        F.transform("w", lambda x: x["score"]).alias("scores"))
 
 
 def day_chain(scored: DataFrame, start: DataFrame) -> DataFrame:
     """Per driver and day: number of windows and the rating before and after."""
     share_package(scored.sparkSession)
-    days = _day_groups(_with_start(scored, start))
+    days = _day_groups(scored, start)
     summaries = days.select(
         "driver_id", "day", "r0", F.size("scores").alias("n"),
         _transfer_udf(F.col("r0"), F.col("scores")).alias("t"))
@@ -126,7 +129,7 @@ def driver_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
 def rating_trail(scored: DataFrame, start: DataFrame) -> DataFrame:
     """Rating right after every window of every driver of ``start``."""
     chain = day_chain(scored, start).select("driver_id", "day", "r_in")
-    days = _day_groups(_with_start(scored, start)).join(chain, ["driver_id", "day"], "inner")
+    days = _day_groups(scored, start).join(chain, ["driver_id", "day"], "inner")
     replayed = days.select(
         "driver_id",
         F.arrays_zip("starts", "scores",

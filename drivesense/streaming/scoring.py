@@ -92,19 +92,24 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     share_package(spark)
     keep = key or []
     overwrite_run(rd.reading_quarantine(batch), store.path("quarantine"), "batch_id", batch_id)
-    valid = rd.valid_rows(batch).select(*keep, *rd.READING_KEY)
-    overwrite_run(valid, store.path("landed"), "batch_id", batch_id)
-    landed_now = spark.read.parquet(store.path("landed")).filter(F.col("batch_id") == batch_id)
-    touched = (landed_now.groupBy("driver_id")
-               .agg(F.min(utc_date(window_start(F.col("event_time"), cfg.window_seconds)))
-                    .alias("from_day")))
-    if touched.isEmpty():
+    day_of = utc_date(window_start(F.col("event_time"), cfg.window_seconds))
+    valid = rd.valid_rows(batch).select(*keep, *rd.READING_KEY).withColumn("day", day_of)
+    # Landed readings are partitioned by day and batch: a replay rewrites its own
+    # partitions, and later batches read only the days they rescore.
+    (valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
+     .parquet(store.path("landed")))
+    landed_now = (spark.read.parquet(store.path("landed"))
+                  .filter(F.col("batch_id") == batch_id))
+    touched = landed_now.groupBy("driver_id").agg(F.min("day").alias("from_day")).cache()
+    earliest = touched.agg(F.min("from_day")).first()[0]
+    if earliest is None:
+        touched.unpersist()
         return
-    touched = touched.cache()
-    landed = spark.read.parquet(store.path("landed")).drop("batch_id")
+    landed = (spark.read.parquet(store.path("landed"))
+              .filter(F.col("day") >= F.lit(earliest)).drop("batch_id"))
     rows = (landed.join(touched, "driver_id")
-            .filter(utc_date(window_start(F.col("event_time"), cfg.window_seconds))
-                    >= F.col("from_day"))
+            .filter(F.col("day") >= F.col("from_day"))
             .select(*rd.READING_KEY))
     prior = _prior_state(store, touched)
     stats = windows.window_stats_from_readings(rows, cfg, dedupe=dedupe)
