@@ -45,7 +45,76 @@ def candidate_range(r0: float) -> tuple[int, int]:
     return min(699, math.floor(r0) - 1), max(1001, math.ceil(r0) + 1)
 
 
-def transfer(r0: float, scores: np.ndarray) -> tuple[float, float, list[int]]:
+# For integer ratings in [LINEAR_LO, LINEAR_HI] and scores in [700, 1000], r + s
+# lies in the float32 binade [1024, 2048), where rounding does not depend on r.
+# One step is then exactly r -> (r + c) >> 1 with an integer c from the score
+# alone, and n steps compose to r -> (r + sum(c_j * 2^(j-1))) >> n.
+LINEAR_LO, LINEAR_HI = 324, 1047
+
+
+def increments(scores) -> np.ndarray:
+    """Integer c per score: round_half_up(fl32(1024 + s)) - 1024."""
+    s32 = np.asarray(scores, dtype=np.float64).astype(np.float32)
+    x = (np.float32(1024.0) + s32).astype(np.float64)
+    return (np.floor(x + 0.5) - 1024.0).astype(np.int64)
+
+
+def composed_offset(c: np.ndarray) -> int:
+    """sum(c_j * 2^(j-1)) as an exact integer, built from bit planes."""
+    total = 0
+    for b in range(12):
+        bits = ((c >> b) & 1).astype(np.uint8)
+        if bits.any():
+            total += int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little") << b
+    return total
+
+
+def _linear(r: float) -> bool:
+    return float(r).is_integer() and LINEAR_LO <= r <= LINEAR_HI
+
+
+def transfer(r0: float, scores) -> tuple[float, float, list[int]]:
+    """Summarise a run of scores as a function of the incoming rating.
+
+    Same contract as :func:`transfer_exact`; uses the closed form when every
+    candidate lies in the linear range, which holds for any stored rating
+    between 325 and 1046.
+    """
+    lo, hi = candidate_range(r0)
+    if lo < LINEAR_LO or hi > LINEAR_HI:
+        return transfer_exact(r0, scores)
+    c = increments(scores)
+    n = int(c.size)
+    big = composed_offset(c)
+    m = 1 << n
+    base = (lo + big) >> n
+    k = (lo + big) % m
+    first = lo + (m - k if k else m)
+    thresholds = list(range(first, hi + 1, m)) if first <= hi else []
+    if _linear(r0):
+        out_r0 = (int(r0) + big) >> n
+    else:
+        r1 = step(r0, scores[0])
+        if _linear(r1):
+            out_r0 = (int(r1) + composed_offset(c[1:])) >> (n - 1)
+        else:
+            out_r0 = fold(r1, scores[1:])[-1] if n > 1 else r1
+    return float(out_r0), float(base), thresholds
+
+
+def replay(r: float, scores) -> list[float]:
+    """Ratings after each score, starting from ``r`` (same as :func:`fold`)."""
+    if not _linear(r):
+        return fold(r, scores)
+    out = []
+    x = int(r)
+    for inc in increments(scores).tolist():
+        x = (x + inc) >> 1
+        out.append(float(x))
+    return out
+
+
+def transfer_exact(r0: float, scores) -> tuple[float, float, list[int]]:
     """Summarise a run of scores as a function of the incoming rating.
 
     Returns ``(out_r0, base, thresholds)``: the rating after the run when it

@@ -59,7 +59,7 @@ def _chain_udf(r0: pd.Series, out_r0: pd.Series, bases: pd.Series,
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def _replay_udf(r_in: pd.Series, scores: pd.Series) -> pd.Series:
-    return pd.Series([np.asarray(rule.fold(float(r), np.asarray(s, dtype=np.float64)),
+    return pd.Series([np.asarray(rule.replay(float(r), np.asarray(s, dtype=np.float64)),
                                  dtype=np.float32)
                       for r, s in zip(r_in, scores)])
 
