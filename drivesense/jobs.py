@@ -199,8 +199,7 @@ def active_drivers_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_drivers(spark: SparkSession, base: str) -> DataFrame:
-    return fleet.unknown_drivers(rd.valid_readings(_readings(spark, base)),
-                                 read_table(spark, base, "drivers"))
+    return fleet.unknown_drivers(_readings(spark, base), read_table(spark, base, "drivers"))
 
 
 # ---- telemetry files ---------------------------------------------------------

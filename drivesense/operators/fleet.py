@@ -90,13 +90,26 @@ def active_drivers_approx(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", lg_config_k)).alias("approx_drivers"))
 
 
-def unknown_drivers(valid: DataFrame, drivers: DataFrame, window_seconds: int = 5) -> DataFrame:
-    """Drivers seen on the road but missing from the driver dimension."""
-    from drivesense.functions.time import window_start
+def unknown_drivers(readings: DataFrame, drivers: DataFrame, window_seconds: int = 5) -> DataFrame:
+    """Drivers seen on the road but missing from the driver dimension.
 
-    unknown = valid.join(drivers.select("driver_id"), "driver_id", "left_anti")
+    ``readings`` are raw readings. They are validated, de-duplicated and reduced
+    to one row per (driver, window) in the single shuffle that windowing needs,
+    so the anti-join with the dimension carries windows, not readings.
+    """
+    from drivesense.functions.time import window_start
+    from drivesense.sources.readings import READING_KEY, valid_rows
+
+    per_window = (valid_rows(readings).select(*READING_KEY)
+                  .withColumn("window_start", window_start(F.col("event_time"), window_seconds))
+                  .repartition("driver_id", "window_start")
+                  .dropDuplicates(["driver_id", "window_start", *READING_KEY[1:]])
+                  .groupBy("driver_id", "window_start")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"),
+                       F.max("event_time").alias("last")))
+    unknown = per_window.join(drivers.select("driver_id"), "driver_id", "left_anti")
     return unknown.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.countDistinct(window_start(F.col("event_time"), window_seconds)).alias("n_windows"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"))
+        F.sum("n").alias("n_readings"),
+        F.count(F.lit(1)).alias("n_windows"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"))

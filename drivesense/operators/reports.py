@@ -13,6 +13,14 @@ from drivesense.functions.time import utc_hour, utc_minute
 TIMELINE_CAP = 25
 
 
+def for_drivers(report: DataFrame, ids: list[int] | None) -> DataFrame:
+    """Restrict a report to some drivers; ``None`` keeps all of them.
+
+    The filter is pushed down to the table scans by the optimizer.
+    """
+    return report if ids is None else report.filter(F.col("driver_id").isin(list(ids)))
+
+
 def driver_ids(*frames: DataFrame) -> DataFrame:
     """Distinct non-null ``driver_id`` over several frames."""
     ids = None

@@ -145,3 +145,25 @@ def test_otsu_constant_and_components():
     mask[0, 0] = mask[1, 1] = True      # diagonal neighbours connect
     mask[3, 5] = True
     assert im.components(mask) == [(1, 2, 0, 0, 2, 2), (2, 1, 3, 5, 4, 6)]
+
+
+def test_image_files_feed_the_same_pipeline(spark, scratch):
+    import os
+
+    from drivesense.sources.images import read_image_files
+
+    os.makedirs(f"{scratch}/frames/cam1", exist_ok=True)
+    with open(f"{scratch}/frames/cam1/a.png", "wb") as fh:
+        fh.write(png_bytes(_scene()))
+    with open(f"{scratch}/frames/cam1/notes.txt", "w") as fh:
+        fh.write("ignored")
+    images = read_image_files(spark, f"{scratch}/frames", camera_id="cam1")
+    boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(
+        imaging.analyse_frames(images)))).collect()
+    assert len(boxes) == 1 and boxes[0].image_id.endswith("a.png") and boxes[0].label == 2
+
+
+def test_report_filter_by_driver(spark):
+    inc, _ = _logs(spark, [(1, "A", _ts(1, 1)), (2, "B", _ts(1, 2))], [])
+    got = reports.for_drivers(reports.incident_counts(inc), [2]).collect()
+    assert [(r.driver_id, r.incident_type) for r in got] == [(2, "B")]
