@@ -386,18 +386,17 @@ def plate_boxes(spark: SparkSession, base: str) -> DataFrame:
     return imaging.plate_boxes(imaging.plate_candidates(imaging.regions(_frames(spark, base))))
 
 
+def _chosen_plates(spark, base):
+    return imaging.plate_boxes(imaging.plate_candidates(imaging.regions(
+        _frames(spark, base), with_crop=True)))
+
+
 def character_boxes(spark: SparkSession, base: str) -> DataFrame:
-    images = _images(spark, base)
-    boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(
-        imaging.analyse_frames(images))))
-    return imaging.character_boxes(boxes, images).drop("glyph")
+    return imaging.character_boxes(_chosen_plates(spark, base)).drop("glyph")
 
 
 def glyph_table(spark: SparkSession, base: str) -> DataFrame:
-    images = _images(spark, base)
-    boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(
-        imaging.analyse_frames(images))))
-    return imaging.character_boxes(boxes, images).select(
+    return imaging.character_boxes(_chosen_plates(spark, base)).select(
         "image_id", "char_label", "position", "min_col", "glyph")
 
 

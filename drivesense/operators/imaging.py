@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from drivesense.functions import imaging as im
 from drivesense.session import share_package
 
-_REGION = "struct<label:int, area:int, min_row:int, min_col:int, max_row:int, max_col:int>"
+_REGION = ("struct<label:int, area:int, min_row:int, min_col:int, max_row:int, max_col:int, "
+           "crop:binary>")
+# Regions at least this large carry their mask crop, packed to bits, so later
+# steps never need the frame bytes again. Plate candidates need this area too.
+CANDIDATE_MIN_AREA = 50
 _FRAME_SCHEMA = (f"image_id string, ok boolean, reason string, height int, width int, "
                  f"n_channels int, threshold double, n_foreground bigint, regions array<{_REGION}>")
 _CHAR = ("struct<char_label:int, min_row:int, min_col:int, max_row:int, max_col:int, "
@@ -31,6 +35,13 @@ def _mask(png) -> tuple[np.ndarray, np.ndarray, float]:
     return pixels, grey > t, t
 
 
+def _region(r: tuple, mask: np.ndarray, min_area: int) -> dict:
+    label, area, r0, c0, r1, c1 = r
+    crop = np.packbits(mask[r0:r1, c0:c1]).tobytes() if area >= min_area else None
+    return {"label": label, "area": area, "min_row": r0, "min_col": c0, "max_row": r1,
+            "max_col": c1, "crop": crop}
+
+
 def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -40,8 +51,7 @@ def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except im.ImageError as exc:
                 out.append((image_id, False, str(exc), None, None, None, None, None, None))
                 continue
-            regions = [dict(zip(("label", "area", "min_row", "min_col", "max_row", "max_col"), r))
-                       for r in im.components(mask)]
+            regions = [_region(r, mask, CANDIDATE_MIN_AREA) for r in im.components(mask)]
             h, w, c = pixels.shape
             out.append((image_id, True, None, h, w, c, t, int(mask.sum()), regions))
         yield pd.DataFrame(out, columns=["image_id", "ok", "reason", "height", "width",
@@ -66,14 +76,16 @@ def masks(frames: DataFrame) -> DataFrame:
     return frames.filter("ok").select("image_id", "threshold", "n_foreground")
 
 
-def regions(frames: DataFrame) -> DataFrame:
+def regions(frames: DataFrame, with_crop: bool = False) -> DataFrame:
+    """One row per connected region; ``with_crop`` keeps the packed mask crop."""
+    cols = ["image_id", "r.label", "height", "width", "r.area", "r.min_row", "r.min_col",
+            "r.max_row", "r.max_col"] + (["r.crop"] if with_crop else [])
     return (frames.filter("ok")
             .select("image_id", "height", "width", F.explode("regions").alias("r"))
-            .select("image_id", "r.label", "height", "width", "r.area", "r.min_row",
-                    "r.min_col", "r.max_row", "r.max_col"))
+            .select(*cols))
 
 
-def plate_candidates(region_rows: DataFrame, min_area: int = 50) -> DataFrame:
+def plate_candidates(region_rows: DataFrame, min_area: int = CANDIDATE_MIN_AREA) -> DataFrame:
     """Regions shaped like a plate, relative to the image height H and width W."""
     h = (F.col("max_row") - F.col("min_row")).cast("double")
     w = (F.col("max_col") - F.col("min_col")).cast("double")
@@ -87,22 +99,20 @@ def plate_candidates(region_rows: DataFrame, min_area: int = 50) -> DataFrame:
 
 def plate_boxes(candidates: DataFrame) -> DataFrame:
     """Per image, the candidate of least height; ties go to the smallest label."""
-    box = F.struct("label", "min_row", "min_col", "max_row", "max_col")
+    fields = ["label", "min_row", "min_col", "max_row", "max_col"]
+    fields += ["crop"] if "crop" in candidates.columns else []
     rank = F.struct((F.col("max_row") - F.col("min_row")).alias("h"), F.col("label"))
-    return (candidates.groupBy("image_id").agg(F.min_by(box, rank).alias("b"))
-            .select("image_id", "b.label", "b.min_row", "b.min_col", "b.max_row", "b.max_col"))
+    return (candidates.groupBy("image_id").agg(F.min_by(F.struct(*fields), rank).alias("b"))
+            .select("image_id", *[f"b.{f}" for f in fields]))
 
 
 def _characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            try:
-                _, mask, _ = _mask(row.png)
-            except im.ImageError:
-                continue
-            crop = ~mask[row.min_row:row.max_row, row.min_col:row.max_col]
-            ph, pw = crop.shape
+            ph, pw = row.max_row - row.min_row, row.max_col - row.min_col
+            bits = np.unpackbits(np.frombuffer(row.crop, dtype=np.uint8), count=ph * pw)
+            crop = ~bits.astype(bool).reshape(ph, pw)
             chars = []
             for label, _, r0, c0, r1, c1 in im.components(crop):
                 h, w = r1 - r0, c1 - c0
@@ -115,15 +125,15 @@ def _characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["image_id", "chars"])
 
 
-def character_boxes(boxes: DataFrame, images: DataFrame) -> DataFrame:
+def character_boxes(boxes: DataFrame) -> DataFrame:
     """Character marks inside each chosen plate, numbered left to right, with glyphs.
 
-    The plate boxes are joined back to the frame bytes by ``image_id`` and the
-    mask is recomputed in the task, so no mask crosses the network.
+    ``boxes`` come from :func:`plate_boxes` over regions kept ``with_crop``;
+    the inverted plate crop is segmented in the task, so frame bytes are never
+    joined or shuffled.
     """
-    share_package(images.sparkSession)
-    joined = boxes.join(images.select("image_id", "png"), "image_id", "inner")
-    chars = (joined.select("image_id", "png", "min_row", "min_col", "max_row", "max_col")
+    share_package(boxes.sparkSession)
+    chars = (boxes.select("image_id", "min_row", "min_col", "max_row", "max_col", "crop")
              .mapInPandas(_characters, _CHAR_SCHEMA)
              .select("image_id", F.explode("chars").alias("c"))
              .select("image_id", "c.*"))

@@ -54,13 +54,17 @@ def capture_plate_reports(replies: DataFrame, table_path: str) -> DataFrame:
 
 
 def locate_plates(images: DataFrame, out_dir: str) -> DataFrame:
-    """Frames -> quarantine, regions table, plate box table; returns plate rows."""
+    """Frames -> quarantine, regions table, plate box table; returns plate rows.
+
+    The regions and plate tables keep each sizeable region's packed mask crop,
+    which character segmentation reads instead of the frames.
+    """
     spark = images.sparkSession
     frames_path = f"{out_dir}/frames"
     overwrite(imaging.analyse_frames(images), frames_path)
     frames = spark.read.parquet(frames_path)
     overwrite(imaging.quarantined(frames), f"{out_dir}/quarantine")
-    overwrite(imaging.regions(frames), f"{out_dir}/regions")
+    overwrite(imaging.regions(frames, with_crop=True), f"{out_dir}/regions")
     region_rows = spark.read.parquet(f"{out_dir}/regions")
     boxes = imaging.plate_boxes(imaging.plate_candidates(region_rows))
     located = (boxes.join(imaging.decoded(frames).select("image_id", "height", "width"), "image_id")
@@ -74,9 +78,8 @@ def locate_plates(images: DataFrame, out_dir: str) -> DataFrame:
 def segment_plate_characters(images: DataFrame, out_dir: str) -> DataFrame:
     """Located plates -> character boxes and 20x20 glyphs, written as a table."""
     spark = images.sparkSession
-    plates = locate_plates(images, out_dir)
-    chars = imaging.character_boxes(
-        plates.select("image_id", "label", "min_row", "min_col", "max_row", "max_col"), images)
+    locate_plates(images, out_dir)
+    chars = imaging.character_boxes(spark.read.parquet(f"{out_dir}/plates"))
     overwrite(chars, f"{out_dir}/characters")
     return spark.read.parquet(f"{out_dir}/characters").select(
         "image_id", "char_label", "position", "min_row", "min_col", "max_row", "max_col")

@@ -175,3 +175,46 @@ def test_report_json_matches_parts(spark, medium):
         mix = json.loads(row.incident_types)
         assert mix and sum(e["value"] for e in mix) == 100
         assert all(e["name"] != "other" for e in mix[:-1])
+
+
+def _plates_by_hand(folder):
+    from drivesense.functions import imaging as im
+
+    frames = pd.read_parquet(f"{folder}/plate_images.parquet")
+    regions, plates, chars = {}, {}, {}
+    for image_id, png in zip(frames.image_id, frames.png):
+        try:
+            grey = im.grey_levels(im.decode_png(png))
+        except im.ImageError:
+            continue
+        mask = grey > im.otsu_threshold(grey)
+        h_img, w_img = mask.shape
+        comps = im.components(mask)
+        regions[image_id] = len(comps)
+        cands = [c for c in comps if c[1] >= 50
+                 and 0.10 * h_img <= c[4] - c[2] <= 0.5 * h_img
+                 and 0.15 * w_img <= c[5] - c[3] <= 0.73 * w_img and c[5] - c[3] > c[4] - c[2]]
+        if not cands:
+            continue
+        label, _, r0, c0, r1, c1 = min(cands, key=lambda c: (c[4] - c[2], c[0]))
+        plates[image_id] = (label, r0, c0, r1, c1)
+        crop = ~mask[r0:r1, c0:c1]
+        ph, pw = crop.shape
+        kept = [c for c in im.components(crop)
+                if 0.35 * ph < c[4] - c[2] < 0.60 * ph and 0.05 * pw < c[5] - c[3] < 0.15 * pw]
+        kept.sort(key=lambda c: (c[3], c[0]))
+        for pos, c in enumerate(kept, start=1):
+            chars[(image_id, c[0])] = (pos, c[2], c[3], c[4], c[5])
+    return regions, plates, chars
+
+
+def test_plate_jobs_match_per_image_computation(spark, medium):
+    regions, plates, chars = _plates_by_hand(medium)
+    got_regions = jobs.image_regions(spark, medium).groupBy("image_id").count().toPandas()
+    assert dict(zip(got_regions.image_id, got_regions["count"])) == regions
+    got_plates = {r.image_id: (r.label, r.min_row, r.min_col, r.max_row, r.max_col)
+                  for r in jobs.locate_plates(spark, medium).collect()}
+    assert got_plates == plates
+    got_chars = {(r.image_id, r.char_label): (r.position, r.min_row, r.min_col, r.max_row, r.max_col)
+                 for r in jobs.segment_plate_characters(spark, medium).collect()}
+    assert got_chars == chars

@@ -133,7 +133,7 @@ def test_synthetic_scene(spark):
         imaging.plate_candidates(imaging.regions(frames))).collect()}
     assert boxes["grey"].label == 2 and (boxes["rgb"].min_row, boxes["rgb"].min_col) == (43, 57)
     chars = imaging.character_boxes(
-        imaging.plate_boxes(imaging.plate_candidates(imaging.regions(frames))), images)
+        imaging.plate_boxes(imaging.plate_candidates(imaging.regions(frames, with_crop=True))))
     got = sorted((r.image_id, r.position, r.min_col, len(r.glyph)) for r in chars.collect())
     assert got == [(i, p, c, 400) for i in ("grey", "rgb") for p, c in
                    zip(range(1, 5), (10, 30, 50, 70))]
