@@ -407,3 +407,16 @@ def locate_plates(spark: SparkSession, base: str) -> DataFrame:
 def segment_plate_characters(spark: SparkSession, base: str) -> DataFrame:
     return plate_plan.segment_plate_characters(_images(spark, base),
                                                run_dir(spark, "segment_plate_characters"))
+
+
+def arrival_lag_report(spark: SparkSession, base: str) -> DataFrame:
+    """How late readings land, per day: lag percentiles and the late share."""
+    return fleet.arrival_lag_report(_readings(spark, base))
+
+
+def camera_plate_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Per camera: frames, decodable frames and frames with a located plate."""
+    images = _images(spark, base)
+    frames = imaging.analyse_frames(images)
+    boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(frames)))
+    return imaging.camera_plate_yield(images, frames, boxes)

@@ -113,3 +113,22 @@ def unknown_drivers(readings: DataFrame, drivers: DataFrame, window_seconds: int
         F.count(F.lit(1)).alias("n_windows"),
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"))
+
+
+def arrival_lag_report(readings: DataFrame, late_after_seconds: int = 600,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of event_time: how late readings land (arrival - event time).
+
+    Approximate lag percentiles in seconds, the greatest lag, and the share of
+    readings landing more than ``late_after_seconds`` late -- the figures that
+    size a stream's lateness allowance and state retention.
+    """
+    lag = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    return (readings.filter(F.col("event_time").isNotNull() & F.col("arrival_time").isNotNull())
+            .groupBy(utc_date(F.col("event_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_readings"), q.alias("q"), F.max(lag).alias("max_lag_s"),
+                 F.avg((lag > F.lit(float(late_after_seconds))).cast("double")).alias("late_share"))
+            .select("day", "n_readings", F.col("q")[0].alias("p50_lag_s"),
+                    F.col("q")[1].alias("p90_lag_s"), F.col("q")[2].alias("p99_lag_s"),
+                    "max_lag_s", "late_share"))

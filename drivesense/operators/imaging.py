@@ -140,3 +140,14 @@ def character_boxes(boxes: DataFrame) -> DataFrame:
     order = Window.partitionBy("image_id").orderBy("min_col", "char_label")  # one plate's marks
     return chars.withColumn("position", F.row_number().over(order)).select(
         "image_id", "char_label", "position", "min_row", "min_col", "max_row", "max_col", "glyph")
+
+
+def camera_plate_yield(images: DataFrame, frames: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Per camera: frames captured, frames decoded and frames with a located plate."""
+    per_frame = (images.select("image_id", "camera_id")
+                 .join(frames.select("image_id", "ok"), "image_id", "left")
+                 .join(boxes.select("image_id", F.lit(True).alias("has_plate")), "image_id", "left"))
+    return per_frame.groupBy("camera_id").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.count_if(F.coalesce(F.col("ok"), F.lit(False))).alias("n_decoded"),
+        F.count_if(F.coalesce(F.col("has_plate"), F.lit(False))).alias("n_with_plate"))

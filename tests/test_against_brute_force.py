@@ -218,3 +218,29 @@ def test_plate_jobs_match_per_image_computation(spark, medium):
     got_chars = {(r.image_id, r.char_label): (r.position, r.min_row, r.min_col, r.max_row, r.max_col)
                  for r in jobs.segment_plate_characters(spark, medium).collect()}
     assert got_chars == chars
+
+
+def test_arrival_lag_report(spark, medium):
+    r = pd.read_parquet(f"{medium}/sensor_readings.parquet")
+    lag = (r.arrival_time - r.event_time).dt.total_seconds()
+    r = r.assign(day=r.event_time.dt.date, lag=lag)
+    got = jobs.arrival_lag_report(spark, medium).toPandas().set_index("day")
+    for day, g in r.groupby("day"):
+        row = got.loc[day]
+        assert row.n_readings == len(g)
+        assert math.isclose(row.max_lag_s, g.lag.max(), rel_tol=1e-9)
+        assert math.isclose(row.late_share, (g.lag > 600).mean(), rel_tol=1e-9)
+        values = np.sort(g.lag.to_numpy())
+        n = len(values)
+        for q, v in ((0.5, row.p50_lag_s), (0.9, row.p90_lag_s), (0.99, row.p99_lag_s)):
+            pos = np.searchsorted(values, v - 1e-6) + 1
+            assert q * n - 0.01 * n - 1 <= pos <= q * n + 0.01 * n + 1
+
+
+def test_camera_plate_yield(spark, medium):
+    _, plates, _ = _plates_by_hand(medium)
+    frames = pd.read_parquet(f"{medium}/plate_images.parquet")
+    got = jobs.camera_plate_yield(spark, medium).toPandas().set_index("camera_id")
+    for cam, g in frames.groupby("camera_id"):
+        assert got.loc[cam, "n_frames"] == len(g)
+        assert got.loc[cam, "n_with_plate"] == sum(i in plates for i in g.image_id)
