@@ -20,7 +20,7 @@ WHERE driver_id IS NOT NULL AND event_time IS NOT NULL
   AND isfinite(pitch) AND isfinite(roll)
 """
 
-_STATS_CTE = f"""
+WINDOW_STATS_CTE = f"""
 v AS ({VALID_READINGS_SQL}),
 stats AS (
   SELECT driver_id,
@@ -32,9 +32,9 @@ stats AS (
   FROM v GROUP BY ALL
 )"""
 
-WINDOW_STATS_SQL = f"WITH {_STATS_CTE} SELECT * FROM stats"
+WINDOW_STATS_SQL = f"WITH {WINDOW_STATS_CTE} SELECT * FROM stats"
 
-_FLAGS_CTE = _STATS_CTE + """,
+WINDOW_FLAGS_CTE = WINDOW_STATS_CTE + """,
 flags AS (
   SELECT driver_id, window_start, lat, lng,
          avg_pitch < -0.14::DOUBLE AND avg_acc_y > 0.38::DOUBLE AS is_ha,
@@ -45,33 +45,33 @@ flags AS (
   FROM stats
 )"""
 
-HARD_ACCELERATION_SQL = f"""WITH {_STATS_CTE}
+HARD_ACCELERATION_SQL = f"""WITH {WINDOW_STATS_CTE}
 SELECT driver_id, window_start, avg_pitch, avg_acc_y FROM stats
 WHERE avg_pitch < -0.14::DOUBLE AND avg_acc_y > 0.38::DOUBLE"""
 
-HARD_DECELERATION_SQL = f"""WITH {_STATS_CTE}
+HARD_DECELERATION_SQL = f"""WITH {WINDOW_STATS_CTE}
 SELECT driver_id, window_start, avg_pitch, avg_acc_y FROM stats
 WHERE avg_pitch > 0.25::DOUBLE AND avg_acc_y < -1.0::DOUBLE"""
 
-SHARP_LEFT_TURN_SQL = f"""WITH {_STATS_CTE}
+SHARP_LEFT_TURN_SQL = f"""WITH {WINDOW_STATS_CTE}
 SELECT driver_id, window_start, avg_roll, avg_acc_x FROM stats
 WHERE avg_roll > 0.3::DOUBLE AND avg_acc_x < -1.5::DOUBLE"""
 
-SHARP_RIGHT_TURN_SQL = f"""WITH {_STATS_CTE}
+SHARP_RIGHT_TURN_SQL = f"""WITH {WINDOW_STATS_CTE}
 SELECT driver_id, window_start, avg_roll, avg_acc_x FROM stats
 WHERE avg_roll < -0.3::DOUBLE AND avg_acc_x > 1.5::DOUBLE"""
 
-SHARP_LANE_CHANGE_SQL = f"""WITH {_STATS_CTE}
+SHARP_LANE_CHANGE_SQL = f"""WITH {WINDOW_STATS_CTE}
 SELECT driver_id, window_start, abs(max_roll - min_roll) AS roll_range,
        abs(max_acc_x - min_acc_x) AS acc_x_range FROM stats
 WHERE abs(max_roll - min_roll) > 0.3::DOUBLE AND abs(max_acc_x - min_acc_x) > 1.5::DOUBLE"""
 
-WINDOW_FLAGS_SQL = f"WITH {_FLAGS_CTE} SELECT * FROM flags"
+WINDOW_FLAGS_SQL = f"WITH {WINDOW_FLAGS_CTE} SELECT * FROM flags"
 
-FLAGS_THROUGH_SQL_FUNCTIONS_SQL = f"""WITH {_FLAGS_CTE}
+FLAGS_THROUGH_SQL_FUNCTIONS_SQL = f"""WITH {WINDOW_FLAGS_CTE}
 SELECT driver_id, window_start, is_ha, is_hd, is_slt, is_srt, is_slc FROM flags"""
 
-INCIDENT_ROWS_SQL = f"""WITH {_FLAGS_CTE}
+INCIDENT_ROWS_SQL = f"""WITH {WINDOW_FLAGS_CTE}
 SELECT driver_id, 'Hard Acceleration' AS incident_type, window_start AS ts FROM flags WHERE is_ha
 UNION ALL SELECT driver_id, 'Hard Deceleration', window_start FROM flags WHERE is_hd
 UNION ALL SELECT driver_id, 'Sharp Left Turn', window_start FROM flags WHERE is_slt
@@ -79,11 +79,11 @@ UNION ALL SELECT driver_id, 'Sharp Right Turn', window_start FROM flags WHERE is
 UNION ALL SELECT driver_id, 'Sharp Lane Change', window_start FROM flags WHERE is_slc"""
 
 
-def _counters_cte(prior: bool) -> str:
+def scored_windows_cte(prior: bool) -> str:
     base = "" if not prior else """
   LEFT JOIN driver_counters p USING (driver_id)"""
     add = (lambda c: f"coalesce(p.{c}, 0) + ") if prior else (lambda c: "")
-    return _FLAGS_CTE + f""",
+    return WINDOW_FLAGS_CTE + f""",
 counters AS (
   SELECT f.*,
     {add('cnt_ha')}sum(is_ha::BIGINT) OVER w AS cnt_ha,
@@ -103,38 +103,38 @@ scored AS (
 )"""
 
 
-RUNNING_COUNTERS_SQL = f"""WITH {_counters_cte(False)}
+RUNNING_COUNTERS_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start, cnt_ha, cnt_hd, cnt_slt, cnt_srt, cnt_slc, total FROM counters"""
 
-PENALTIES_SQL = f"""WITH {_counters_cte(False)}
+PENALTIES_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start, 100 * (cnt_ha / total::DOUBLE) AS acc_penalty,
        100 * (cnt_hd / total::DOUBLE) AS dec_penalty,
        100 * ((cnt_slt + cnt_srt + cnt_slc) / total::DOUBLE) AS turn_penalty
 FROM counters"""
 
-SAFETY_SCORE_SQL = f"""WITH {_counters_cte(False)}
+SAFETY_SCORE_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start, score, score < 950 AS is_rash FROM scored"""
 
-CURRENT_SCORES_SQL = f"""WITH {_counters_cte(False)}
+CURRENT_SCORES_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start AS last_window, score, total, score < 950 AS is_rash
 FROM scored QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY window_start DESC) = 1"""
 
-SCORE_BACKFILL_SQL = f"""WITH {_counters_cte(False)}
+SCORE_BACKFILL_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start, is_ha, is_hd, is_slt, is_srt, is_slc, cnt_ha, cnt_hd, cnt_slt,
        cnt_srt, cnt_slc, total, score, score < 950 AS is_rash FROM scored"""
 
-RASH_SCORES_SQL = f"""WITH {_counters_cte(False)}
+RASH_SCORES_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, score::FLOAT AS score, window_start AS ts FROM scored WHERE score < 950"""
 
-ALERT_MESSAGES_SQL = f"""WITH {_counters_cte(False)}
+ALERT_MESSAGES_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, window_start, 'map_channel' AS topic, driver_id::VARCHAR AS key, lat, lng, score,
        json_object('driverId', driver_id, 'lat', lat, 'lng', lng, 'score', score)::VARCHAR AS value
 FROM scored WHERE score < 950"""
 
-INCREMENTAL_COUNTERS_SQL = f"""WITH {_counters_cte(True)}
+INCREMENTAL_COUNTERS_SQL = f"""WITH {scored_windows_cte(True)}
 SELECT driver_id, window_start, cnt_ha, cnt_hd, cnt_slt, cnt_srt, cnt_slc, total, score FROM scored"""
 
-DRIVER_STATE_SNAPSHOT_SQL = f"""WITH {_FLAGS_CTE},
+DRIVER_STATE_SNAPSHOT_SQL = f"""WITH {WINDOW_FLAGS_CTE},
 new AS (SELECT driver_id, sum(is_ha::BIGINT) AS cnt_ha, sum(is_hd::BIGINT) AS cnt_hd,
                sum(is_slt::BIGINT) AS cnt_slt, sum(is_srt::BIGINT) AS cnt_srt,
                sum(is_slc::BIGINT) AS cnt_slc, count(*) AS total FROM flags GROUP BY driver_id),
@@ -152,7 +152,7 @@ SELECT *, CASE WHEN total > 0 THEN 1000 - (100 * (cnt_ha / total::DOUBLE) + 100
 
 _DAY = "(DATE '1970-01-01' + CAST(epoch_us(window_start) // 86400000000 AS INTEGER))"
 
-FLEET_DAILY_SUMMARY_SQL = f"""WITH {_counters_cte(False)}
+FLEET_DAILY_SUMMARY_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT {_DAY} AS day, count(DISTINCT driver_id) AS active_drivers, count(*) AS n_windows,
        count(*) FILTER (WHERE is_ha) AS n_ha, count(*) FILTER (WHERE is_hd) AS n_hd,
        count(*) FILTER (WHERE is_slt) AS n_slt, count(*) FILTER (WHERE is_srt) AS n_srt,
@@ -160,27 +160,27 @@ SELECT {_DAY} AS day, count(DISTINCT driver_id) AS active_drivers, count(*) AS n
        avg(score) AS avg_score
 FROM scored GROUP BY 1"""
 
-DRIVER_DAILY_SUMMARY_SQL = f"""WITH {_counters_cte(False)}
+DRIVER_DAILY_SUMMARY_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT driver_id, {_DAY} AS day, count(*) AS n_windows,
        sum(is_ha::BIGINT + is_hd::BIGINT + is_slt::BIGINT + is_srt::BIGINT + is_slc::BIGINT) AS n_incidents,
        count(*) FILTER (WHERE score < 950) AS n_rash, min(score) AS min_score,
        arg_max(score, window_start) AS last_score
 FROM scored GROUP BY 1, 2"""
 
-RISKIEST_DRIVERS_TOPK_SQL = f"""WITH {_counters_cte(False)},
+RISKIEST_DRIVERS_TOPK_SQL = f"""WITH {scored_windows_cte(False)},
 cur AS (SELECT driver_id, score, total FROM scored
         QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY window_start DESC) = 1)
 SELECT CAST(row_number() OVER (ORDER BY score, driver_id) AS INTEGER) AS rank, driver_id, score, total
 FROM cur ORDER BY score, driver_id LIMIT 100"""
 
-SCORE_BAND_HISTOGRAM_SQL = f"""WITH {_counters_cte(False)},
+SCORE_BAND_HISTOGRAM_SQL = f"""WITH {scored_windows_cte(False)},
 cur AS (SELECT driver_id, score FROM scored
         QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY window_start DESC) = 1)
 SELECT CAST(floor(score / 50) * 50 AS INTEGER) AS band, count(*) AS n_drivers,
        count(*) FILTER (WHERE score < 950) AS n_rash
 FROM cur GROUP BY 1"""
 
-ALERT_HOTSPOTS_SQL = f"""WITH {_counters_cte(False)}
+ALERT_HOTSPOTS_SQL = f"""WITH {scored_windows_cte(False)}
 SELECT CAST(floor(lat * 100) AS BIGINT) AS cell_lat, CAST(floor(lng * 100) AS BIGINT) AS cell_lng,
        count(*) AS n_alerts, count(DISTINCT driver_id) AS n_drivers, min(score) AS min_score
 FROM scored WHERE score < 950 GROUP BY 1, 2"""
@@ -191,7 +191,7 @@ SELECT driver_id, count(*) AS n_readings,
        min(event_time) AS first_seen, max(event_time) AS last_seen
 FROM v WHERE driver_id NOT IN (SELECT driver_id FROM drivers) GROUP BY driver_id"""
 
-_LINES_CTE = r"""
+TELEMETRY_LINES_CTE = r"""
 parts AS (
   SELECT file_name, file_time, line_no, line, string_split(line, ',') AS p FROM telemetry_lines
 ),
@@ -224,45 +224,19 @@ classified AS (
   FROM fields
 )"""
 
-CSV_READINGS_SQL = f"""WITH {_LINES_CTE}
+CSV_READINGS_SQL = f"""WITH {TELEMETRY_LINES_CTE}
 SELECT file_name, line_no, CAST(f1 AS BIGINT) AS driver_id, CAST(f2 AS DOUBLE) AS lat,
        CAST(f3 AS DOUBLE) AS lng, CAST(f4 AS DOUBLE) AS acc_x, CAST(f5 AS DOUBLE) AS acc_y,
        CAST(f6 AS DOUBLE) AS pitch, CAST(f7 AS DOUBLE) AS roll, file_time AS event_time
 FROM classified WHERE status = 'accepted'"""
 
-INGEST_FILE_REPORT_SQL = f"""WITH {_LINES_CTE}
+INGEST_FILE_REPORT_SQL = f"""WITH {TELEMETRY_LINES_CTE}
 SELECT file_name, max(file_time) AS file_time, count(*) AS n_lines,
        count(*) FILTER (WHERE status = 'blank') AS n_blank,
        count(*) FILTER (WHERE status = 'accepted') AS n_accepted,
        count(*) FILTER (WHERE status = 'rejected') AS n_rejected
 FROM classified GROUP BY file_name"""
 
-# Scoring of the accepted telemetry lines, timed by file arrival, repeats kept.
-_FILE_STATS_CTE = f"""{_LINES_CTE},
-v AS (SELECT CAST(f1 AS BIGINT) AS driver_id, CAST(f2 AS DOUBLE) AS lat, CAST(f3 AS DOUBLE) AS lng,
-             CAST(f4 AS DOUBLE) AS acc_x, CAST(f5 AS DOUBLE) AS acc_y, CAST(f6 AS DOUBLE) AS pitch,
-             CAST(f7 AS DOUBLE) AS roll, file_time AS event_time
-      FROM classified WHERE status = 'accepted'),
-stats AS (
-  SELECT driver_id,
-         to_timestamp((epoch_us(event_time) - epoch_us(event_time) % 5000000) // 1000000) AS window_start,
-         avg(pitch) AS avg_pitch, avg(roll) AS avg_roll, avg(acc_y) AS avg_acc_y,
-         avg(acc_x) AS avg_acc_x, max(roll) AS max_roll, min(roll) AS min_roll,
-         max(acc_x) AS max_acc_x, min(acc_x) AS min_acc_x, max(lat) AS lat, max(lng) AS lng,
-         count(*) AS n_readings
-  FROM v GROUP BY ALL
-)"""
-
-FILE_WINDOW_STATS_SQL = f"WITH {_FILE_STATS_CTE} SELECT * FROM stats"
-
-FILE_SCORES_SQL = "WITH " + _counters_cte(False).replace(_STATS_CTE, _FILE_STATS_CTE) + """
-SELECT driver_id, window_start, is_ha, is_hd, is_slt, is_srt, is_slc, cnt_ha, cnt_hd, cnt_slt,
-       cnt_srt, cnt_slc, total, score, score < 950 AS is_rash FROM scored"""
-
-SCORES_AFTER_RESTART_SQL = f"""WITH {_counters_cte(False)}
-SELECT driver_id, window_start, cnt_ha, cnt_hd, cnt_slt, cnt_srt, cnt_slc, total, score,
-       score < 950 AS is_rash FROM scored"""
-
 LOG_ROUND_TRIP_SQL = """
 SELECT 'incident' AS log, driver_id, incident_type, NULL::FLOAT AS score, ts FROM incident_log
 UNION ALL
@@ -407,11 +381,4 @@ def all_queries() -> dict[str, str]:
         "plate_text": PLATE_TEXT_SQL,
         "plate_fields": PLATE_FIELDS_SQL,
         "capture_plate_reports": PLATE_FIELDS_SQL,
-        "score_readings_stream": SCORE_BACKFILL_SQL,
-        "restart_scoring_stream": SCORES_AFTER_RESTART_SQL,
-        "stream_alerts": ALERT_MESSAGES_SQL,
-        "stream_incident_log": INCIDENT_ROWS_SQL,
-        "score_file_stream": FILE_SCORES_SQL,
-        "stream_windows": FILE_WINDOW_STATS_SQL,
-        "plate_report_stream": PLATE_FIELDS_SQL,
     }
