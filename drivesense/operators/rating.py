@@ -110,6 +110,30 @@ def day_chain(scored: DataFrame, start: DataFrame) -> DataFrame:
                     F.col("r")[F.col("i") + 1].alias("r_out")))
 
 
+@F.pandas_udf(T.DoubleType())
+def _final_udf(r0: pd.Series, scores: pd.Series) -> pd.Series:
+    return pd.Series([rule.replay(float(r), np.asarray(s, dtype=np.float64))[-1]
+                      for r, s in zip(r0, scores)])
+
+
+def one_day_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
+    """Like :func:`driver_rating` when all windows fall in one UTC day.
+
+    The day is the driver's whole run, so one pass replays it from the
+    starting rating.
+    """
+    share_package(scored.sparkSession)
+    days = _day_groups(scored, start)
+    folded = days.select("driver_id", _final_udf(F.col("r0"), F.col("scores"))
+                         .cast("float").alias("average_rating"),
+                         F.size("scores").cast("long").alias("n_windows"))
+    unchanged = (scored.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n_windows"))
+                 .join(start.filter(F.col("r0").isNull() | F.isnan("r0")), "driver_id", "inner")
+                 .select("driver_id", F.col("r0").cast("float").alias("average_rating"),
+                         "n_windows"))
+    return folded.unionByName(unchanged)
+
+
 def driver_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
     """Final rating per driver of ``start`` (``driver_id, r0``) with windows.
 

@@ -45,12 +45,15 @@ def score_column() -> Column:
     return F.when(F.col("total") > 0, F.lit(1000.0) - (acc + dec + turn))
 
 
-def running_counters(flags: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def running_counters(flags: DataFrame, prior: DataFrame | None = None,
+                     one_day: bool = False) -> DataFrame:
     """Lifetime counters of each driver after each of its windows.
 
     ``flags`` has ``driver_id, window_start`` and the five flags (other columns
     are kept). ``prior`` optionally holds counters carried over per driver
     (``driver_id`` and the six counter columns); absent drivers start at zero.
+    With ``one_day`` the windows are known to fall in one UTC day, so the
+    carried counters are the only offsets and the day prefix is skipped.
     Adds ``day``, the five ``cnt_*`` columns and ``total``.
     """
     # ``day`` is made non-nullable so the optimizer infers no extra filter on
@@ -63,6 +66,8 @@ def running_counters(flags: DataFrame, prior: DataFrame | None = None) -> DataFr
         "*",
         *[F.sum(F.col(flag).cast("long")).over(upto).alias(f"run_{cnt}") for flag, cnt in _PAIRS],
         F.count(F.lit(1)).over(upto).alias("run_total"))
+    if one_day:
+        return _add_prior(within, prior, list(f.columns))
     # Day totals come from the frame already clustered by (driver_id, day), so
     # both branches share one exchange of the window rows.
     daily = within.groupBy("driver_id", "day").agg(
@@ -87,10 +92,20 @@ def running_counters(flags: DataFrame, prior: DataFrame | None = None) -> DataFr
     return joined.select(*keep, *counters)
 
 
+def _add_prior(within: DataFrame, prior: DataFrame | None, keep: list[str]) -> DataFrame:
+    cols = [*COUNTER_COLUMNS, "total"]
+    if prior is None:
+        return within.select(*keep, *[F.col(f"run_{c}").alias(c) for c in cols])
+    p = prior.select("driver_id", *[F.col(c).alias(f"prior_{c}") for c in cols])
+    return within.join(p, "driver_id", "left").select(
+        *keep, *[(F.coalesce(F.col(f"prior_{c}"), F.lit(0)) + F.col(f"run_{c}")).alias(c)
+                 for c in cols])
+
+
 def scored_windows(flags: DataFrame, prior: DataFrame | None = None,
-                   cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+                   cfg: ScoringConfig = DEFAULT_CONFIG, one_day: bool = False) -> DataFrame:
     """Running counters plus ``score`` and ``is_rash`` for every window."""
-    rc = running_counters(flags, prior)
+    rc = running_counters(flags, prior, one_day)
     return rc.withColumn("score", score_column()).withColumn(
         "is_rash", F.col("score") < F.lit(float(cfg.rash_below)))
 

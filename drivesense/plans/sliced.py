@@ -28,16 +28,16 @@ def _done(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _slice_state(flags_day: DataFrame, prior: DataFrame | None, drivers: DataFrame) -> DataFrame:
+def _slice_state(flags_day: DataFrame, prior: DataFrame | None, drivers: DataFrame,
+                 scored: DataFrame) -> DataFrame:
     counters = prior.select("driver_id", *COUNTER_COLUMNS, "total") if prior is not None else None
-    scored = scoring.scored_windows(flags_day, counters)
     start = rating.rating_start(drivers)
     if prior is not None:
         carried = prior.select("driver_id", F.col("average_rating").alias("carried"),
                                F.lit(True).alias("seen"))
         start = start.join(carried, "driver_id", "left").select(
             "driver_id", F.when(F.col("seen"), F.col("carried")).otherwise(F.col("r0")).alias("r0"))
-    new_ratings = rating.driver_rating(scored, start).select("driver_id", "average_rating")
+    new_ratings = rating.one_day_rating(scored, start).select("driver_id", "average_rating")
     state = scoring.state_snapshot(flags_day, counters).drop("score")
     state = state.join(new_ratings.withColumnRenamed("average_rating", "new_rating"),
                        "driver_id", "left")
@@ -69,7 +69,13 @@ def sliced_score_backfill(readings: DataFrame, drivers: DataFrame, out_dir: str,
         path = f"{out_dir}/state/day={day.isoformat()}"
         if not _done(spark, path):
             flags_day = flags.filter(F.col("day") == F.lit(day)).drop("day")
-            overwrite(_slice_state(flags_day, prior, drivers), path)
+            counters = (prior.select("driver_id", *COUNTER_COLUMNS, "total")
+                        if prior is not None else None)
+            # The day's scored windows feed both the rating and the state; keep
+            # them for the duration of this slice's write.
+            scored = scoring.scored_windows(flags_day, counters, one_day=True).persist()
+            overwrite(_slice_state(flags_day, prior, drivers, scored), path)
+            scored.unpersist()
         prior = spark.read.parquet(path)
     if prior is None:
         return spark.createDataFrame([], "driver_id long, cnt_ha long, cnt_hd long, "

@@ -244,3 +244,21 @@ def test_camera_plate_yield(spark, medium):
     for cam, g in frames.groupby("camera_id"):
         assert got.loc[cam, "n_frames"] == len(g)
         assert got.loc[cam, "n_with_plate"] == sum(i in plates for i in g.image_id)
+
+
+def test_sliced_backfill_resumes(spark, small, scratch):
+    import glob
+
+    from drivesense.plans import sliced
+    from drivesense.sources.tables import read_table
+
+    readings = read_table(spark, small, "sensor_readings")
+    dim = read_table(spark, small, "drivers")
+    first = sliced.sliced_score_backfill(readings, dim, scratch).toPandas()
+    marks = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/state/*/_SUCCESS")}
+    assert len(marks) > 1
+    again = sliced.sliced_score_backfill(readings, dim, scratch).toPandas()
+    assert {p: os.path.getmtime(p) for p in marks} == marks
+    key = "driver_id"
+    pd.testing.assert_frame_equal(first.sort_values(key).reset_index(drop=True),
+                                  again.sort_values(key).reset_index(drop=True))
