@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Python stages (ratings, images) are CPU-heavy on few bytes; a smaller
+    # floor keeps them spread over cores. Large shuffles never reach it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
