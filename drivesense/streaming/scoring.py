@@ -11,12 +11,14 @@ Each micro-batch (``foreachBatch``):
    and rating stored at the end of the previous day (``day_state``), so late
    readings also correct every later window of the driver;
 4. writes windows, incident log, score log, alerts and day state for the
-   rescored (driver, day) pairs under ``versions/<output>/batch_id=<b>``, and
-   finally ``owner/batch_id=<b>``, which makes the new versions current.
+   rescored (driver, day) pairs under ``versions/<output>/day=<d>/batch_id=<b>``,
+   and finally ``owner/day=<d>/batch_id=<b>``, which makes them current.
 
 The current content of an output is, per (driver, day), the version of the
-newest batch listed in ``owner``. Work per batch grows with the rescored
-driver-days, not with the whole history.
+newest batch listed in ``owner``. Landed readings, versions and owners are
+partitioned by day, and prior state is looked up in a recent range of days,
+so work per batch follows the rescored driver-days and the lateness of the
+data rather than the length of the history.
 """
 
 from __future__ import annotations
@@ -52,27 +54,46 @@ class ScoringStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def owners(self) -> DataFrame | None:
-        """Newest batch per (driver_id, day)."""
+    def _read_days(self, name: str, lo=None, hi=None) -> DataFrame:
+        """A day-partitioned table, pruned to ``lo <= day < hi`` when given."""
+        df = self.spark.read.parquet(self.path(*name.split("/")))
+        if lo is not None:
+            df = df.filter(F.col("day") >= F.lit(lo))
+        if hi is not None:
+            df = df.filter(F.col("day") < F.lit(hi))
+        return df
+
+    def owners(self, lo=None, hi=None) -> DataFrame | None:
+        """Newest batch per (driver_id, day), optionally for a range of days."""
         if not self._exists(self.path("owner")):
             return None
-        return (self.spark.read.parquet(self.path("owner"))
+        return (self._read_days("owner", lo, hi)
                 .groupBy("driver_id", "day").agg(F.max("batch_id").alias("batch_id")))
 
-    def current(self, output: str) -> DataFrame | None:
-        """The current rows of ``output``."""
-        owners = self.owners()
+    def current(self, output: str, lo=None, hi=None) -> DataFrame | None:
+        """The current rows of ``output``, optionally for days in [lo, hi)."""
+        owners = self.owners(lo, hi)
         if owners is None or not self._exists(self.path("versions", output)):
             return None
-        versions = self.spark.read.parquet(self.path("versions", output))
+        versions = self._read_days(f"versions/{output}", lo, hi)
         return versions.join(owners, ["driver_id", "day", "batch_id"], "left_semi")
 
+    def first_days(self, before_batch: int) -> DataFrame | None:
+        """Per driver, the earliest day with state, as recorded by earlier batches."""
+        if not self._exists(self.path("first_days")):
+            return None
+        return (self.spark.read.parquet(self.path("first_days"))
+                .filter(F.col("batch_id") < before_batch)
+                .groupBy("driver_id").agg(F.min("first_day").alias("first_day")))
 
-def _prior_state(store: ScoringStore, touched: DataFrame) -> DataFrame | None:
-    """Counters and rating at the end of each touched driver's last untouched day."""
-    state = store.current("day_state")
-    if state is None:
-        return None
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` under ``day=<d>/batch_id=<b>``; a replay replaces the same folders."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
+
+
+def _latest_before(state: DataFrame, touched: DataFrame) -> DataFrame:
     before = state.join(touched, "driver_id").filter(F.col("day") < F.col("from_day"))
     return before.groupBy("driver_id").agg(
         *[F.max_by(c, "day").alias(c) for c in _STATE],
@@ -80,13 +101,45 @@ def _prior_state(store: ScoringStore, touched: DataFrame) -> DataFrame | None:
         F.max_by("rated", "day").alias("rated"))
 
 
+def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earliest, latest,
+                 lookback_days: int) -> DataFrame | None:
+    """Counters and rating at the end of each touched driver's last untouched day.
+
+    Looks in the ``lookback_days`` before the touched days first (day-pruned
+    reads). Only drivers that have state from before that range but none inside
+    it -- drivers back after a long pause, or very late data -- fall back to a
+    lookup over all earlier days.
+    """
+    import datetime
+
+    lo = earliest - datetime.timedelta(days=lookback_days)
+    recent_state = store.current("day_state", lo, latest)
+    if recent_state is None:
+        return None
+    recent = _latest_before(recent_state, touched)
+    firsts = store.first_days(batch_id)
+    if firsts is None:
+        return recent
+    gap = (touched.join(recent.select("driver_id"), "driver_id", "left_anti")
+           .join(firsts, "driver_id")
+           .filter(F.col("first_day") < F.col("from_day"))
+           .filter(F.col("first_day") < F.lit(lo))
+           .select("driver_id", "from_day"))
+    older_state = store.current("day_state", None, lo)
+    older = _latest_before(older_state.join(gap.select("driver_id"), "driver_id", "left_semi"), gap)
+    return recent.unionByName(older)
+
+
 def _with_day(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn("day", utc_date(F.col(ts)))
 
 
+LOOKBACK_DAYS = 7
+
+
 def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: DataFrame,
                 cfg: ScoringConfig = DEFAULT_CONFIG, dedupe: bool = True,
-                key: list[str] | None = None) -> None:
+                key: list[str] | None = None, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Process one micro-batch of raw readings (see the module docstring)."""
     spark = batch.sparkSession
     share_package(spark)
@@ -111,14 +164,16 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     rows = (landed.join(touched, "driver_id")
             .filter(F.col("day") >= F.col("from_day"))
             .select(*rd.READING_KEY))
-    prior = _prior_state(store, touched)
+    latest = touched.agg(F.max("from_day")).first()[0]
+    prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days)
     stats = windows.window_stats_from_readings(rows, cfg, dedupe=dedupe)
     flagged = windows.with_flags(stats, cfg)
     counters = prior.select("driver_id", *_STATE) if prior is not None else None
     scored = scoring.scored_windows(flagged, counters, cfg)
-    overwrite_run(scored, store.path("versions", "windows"), "batch_id", batch_id)
-    scored = spark.read.parquet(store.path("versions", "windows")).filter(
-        F.col("batch_id") == batch_id).drop("batch_id")
+    write_version(scored, store.path("versions", "windows"), batch_id)
+    scored = (spark.read.parquet(store.path("versions", "windows"))
+              .filter((F.col("batch_id") == batch_id) & (F.col("day") >= F.lit(earliest)))
+              .drop("batch_id"))
 
     start = rating.rating_start(drivers).join(touched.select("driver_id"), "driver_id")
     if prior is not None:
@@ -140,31 +195,43 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
                          F.when(F.col("known"), F.coalesce("r_out", "r_keep"))
                           .cast("float").alias("average_rating"),
                          F.coalesce(F.col("known"), F.lit(False)).alias("rated")))
-    overwrite_run(_with_day(scoring.incident_rows(scored), "ts"),
-                  store.path("versions", "incident_log"), "batch_id", batch_id)
-    overwrite_run(_with_day(scoring.rash_scores(scored), "ts"),
-                  store.path("versions", "score_log"), "batch_id", batch_id)
-    overwrite_run(_with_day(scoring.alert_messages(scored, cfg), "window_start"),
-                  store.path("versions", "alerts"), "batch_id", batch_id)
-    overwrite_run(day_state, store.path("versions", "day_state"), "batch_id", batch_id)
+    write_version(_with_day(scoring.incident_rows(scored), "ts"),
+                  store.path("versions", "incident_log"), batch_id)
+    write_version(_with_day(scoring.rash_scores(scored), "ts"),
+                  store.path("versions", "score_log"), batch_id)
+    write_version(_with_day(scoring.alert_messages(scored, cfg), "window_start"),
+                  store.path("versions", "alerts"), batch_id)
+    write_version(day_state, store.path("versions", "day_state"), batch_id)
+    # Drivers whose earliest day with state moved earlier (or who are new).
+    firsts = store.first_days(batch_id)
+    moved = touched.select("driver_id", F.col("from_day").alias("first_day"))
+    if firsts is not None:
+        moved = (moved.join(firsts.withColumnRenamed("first_day", "known"), "driver_id", "left")
+                 .filter(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
+                 .drop("known"))
+    overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
     # Written last: makes this batch's versions current.
-    overwrite_run(scored.select("driver_id", "day").distinct(), store.path("owner"),
-                  "batch_id", batch_id)
+    write_version(scored.select("driver_id", "day").distinct(), store.path("owner"), batch_id)
     touched.unpersist()
 
 
 def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFrame,
                           out_dir: str, checkpoint_dir: str, schema,
                           max_files_per_trigger: int = 1, available_now: bool = True,
-                          cfg: ScoringConfig = DEFAULT_CONFIG) -> StreamingQuery:
-    """Score a folder of landing Parquet reading files continuously."""
+                          cfg: ScoringConfig = DEFAULT_CONFIG,
+                          lookback_days: int = LOOKBACK_DAYS) -> StreamingQuery:
+    """Score a folder of landing Parquet reading files continuously.
+
+    ``lookback_days`` is how far before the touched days prior state is looked
+    up before falling back to the whole history; it changes cost, not results.
+    """
     store = ScoringStore(spark, out_dir)
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true")
               .parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(
-        lambda df, b: score_batch(df, b, store, drivers, cfg))
+        lambda df, b: score_batch(df, b, store, drivers, cfg, lookback_days=lookback_days))
         .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
