@@ -45,6 +45,17 @@ def _scored(spark, base, prior=None):
     return scoring.scored_windows(_flags(spark, base), prior)
 
 
+def _scored_table(spark, base, job):
+    """Scored windows written once to the run folder and read back.
+
+    For jobs that use the scored windows in several branches: the raw readings
+    are then scanned and shuffled once, and the lineage is cut.
+    """
+    path = f"{run_dir(spark, job)}/windows"
+    overwrite(_scored(spark, base), path)
+    return spark.read.parquet(path)
+
+
 def valid_readings(spark: SparkSession, base: str) -> DataFrame:
     """Valid, de-duplicated readings; invalid rows are written to quarantine."""
     raw = _readings(spark, base)
@@ -142,17 +153,20 @@ def driver_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def driver_rating(spark: SparkSession, base: str) -> DataFrame:
     drivers = read_table(spark, base, "drivers")
-    return rating.driver_rating(_scored(spark, base), rating.rating_start(drivers))
+    return rating.driver_rating(_scored_table(spark, base, "driver_rating"),
+                                rating.rating_start(drivers))
 
 
 def rating_trail(spark: SparkSession, base: str) -> DataFrame:
     drivers = read_table(spark, base, "drivers")
-    return rating.rating_trail(_scored(spark, base), rating.rating_start(drivers))
+    return rating.rating_trail(_scored_table(spark, base, "rating_trail"),
+                               rating.rating_start(drivers))
 
 
 def rating_snapshot(spark: SparkSession, base: str) -> DataFrame:
     drivers = read_table(spark, base, "drivers")
-    new = rating.driver_rating(_scored(spark, base), rating.rating_start(drivers))
+    new = rating.driver_rating(_scored_table(spark, base, "rating_snapshot"),
+                               rating.rating_start(drivers))
     path = f"{run_dir(spark, 'rating_snapshot')}/drivers"
     overwrite(rating.rating_snapshot(drivers, new), path)
     return spark.read.parquet(path)
