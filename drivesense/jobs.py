@@ -431,6 +431,8 @@ def arrival_lag_report(spark: SparkSession, base: str) -> DataFrame:
 def camera_plate_yield(spark: SparkSession, base: str) -> DataFrame:
     """Per camera: frames, decodable frames and frames with a located plate."""
     images = _images(spark, base)
-    frames = imaging.analyse_frames(images)
+    path = f"{run_dir(spark, 'camera_plate_yield')}/frames"
+    overwrite(imaging.analyse_frames(images), path)
+    frames = spark.read.parquet(path)
     boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(frames)))
     return imaging.camera_plate_yield(images, frames, boxes)
