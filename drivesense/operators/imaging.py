@@ -28,13 +28,6 @@ _CHAR = ("struct<char_label:int, min_row:int, min_col:int, max_row:int, max_col:
 _CHAR_SCHEMA = f"image_id string, chars array<{_CHAR}>"
 
 
-def _mask(png) -> tuple[np.ndarray, np.ndarray, float]:
-    pixels = im.decode_png(png)
-    grey = im.grey_levels(pixels)
-    t = im.otsu_threshold(grey)
-    return pixels, grey > t, t
-
-
 def _region(r: tuple, mask: np.ndarray, min_area: int) -> dict:
     label, area, r0, c0, r1, c1 = r
     crop = np.packbits(mask[r0:r1, c0:c1]).tobytes() if area >= min_area else None
@@ -42,20 +35,47 @@ def _region(r: tuple, mask: np.ndarray, min_area: int) -> dict:
             "max_col": c1, "crop": crop}
 
 
+_FRAME_COLUMNS = ["image_id", "ok", "reason", "height", "width", "n_channels", "threshold",
+                  "n_foreground", "regions"]
+
+
+def _analyse(image_id, pixels: np.ndarray) -> tuple:
+    grey = im.grey_levels(pixels)
+    t = im.otsu_threshold(grey)
+    mask = grey > t
+    regions = [_region(r, mask, CANDIDATE_MIN_AREA) for r in im.components(mask)]
+    h, w, c = pixels.shape
+    return (image_id, True, None, h, w, c, t, int(mask.sum()), regions)
+
+
+def _rejected(image_id, reason: str) -> tuple:
+    return (image_id, False, reason, None, None, None, None, None, None)
+
+
 def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for image_id, png in zip(pdf["image_id"], pdf["png"]):
             try:
-                pixels, mask, t = _mask(png)
+                pixels = im.decode_png(png)
             except im.ImageError as exc:
-                out.append((image_id, False, str(exc), None, None, None, None, None, None))
+                out.append(_rejected(image_id, str(exc)))
+                continue
+            out.append(_analyse(image_id, pixels))
+        yield pd.DataFrame(out, columns=_FRAME_COLUMNS)
+
+
+def _decoded_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.height is None or row.height <= 0 or row.n_channels not in (1, 3):
+                out.append(_rejected(row.image_id, "not a decodable grey or colour image"))
                 continue
-            regions = [_region(r, mask, CANDIDATE_MIN_AREA) for r in im.components(mask)]
-            h, w, c = pixels.shape
-            out.append((image_id, True, None, h, w, c, t, int(mask.sum()), regions))
-        yield pd.DataFrame(out, columns=["image_id", "ok", "reason", "height", "width",
-                                         "n_channels", "threshold", "n_foreground", "regions"])
+            pixels = np.frombuffer(row.pixels, dtype=np.uint8).reshape(
+                row.height, row.width, row.n_channels)
+            out.append(_analyse(row.image_id, pixels[:, :, ::-1]))  # stored blue-green-red
+        yield pd.DataFrame(out, columns=_FRAME_COLUMNS)
 
 
 def analyse_frames(images: DataFrame) -> DataFrame:
@@ -64,6 +84,13 @@ def analyse_frames(images: DataFrame) -> DataFrame:
     return images.select("image_id", "png").mapInPandas(_frames, _FRAME_SCHEMA)
 
 
+def analyse_decoded_frames(decoded_images: DataFrame) -> DataFrame:
+    """As :func:`analyse_frames`, for frames Spark's image source already decoded."""
+    share_package(decoded_images.sparkSession)
+    return (decoded_images.select("image_id", "height", "width", "n_channels", "pixels")
+            .mapInPandas(_decoded_frames, _FRAME_SCHEMA))
+
+
 def decoded(frames: DataFrame) -> DataFrame:
     return frames.filter("ok").select("image_id", "height", "width", "n_channels")
 

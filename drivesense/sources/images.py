@@ -21,3 +21,20 @@ def read_image_files(spark: SparkSession, folder: str, pattern: str = "*.png",
                         F.lit(camera_id).cast("string").alias("camera_id"),
                         F.col("modificationTime").alias("captured_at"),
                         F.col("content").alias("png"))
+
+
+def read_decoded_images(spark: SparkSession, folder: str, pattern: str = "*.png") -> DataFrame:
+    """Frames decoded in the JVM by Spark's ``image`` source.
+
+    Returns ``image_id`` (the file path), ``height``, ``width``, ``n_channels`` and
+    ``pixels`` (row-major bytes, blue-green-red for colour). Files the source
+    cannot decode keep a row with height -1, so they can be quarantined.
+    """
+    images = (spark.read.format("image").option("dropInvalid", False)
+              .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+              .load(folder))
+    return images.select(F.col("image.origin").alias("image_id"),
+                         F.col("image.height").alias("height"),
+                         F.col("image.width").alias("width"),
+                         F.col("image.nChannels").alias("n_channels"),
+                         F.col("image.data").alias("pixels"))

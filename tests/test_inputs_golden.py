@@ -167,3 +167,28 @@ def test_report_filter_by_driver(spark):
     inc, _ = _logs(spark, [(1, "A", _ts(1, 1)), (2, "B", _ts(1, 2))], [])
     got = reports.for_drivers(reports.incident_counts(inc), [2]).collect()
     assert [(r.driver_id, r.incident_type) for r in got] == [(2, "B")]
+
+
+def test_jvm_decoded_folder_matches_png_path(spark, scratch):
+    import os
+
+    from drivesense.sources.images import read_decoded_images, read_image_files
+
+    os.makedirs(f"{scratch}/jvm", exist_ok=True)
+    scenes = {"grey.png": _scene(), "rgb.png": np.stack([_scene(3, 7), _scene(3, 7),
+                                                         _scene(3, 7)], axis=2)}
+    for name, img in scenes.items():
+        with open(f"{scratch}/jvm/{name}", "wb") as fh:
+            fh.write(png_bytes(img))
+    with open(f"{scratch}/jvm/bad.png", "wb") as fh:
+        fh.write(b"made-up broken image for the test")
+    a = imaging.analyse_decoded_frames(read_decoded_images(spark, f"{scratch}/jvm"))
+    b = imaging.analyse_frames(read_image_files(spark, f"{scratch}/jvm"))
+    def key(r):
+        return r.image_id.split("/")[-1]
+    ra = sorted((key(r), r.label, r.area, r.min_row, r.min_col, r.max_row, r.max_col)
+                for r in imaging.regions(a).collect())
+    rb = sorted((key(r), r.label, r.area, r.min_row, r.min_col, r.max_row, r.max_col)
+                for r in imaging.regions(b).collect())
+    assert ra == rb and {r[0] for r in ra} == {"grey.png", "rgb.png"} and len(ra) == 6
+    assert [key(r) for r in imaging.quarantined(a).collect()] == ["bad.png"]
