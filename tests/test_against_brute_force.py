@@ -262,3 +262,36 @@ def test_sliced_backfill_resumes(spark, small, scratch):
     key = "driver_id"
     pd.testing.assert_frame_equal(first.sort_values(key).reset_index(drop=True),
                                   again.sort_values(key).reset_index(drop=True))
+
+
+def test_training_matches_numpy_least_squares(spark, medium):
+    from drivesense.operators import forecast as fc
+    from drivesense.sources.tables import read_table
+
+    rows = (fc.training_rows(read_table(spark, medium, "score_log"))
+            .withColumn("subset", fc.subset_column()).toPandas())
+    got = jobs.train_forecast_model(spark, medium).first()
+    train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
+
+    def features(df, mean, std):
+        d, h = (df.d.to_numpy() - mean[0]) / std[0], (df.hour.to_numpy() - mean[1]) / std[1]
+        return np.column_stack([np.ones_like(d), d, d * d, d ** 3, h, d * h, d * d * h, h * h,
+                                d * h * h, h ** 3])
+
+    mean = [train.d.mean(), train.hour.mean()]
+    std = [train.d.std(), train.hour.std()]
+    coef, *_ = np.linalg.lstsq(features(train, mean, std), train.label.to_numpy(), rcond=None)
+    pred = features(test, mean, std) @ coef
+    y = test.label.to_numpy()
+    mse = np.mean((pred - y) ** 2)
+    assert (got.n_train, got.n_test) == (len(train), len(test))
+    assert math.isclose(got.mse, mse, rel_tol=1e-6)
+    assert math.isclose(got.r2, 1 - np.sum((pred - y) ** 2) / np.sum((y - y.mean()) ** 2),
+                        rel_tol=0, abs_tol=1e-6)
+    assert math.isclose(got.explained_variance, np.mean((pred - y.mean()) ** 2), rel_tol=1e-6)
+
+
+def test_split_share_on_larger_table(spark, data_dir):
+    split = jobs.train_test_split(spark, os.path.join(data_dir, "sf0.1")).toPandas()
+    assert len(split) >= 10_000
+    assert abs((split.subset == "train").mean() - 0.75) <= 0.02
