@@ -76,7 +76,7 @@ def _linear(r: float) -> bool:
 def transfer(r0: float, scores) -> tuple[float, float, list[int]]:
     """Summarise a run of scores as a function of the incoming rating.
 
-    Same contract as :func:`transfer_exact`; uses the closed form when every
+    Same result as :func:`transfer_exact`; uses the closed form when every
     candidate lies in the linear range, which holds for any stored rating
     between 325 and 1046.
     """
