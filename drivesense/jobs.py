@@ -64,30 +64,37 @@ def valid_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver and 5-second window: motion means, extremes, position and reading count."""
     return _stats(spark, base)
 
 
 def hard_acceleration(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with hard acceleration, with their mean pitch and forward acceleration."""
     return windows.hard_acceleration_windows(_stats(spark, base))
 
 
 def hard_deceleration(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with hard braking, with their mean pitch and forward acceleration."""
     return windows.hard_deceleration_windows(_stats(spark, base))
 
 
 def sharp_left_turn(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with a sharp left turn, with their mean roll and lateral acceleration."""
     return windows.sharp_left_turn_windows(_stats(spark, base))
 
 
 def sharp_right_turn(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with a sharp right turn, with their mean roll and lateral acceleration."""
     return windows.sharp_right_turn_windows(_stats(spark, base))
 
 
 def sharp_lane_change(spark: SparkSession, base: str) -> DataFrame:
+    """Windows with a sharp lane change, with their roll and lateral-acceleration ranges."""
     return windows.sharp_lane_change_windows(_stats(spark, base))
 
 
 def window_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver window: position and the five manoeuvre flags."""
     return _flags(spark, base)
 
 
@@ -100,20 +107,24 @@ def sql_functions(spark: SparkSession, base: str) -> DataFrame:
 # ---- scoring ---------------------------------------------------------------
 
 def running_counters(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime manoeuvre counters of each driver after each of its windows."""
     return scoring.running_counters(_flags(spark, base)).select(
         "driver_id", "window_start", *COUNTER_COLUMNS, "total")
 
 
 def penalties(spark: SparkSession, base: str) -> DataFrame:
+    """Acceleration, deceleration and turn penalties after each window."""
     return scoring.running_counters(_flags(spark, base)).select(
         "driver_id", "window_start", *scoring.penalty_columns())
 
 
 def safety_score(spark: SparkSession, base: str) -> DataFrame:
+    """Running safety score after each window, and whether it is rash (< 950)."""
     return _scored(spark, base).select("driver_id", "window_start", "score", "is_rash")
 
 
 def current_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's score at its latest window, with its window count."""
     return scoring.current_scores(_scored(spark, base))
 
 
@@ -139,12 +150,14 @@ def alert_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_counters(spark: SparkSession, base: str) -> DataFrame:
+    """Running counters and score continuing from carried-over counters."""
     prior = read_table(spark, base, "driver_counters")
     return _scored(spark, base, prior).select(
         "driver_id", "window_start", *COUNTER_COLUMNS, "total", "score")
 
 
 def driver_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver: carried-over counters plus the new windows, and the score (snapshot)."""
     prior = read_table(spark, base, "driver_counters")
     path = f"{run_dir(spark, 'driver_state_snapshot')}/driver_state"
     overwrite(scoring.state_snapshot(_flags(spark, base), prior), path)
@@ -152,18 +165,21 @@ def driver_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driver_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Smoothed rating per known driver after folding every window's score in order."""
     drivers = read_table(spark, base, "drivers")
     return rating.driver_rating(_scored_table(spark, base, "driver_rating"),
                                 rating.rating_start(drivers))
 
 
 def rating_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Rating of each known driver right after every scored window."""
     drivers = read_table(spark, base, "drivers")
     return rating.rating_trail(_scored_table(spark, base, "rating_trail"),
                                rating.rating_start(drivers))
 
 
 def rating_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The driver table with the new ratings, written as a complete snapshot."""
     drivers = read_table(spark, base, "drivers")
     new = rating.driver_rating(_scored_table(spark, base, "rating_snapshot"),
                                rating.rating_start(drivers))
@@ -173,11 +189,13 @@ def rating_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Whole batch scoring job with all side outputs; returns every scored window."""
     return scoring_plan.score_backfill(_readings(spark, base), read_table(spark, base, "drivers"),
                                        run_dir(spark, "score_backfill"))
 
 
 def sliced_score_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Day-by-day backfill with carried state and resume; returns each driver's final state."""
     return sliced.sliced_score_backfill(_readings(spark, base), read_table(spark, base, "drivers"),
                                         run_dir(spark, "sliced_score_backfill"))
 
@@ -185,52 +203,63 @@ def sliced_score_backfill(spark: SparkSession, base: str) -> DataFrame:
 # ---- fleet -------------------------------------------------------------------
 
 def fleet_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: active drivers, windows, manoeuvres by type, rash windows, mean score."""
     return fleet.fleet_daily_summary(_scored(spark, base))
 
 
 def driver_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver and day: windows, manoeuvres, rash windows, worst and closing score."""
     return fleet.driver_daily_summary(_scored(spark, base))
 
 
 def riskiest_drivers_topk(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 drivers with the lowest current score."""
     return fleet.riskiest_drivers(scoring.current_scores(_scored(spark, base)), 100)
 
 
 def score_band_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Drivers per 50-point band of current score."""
     return fleet.score_band_histogram(scoring.current_scores(_scored(spark, base)))
 
 
 def alert_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per 0.01-degree map cell."""
     return fleet.alert_hotspots(scoring.alert_messages(_scored(spark, base)))
 
 
 def score_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate daily 50th, 90th and 99th percentiles of window scores."""
     return fleet.score_quantiles(_scored(spark, base))
 
 
 def active_drivers_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Readings and an HLL estimate of distinct drivers per day."""
     return fleet.active_drivers_approx(rd.valid_readings(_readings(spark, base)))
 
 
 def unknown_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Drivers seen on the road but missing from the driver table."""
     return fleet.unknown_drivers(_readings(spark, base), read_table(spark, base, "drivers"))
 
 
 # ---- telemetry files ---------------------------------------------------------
 
 def csv_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted telemetry lines as typed readings timed by file arrival; rejects are quarantined."""
     lines = read_table(spark, base, "telemetry_lines")
     overwrite(telemetry.reading_rejects(lines), f"{run_dir(spark, 'csv_readings')}/rejects")
     return telemetry.csv_readings(lines)
 
 
 def reading_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected telemetry lines with the first failed check, written to quarantine."""
     path = f"{run_dir(spark, 'reading_rejects')}/rejects"
     overwrite(telemetry.reading_rejects(read_table(spark, base, "telemetry_lines")), path)
     return spark.read.parquet(path)
 
 
 def ingest_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed file: lines, blank, accepted and rejected counts; written as a table."""
     path = f"{run_dir(spark, 'ingest_file_report')}/file_report"
     overwrite(telemetry.ingest_file_report(read_table(spark, base, "telemetry_lines")), path)
     return spark.read.parquet(path)
@@ -260,24 +289,29 @@ def _profile(spark, base):
 
 
 def driver_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Name, phone and rating of every driver id in use; placeholders for unknown ids."""
     return _profile(spark, base)
 
 
 def incident_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct logged incidents per driver and type."""
     return reports.incident_counts(read_table(spark, base, "incident_log"))
 
 
 def incident_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver, floored percentage per incident type plus the rounding loss as 'other'."""
     counts = reports.incident_counts(read_table(spark, base, "incident_log"))
     return reports.incident_mix(counts, read_table(spark, base, "drivers"))
 
 
 def incident_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents paired with logged scores by minute of the hour, 25 minutes per driver."""
     return reports.incident_timeline(read_table(spark, base, "incident_log"),
                                      read_table(spark, base, "score_log"))
 
 
 def hourly_best_score(spark: SparkSession, base: str) -> DataFrame:
+    """Best logged score per driver and hour of day."""
     return reports.hourly_best_score(read_table(spark, base, "score_log"))
 
 
@@ -294,10 +328,12 @@ def report_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fleet_incident_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per incident type: incidents, drivers and share of all incidents."""
     return reports.fleet_incident_mix(read_table(spark, base, "incident_log"))
 
 
 def hourly_incident_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents and drivers by hour of day and type."""
     return reports.hourly_incident_profile(read_table(spark, base, "incident_log"))
 
 
@@ -308,38 +344,47 @@ def _scores(spark, base):
 
 
 def training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Score-model training rows: driver, minute of the hour (as 'hour') and rounded score."""
     return fc.training_set(_scores(spark, base))
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """Repeatable 75/25 split of the training rows by a hash of (driver_id, ts)."""
     return fc.train_test_split(_scores(spark, base))
 
 
 def cubic_features(spark: SparkSession, base: str) -> DataFrame:
+    """The nine cubic features of (driver, minute) with the label."""
     return fc.cubic_features(_scores(spark, base))
 
 
 def model_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Fit, save and reload the cubic model on stand-in scores it can represent exactly."""
     return fc.model_fit(_scores(spark, base), f"{run_dir(spark, 'model_fit')}/model")
 
 
 def model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """MSE, R squared and explained variance of fixed stand-in predictions."""
     return fc.stand_in_metrics(_scores(spark, base))
 
 
 def forecast_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from each driver's last logged hour + 1 through 24."""
     return fc.forecast_grid(_scores(spark, base))
 
 
 def train_forecast_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train, save and evaluate the score model; returns the metrics row."""
     return forecast_plan.train(_scores(spark, base), run_dir(spark, "train_forecast_model"))
 
 
 def score_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Best logged score per hour, then model predictions for the remaining hours."""
     return forecast_plan.forecast(_scores(spark, base), run_dir(spark, "score_forecast"))
 
 
 def forecast_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver, the forecast as a JSON array, written as documents."""
     return forecast_plan.export_forecast(_scores(spark, base), run_dir(spark, "forecast_report"))
 
 
@@ -350,18 +395,22 @@ def _replies(spark, base):
 
 
 def ocr_text(spark: SparkSession, base: str) -> DataFrame:
+    """Detected text of each stored text-detection reply."""
     return plate_plan.ocr_text(_replies(spark, base))
 
 
 def plate_text(spark: SparkSession, base: str) -> DataFrame:
+    """The last plate-like line of each OCR text."""
     return plate_plan.plate_text(plate_plan.ocr_text(_replies(spark, base)))
 
 
 def plate_fields(spark: SparkSession, base: str) -> DataFrame:
+    """State code, number and full registration of each detected plate."""
     return plate_plan.plate_reports(_replies(spark, base))
 
 
 def capture_plate_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Append new plate reports to the plate report table; returns this input's reports."""
     return plate_plan.capture_plate_reports(
         _replies(spark, base), f"{run_dir(spark, 'capture_plate_reports')}/plate_reports")
 
@@ -375,6 +424,7 @@ def _frames(spark, base):
 
 
 def image_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Decodable frames with their size and channels; broken files are quarantined."""
     frames = _frames(spark, base)
     path = run_dir(spark, "image_decode")
     overwrite(frames, f"{path}/frames")
@@ -384,19 +434,23 @@ def image_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def image_masks(spark: SparkSession, base: str) -> DataFrame:
+    """Per frame: Otsu threshold and foreground size."""
     return imaging.masks(_frames(spark, base))
 
 
 def image_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Connected bright regions of every frame."""
     return imaging.regions(_frames(spark, base))
 
 
 def plate_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Regions shaped like a number plate."""
     return imaging.plate_candidates(imaging.regions(_frames(spark, base))).select(
         "image_id", "label", "area", "min_row", "min_col", "max_row", "max_col")
 
 
 def plate_boxes(spark: SparkSession, base: str) -> DataFrame:
+    """The chosen plate per frame: the flattest candidate."""
     return imaging.plate_boxes(imaging.plate_candidates(imaging.regions(_frames(spark, base))))
 
 
@@ -406,19 +460,23 @@ def _chosen_plates(spark, base):
 
 
 def character_boxes(spark: SparkSession, base: str) -> DataFrame:
+    """Character marks inside each chosen plate, left to right."""
     return imaging.character_boxes(_chosen_plates(spark, base)).drop("glyph")
 
 
 def glyph_table(spark: SparkSession, base: str) -> DataFrame:
+    """Each character as a 20 by 20 glyph with its left edge."""
     return imaging.character_boxes(_chosen_plates(spark, base)).select(
         "image_id", "char_label", "position", "min_col", "glyph")
 
 
 def locate_plates(spark: SparkSession, base: str) -> DataFrame:
+    """Whole plate-location job; writes regions and plates, returns one plate per frame."""
     return plate_plan.locate_plates(_images(spark, base), run_dir(spark, "locate_plates"))
 
 
 def segment_plate_characters(spark: SparkSession, base: str) -> DataFrame:
+    """Whole segmentation job; writes characters with glyphs, returns their boxes."""
     return plate_plan.segment_plate_characters(_images(spark, base),
                                                run_dir(spark, "segment_plate_characters"))
 
