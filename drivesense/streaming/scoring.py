@@ -209,7 +209,10 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
         moved = (moved.join(firsts.withColumnRenamed("first_day", "known"), "driver_id", "left")
                  .filter(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
                  .drop("known"))
-    overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
+    moved = moved.cache()
+    if not moved.isEmpty():
+        overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
+    moved.unpersist()
     # Written last: makes this batch's versions current.
     write_version(scored.select("driver_id", "day").distinct(), store.path("owner"), batch_id)
     touched.unpersist()
