@@ -1,8 +1,9 @@
 """The rating smoothing rule, r = floor(round_half_up(r + s) / 2).
 
 The sum is taken in single precision, as the rating and the logged score are
-FLOATs. The rule is monotone in ``r``, which lets a run of windows be
-summarised as a step function of the incoming rating (see
+FLOATs. The rule is monotone in ``r``, and within one float32 binade it is
+linear before the floor, which lets a run of windows be summarised in closed
+form as a step function of the incoming rating (see
 :mod:`drivesense.operators.rating`).
 """
 
@@ -20,12 +21,6 @@ def step(r: float, s: float) -> float:
     return float(math.floor(math.floor(x + 0.5) / 2.0))
 
 
-def step_many(r: np.ndarray, s: np.float32) -> np.ndarray:
-    """One smoothing step applied to an array of candidate ratings."""
-    x = (r.astype(np.float32) + s).astype(np.float64)
-    return np.floor(np.floor(x + 0.5) / 2.0)
-
-
 def fold(r: float, scores) -> list[float]:
     """Ratings after each score, starting from ``r``."""
     out = []
@@ -35,16 +30,6 @@ def fold(r: float, scores) -> list[float]:
     return out
 
 
-def candidate_range(r0: float) -> tuple[int, int]:
-    """Integer ratings any later window of a driver starting at ``r0`` can see.
-
-    Scores lie in [700, 1000]; a rating in [699, 1001] stays there, and one
-    outside moves toward it, so every rating after the first window lies
-    between ``min(699, r0)`` and ``max(1001, r0)``.
-    """
-    return min(699, math.floor(r0) - 1), max(1001, math.ceil(r0) + 1)
-
-
 # For integer ratings in [LINEAR_LO, LINEAR_HI] and scores in [700, 1000], r + s
 # lies in the float32 binade [1024, 2048), where rounding does not depend on r.
 # One step is then exactly r -> (r + c) >> 1 with an integer c from the score
@@ -73,33 +58,41 @@ def _linear(r: float) -> bool:
     return float(r).is_integer() and LINEAR_LO <= r <= LINEAR_HI
 
 
-def transfer(r0: float, scores) -> tuple[float, float, list[int]]:
-    """Summarise a run of scores as a function of the incoming rating.
+# Any single-precision rating reaches [LINEAR_LO, LINEAR_HI] within this many
+# steps (each step halves its distance to the score range) and then stays there.
+HEAD_WINDOWS = 160
+
+
+def day_summary(scores) -> tuple[list[float], int, float, list[int]]:
+    """Summarise one day's scores for chaining days without replaying them.
 
-    Same result as :func:`transfer_exact`; uses the closed form when every
-    candidate lies in the linear range, which holds for any stored rating
-    between 325 and 1046.
+    Returns ``(head, n_rest, base, thresholds)``: the first HEAD_WINDOWS scores,
+    and for the remaining ``n_rest`` scores their composed step in closed form
+    on the linear range: after them a rating ``r`` in that range becomes
+    ``base + #{t in thresholds : t <= r}``.
     """
-    lo, hi = candidate_range(r0)
-    if lo < LINEAR_LO or hi > LINEAR_HI:
-        return transfer_exact(r0, scores)
-    c = increments(scores)
+    scores = np.asarray(scores, dtype=np.float64)
+    head, rest = scores[:HEAD_WINDOWS], scores[HEAD_WINDOWS:]
+    if rest.size == 0:
+        return head.tolist(), 0, 0.0, []
+    c = increments(rest)
     n = int(c.size)
     big = composed_offset(c)
     m = 1 << n
-    base = (lo + big) >> n
-    k = (lo + big) % m
-    first = lo + (m - k if k else m)
-    thresholds = list(range(first, hi + 1, m)) if first <= hi else []
-    if _linear(r0):
-        out_r0 = (int(r0) + big) >> n
-    else:
-        r1 = step(r0, scores[0])
-        if _linear(r1):
-            out_r0 = (int(r1) + composed_offset(c[1:])) >> (n - 1)
-        else:
-            out_r0 = fold(r1, scores[1:])[-1] if n > 1 else r1
-    return float(out_r0), float(base), thresholds
+    base = (LINEAR_LO + big) >> n
+    k = (LINEAR_LO + big) % m
+    first = LINEAR_LO + (m - k if k else m)
+    thresholds = list(range(first, LINEAR_HI + 1, m)) if first <= LINEAR_HI else []
+    return head.tolist(), n, float(base), thresholds
+
+
+def advance(r: float, head, n_rest: int, base: float, thresholds) -> float:
+    """The rating after a day summarised by :func:`day_summary`, from ``r``."""
+    if len(head):
+        r = replay(r, head)[-1]
+    if n_rest:
+        r = apply_transfer(r, base, thresholds)
+    return r
 
 
 def replay(r: float, scores) -> list[float]:
@@ -114,35 +107,6 @@ def replay(r: float, scores) -> list[float]:
     return out
 
 
-def transfer_exact(r0: float, scores) -> tuple[float, float, list[int]]:
-    """Summarise a run of scores as a function of the incoming rating.
-
-    Returns ``(out_r0, base, thresholds)``: the rating after the run when it
-    starts at ``r0``, and for integer inputs ``r`` in ``candidate_range(r0)``
-    the rating after the run is ``base + #{t in thresholds : t <= r}``.
-    Candidates that meet are merged, so after a few steps only one or two
-    distinct values are carried.
-    """
-    lo, hi = candidate_range(r0)
-    cand = np.arange(lo, hi + 1, dtype=np.float64)
-    vals, inv = np.unique(np.append(cand, np.float64(np.float32(r0))), return_inverse=True)
-    s32 = np.asarray(scores, dtype=np.float64).astype(np.float32)
-    for s in s32:
-        vals = step_many(vals, s)
-        if vals.size > 1:
-            keep = np.empty(vals.size, dtype=bool)
-            keep[0] = True
-            np.not_equal(vals[1:], vals[:-1], out=keep[1:])
-            if not keep.all():
-                inv = (np.cumsum(keep) - 1)[inv]
-                vals = vals[keep]
-    out = vals[inv]
-    out_c = out[:cand.size]
-    jumps = np.diff(out_c).astype(np.int64)
-    thresholds = np.repeat(cand[1:].astype(np.int64), jumps).tolist()
-    return float(out[cand.size]), float(out_c[0]), thresholds
-
-
 def apply_transfer(r: float, base: float, thresholds) -> float:
-    """Evaluate a :func:`transfer` summary at an integer rating ``r``."""
+    """Evaluate a composed step ``base + #{t <= r}`` at an integer rating ``r``."""
     return float(base + bisect_right(list(thresholds), r))

@@ -5,8 +5,9 @@ share of all windows. It is computed in three passes whose groups are bounded
 by one driver-day (at most 86400 / window_seconds windows) or by one driver's
 number of active days, never by a driver's whole history:
 
-A. per ``(driver_id, day)``: summarise the day's scores as a monotone step
-   function of the incoming rating (:func:`drivesense.functions.rating.transfer`);
+A. per ``(driver_id, day)``: summarise the day (its first scores, and the rest
+   as a closed-form step function of the incoming rating,
+   :func:`drivesense.functions.rating.day_summary`);
 B. per driver: chain the day summaries in day order, giving each day's
    incoming rating;
 C. per ``(driver_id, day)``, only when every intermediate rating is wanted:
@@ -27,32 +28,32 @@ from drivesense.functions.time import utc_date
 from drivesense.session import share_package
 
 
-_TRANSFER_TYPE = T.StructType([
-    T.StructField("out_r0", T.DoubleType()),
+_SUMMARY_TYPE = T.StructType([
+    T.StructField("head", T.ArrayType(T.DoubleType())),
+    T.StructField("n_rest", T.LongType()),
     T.StructField("base", T.DoubleType()),
     T.StructField("thresholds", T.ArrayType(T.LongType())),
 ])
 
 
-@F.pandas_udf(_TRANSFER_TYPE)
-def _transfer_udf(r0: pd.Series, scores: pd.Series) -> pd.DataFrame:
-    rows = [rule.transfer(float(r), np.asarray(s, dtype=np.float64)) for r, s in zip(r0, scores)]
-    return pd.DataFrame({"out_r0": [r[0] for r in rows], "base": [r[1] for r in rows],
-                         "thresholds": [r[2] for r in rows]})
+@F.pandas_udf(_SUMMARY_TYPE)
+def _summary_udf(scores: pd.Series) -> pd.DataFrame:
+    rows = [rule.day_summary(np.asarray(s, dtype=np.float64)) for s in scores]
+    return pd.DataFrame({"head": [r[0] for r in rows], "n_rest": [r[1] for r in rows],
+                         "base": [r[2] for r in rows], "thresholds": [r[3] for r in rows]})
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _chain_udf(r0: pd.Series, out_r0: pd.Series, bases: pd.Series,
+def _chain_udf(r0: pd.Series, heads: pd.Series, n_rests: pd.Series, bases: pd.Series,
                thresholds: pd.Series) -> pd.Series:
     """Incoming rating of each day of a driver, plus the final rating last."""
     result = []
-    for first, first_out, base, thr in zip(r0, out_r0, bases, thresholds):
-        r = float(first_out)
-        seen = [float(first)]
-        for b, t in zip(base[1:], thr[1:]):
+    for r, head, n_rest, base, thr in zip(r0, heads, n_rests, bases, thresholds):
+        r = float(r)
+        seen = [r]
+        for h, n, b, t in zip(head, n_rest, base, thr):
+            r = rule.advance(r, h, int(n), float(b), t)
             seen.append(r)
-            r = rule.apply_transfer(r, b, t)
-        seen.append(r)
         result.append(seen)
     return pd.Series(result)
 
@@ -90,18 +91,18 @@ def day_chain(scored: DataFrame, start: DataFrame) -> DataFrame:
     """Per driver and day: number of windows and the rating before and after."""
     share_package(scored.sparkSession)
     days = _day_groups(scored, start)
-    summaries = days.select(
-        "driver_id", "day", "r0", F.size("scores").alias("n"),
-        _transfer_udf(F.col("r0"), F.col("scores")).alias("t"))
+    summaries = days.select("driver_id", "day", "r0", F.size("scores").alias("n"),
+                            _summary_udf(F.col("scores")).alias("t"))
     per_driver = (summaries.groupBy("driver_id")
                   .agg(F.first("r0").alias("r0"),
                        F.array_sort(F.collect_list(F.struct(
-                           "day", "n", F.col("t.out_r0").alias("out_r0"),
-                           F.col("t.base").alias("base"),
+                           "day", "n", F.col("t.head").alias("head"),
+                           F.col("t.n_rest").alias("n_rest"), F.col("t.base").alias("base"),
                            F.col("t.thresholds").alias("thresholds")))).alias("d")))
     chained = per_driver.select(
         "driver_id", "d",
-        _chain_udf(F.col("r0"), F.col("d")[0]["out_r0"],
+        _chain_udf(F.col("r0"), F.transform("d", lambda x: x["head"]),
+                   F.transform("d", lambda x: x["n_rest"]),
                    F.transform("d", lambda x: x["base"]),
                    F.transform("d", lambda x: x["thresholds"])).alias("r"))
     return (chained.select("driver_id", "r", F.posexplode("d").alias("i", "x"))

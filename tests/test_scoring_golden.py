@@ -97,10 +97,11 @@ def test_null_rating_stays_null(spark):
 
 def test_rating_rule_laws():
     assert rule.step(999.0, 1000.0) == 999.0
-    out_r0, base, thresholds = rule.transfer(950.0, [933.3333, 900.0, 1000.0])
-    for r in range(699, 1002):
-        assert rule.apply_transfer(r, base, thresholds) == rule.fold(r, [933.3333, 900.0, 1000.0])[-1]
-    assert out_r0 == rule.fold(950.0, [933.3333, 900.0, 1000.0])[-1]
+    day = [933.3333, 900.0, 1000.0] * 70
+    summary = rule.day_summary(day)
+    assert summary[1] == len(day) - rule.HEAD_WINDOWS
+    for r in range(324, 1048, 7):
+        assert rule.advance(float(r), *summary) == rule.fold(float(r), day)[-1]
 
 
 def test_counters_cross_days(spark):
