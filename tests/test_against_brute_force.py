@@ -295,3 +295,20 @@ def test_split_share_on_larger_table(spark, data_dir):
     split = jobs.train_test_split(spark, os.path.join(data_dir, "sf0.1")).toPandas()
     assert len(split) >= 10_000
     assert abs((split.subset == "train").mean() - 0.75) <= 0.02
+
+
+def test_score_backfill_rerun_rewrites(spark, small, scratch):
+    from drivesense.plans import scoring as scoring_plan
+    from drivesense.sources.tables import read_table
+
+    readings = read_table(spark, small, "sensor_readings")
+    dim = read_table(spark, small, "drivers")
+    counts = []
+    for _ in range(2):
+        scoring_plan.score_backfill(readings, dim, scratch)
+        counts.append({name: spark.read.parquet(f"{scratch}/{name}").count()
+                       for name in ("windows", "incident_log", "score_log", "alerts", "drivers",
+                                    "driver_state", "quarantine")})
+    assert counts[0] == counts[1]
+    assert counts[0]["drivers"] == dim.count()
+    assert counts[0]["score_log"] == counts[0]["alerts"]
