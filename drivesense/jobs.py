@@ -425,7 +425,7 @@ def _frames(spark, base):
 
 def image_decode(spark: SparkSession, base: str) -> DataFrame:
     """Decodable frames with their size and channels; broken files are quarantined."""
-    frames = _frames(spark, base)
+    frames = imaging.analyse_frames(_images(spark, base), with_regions=False)
     path = run_dir(spark, "image_decode")
     overwrite(frames, f"{path}/frames")
     frames = spark.read.parquet(f"{path}/frames")
@@ -435,7 +435,7 @@ def image_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def image_masks(spark: SparkSession, base: str) -> DataFrame:
     """Per frame: Otsu threshold and foreground size."""
-    return imaging.masks(_frames(spark, base))
+    return imaging.masks(imaging.analyse_frames(_images(spark, base), with_regions=False))
 
 
 def image_regions(spark: SparkSession, base: str) -> DataFrame:

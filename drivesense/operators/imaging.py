@@ -39,11 +39,12 @@ _FRAME_COLUMNS = ["image_id", "ok", "reason", "height", "width", "n_channels", "
                   "n_foreground", "regions"]
 
 
-def _analyse(image_id, pixels: np.ndarray) -> tuple:
+def _analyse(image_id, pixels: np.ndarray, with_regions: bool = True) -> tuple:
     grey = im.grey_levels(pixels)
     t = im.otsu_threshold(grey)
     mask = grey > t
-    regions = [_region(r, mask, CANDIDATE_MIN_AREA) for r in im.components(mask)]
+    regions = ([_region(r, mask, CANDIDATE_MIN_AREA) for r in im.components(mask)]
+               if with_regions else None)
     h, w, c = pixels.shape
     return (image_id, True, None, h, w, c, t, int(mask.sum()), regions)
 
@@ -52,7 +53,7 @@ def _rejected(image_id, reason: str) -> tuple:
     return (image_id, False, reason, None, None, None, None, None, None)
 
 
-def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _frames(batches: Iterator[pd.DataFrame], with_regions: bool = True) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for image_id, png in zip(pdf["image_id"], pdf["png"]):
@@ -61,10 +62,14 @@ def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except im.ImageError as exc:
                 out.append(_rejected(image_id, str(exc)))
                 continue
-            out.append(_analyse(image_id, pixels))
+            out.append(_analyse(image_id, pixels, with_regions))
         yield pd.DataFrame(out, columns=_FRAME_COLUMNS)
 
 
+def _frames_without_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _frames(batches, with_regions=False)
+
+
 def _decoded_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -78,10 +83,15 @@ def _decoded_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=_FRAME_COLUMNS)
 
 
-def analyse_frames(images: DataFrame) -> DataFrame:
-    """One row per frame: decode status, size, Otsu threshold, foreground and regions."""
+def analyse_frames(images: DataFrame, with_regions: bool = True) -> DataFrame:
+    """One row per frame: decode status, size, Otsu threshold, foreground and regions.
+
+    ``with_regions=False`` skips the connected-component labelling for jobs that
+    only need sizes and thresholds.
+    """
     share_package(images.sparkSession)
-    return images.select("image_id", "png").mapInPandas(_frames, _FRAME_SCHEMA)
+    fn = _frames if with_regions else _frames_without_regions
+    return images.select("image_id", "png").mapInPandas(fn, _FRAME_SCHEMA)
 
 
 def analyse_decoded_frames(decoded_images: DataFrame) -> DataFrame:
