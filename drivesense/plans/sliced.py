@@ -8,24 +8,20 @@ complete and continues from the last one. The result equals a single run.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from drivesense.config import COUNTER_COLUMNS, DEFAULT_CONFIG, ScoringConfig
 from drivesense.functions.time import utc_date
 from drivesense.operators import rating, scoring, windows
 from drivesense.operators.scoring import score_column
-from drivesense.sources.sinks import overwrite
+from drivesense.sources.sinks import overwrite, path_exists
 
 STATE_COLUMNS = ["driver_id", *COUNTER_COLUMNS, "total", "score", "average_rating"]
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a slice's output was committed (Spark writes _SUCCESS last)."""
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def _slice_state(flags_day: DataFrame, prior: DataFrame | None, drivers: DataFrame,

@@ -34,11 +34,15 @@ def overwrite_run(df: DataFrame, path: str, run_column: str, run_value) -> None:
        .parquet(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` if it is absent."""
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # missing path: AnalysisException PATH_NOT_FOUND
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)

@@ -32,7 +32,7 @@ from drivesense.operators import rating, scoring, windows
 from drivesense.operators.scoring import score_column
 from drivesense.session import share_package
 from drivesense.sources import readings as rd
-from drivesense.sources.sinks import overwrite_run
+from drivesense.sources.sinks import overwrite_run, path_exists
 
 OUTPUTS = ("windows", "incident_log", "score_log", "alerts", "day_state")
 _STATE = [*COUNTER_COLUMNS, "total"]
@@ -49,10 +49,7 @@ class ScoringStore:
         return "/".join([self.root, *parts])
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(self.spark, path)
 
     def _read_days(self, name: str, lo=None, hi=None) -> DataFrame:
         """A day-partitioned table, pruned to ``lo <= day < hi`` when given."""
