@@ -17,34 +17,41 @@ def _lit(v: float) -> Column:
 
 def hard_acceleration(avg_pitch: Column, avg_acc_y: Column,
                       cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Hard acceleration: pitch below ha_pitch and forward acceleration above ha_acc_y."""
     return (avg_pitch < _lit(cfg.ha_pitch)) & (avg_acc_y > _lit(cfg.ha_acc_y))
 
 
 def hard_deceleration(avg_pitch: Column, avg_acc_y: Column,
                       cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Hard braking: pitch above hd_pitch and forward acceleration below hd_acc_y."""
     return (avg_pitch > _lit(cfg.hd_pitch)) & (avg_acc_y < _lit(cfg.hd_acc_y))
 
 
 def sharp_left_turn(avg_roll: Column, avg_acc_x: Column,
                     cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Sharp left turn: roll above turn_roll and lateral acceleration below -turn_acc_x."""
     return (avg_roll > _lit(cfg.turn_roll)) & (avg_acc_x < _lit(-cfg.turn_acc_x))
 
 
 def sharp_right_turn(avg_roll: Column, avg_acc_x: Column,
                      cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Sharp right turn: roll below -turn_roll and lateral acceleration above turn_acc_x."""
     return (avg_roll < _lit(-cfg.turn_roll)) & (avg_acc_x > _lit(cfg.turn_acc_x))
 
 
 def roll_range(max_roll: Column, min_roll: Column) -> Column:
+    """Spread of roll within a window."""
     return F.abs(max_roll - min_roll)
 
 
 def acc_x_range(max_acc_x: Column, min_acc_x: Column) -> Column:
+    """Spread of lateral acceleration within a window."""
     return F.abs(max_acc_x - min_acc_x)
 
 
 def sharp_lane_change(max_roll: Column, min_roll: Column, max_acc_x: Column,
                       min_acc_x: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Sharp lane change: roll and lateral-acceleration ranges both above the turn limits."""
     return ((roll_range(max_roll, min_roll) > _lit(cfg.turn_roll))
             & (acc_x_range(max_acc_x, min_acc_x) > _lit(cfg.turn_acc_x)))
 

@@ -35,6 +35,7 @@ def training_rows(scores: DataFrame) -> DataFrame:
 
 
 def training_set(scores: DataFrame) -> DataFrame:
+    """Training rows: driver id, minute of the hour (named hour) and rounded score."""
     rows = training_rows(scores)
     return rows.select(F.col("d").alias("driver_id"), "hour", F.col("label").alias("score"))
 
@@ -46,6 +47,7 @@ def subset_column() -> F.Column:
 
 
 def train_test_split(scores: DataFrame) -> DataFrame:
+    """Distinct score-log rows with their repeatable train/test subset."""
     return training_rows(scores).select("driver_id", "ts", subset_column().alias("subset"))
 
 
@@ -76,6 +78,7 @@ def fit_and_save(train: DataFrame, model_path: str) -> PipelineModel:
 
 
 def load_model(model_path: str) -> PipelineModel:
+    """Load a saved score model."""
     return PipelineModel.load(model_path)
 
 

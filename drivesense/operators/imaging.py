@@ -102,14 +102,17 @@ def analyse_decoded_frames(decoded_images: DataFrame) -> DataFrame:
 
 
 def decoded(frames: DataFrame) -> DataFrame:
+    """Frames that decoded, with their size and channel count."""
     return frames.filter("ok").select("image_id", "height", "width", "n_channels")
 
 
 def quarantined(frames: DataFrame) -> DataFrame:
+    """Frames that could not be decoded, with the reason."""
     return frames.filter(~F.col("ok")).select("image_id", "reason")
 
 
 def masks(frames: DataFrame) -> DataFrame:
+    """Per decoded frame: Otsu threshold and number of foreground pixels."""
     return frames.filter("ok").select("image_id", "threshold", "n_foreground")
 
 

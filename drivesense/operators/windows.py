@@ -75,26 +75,31 @@ def window_flags(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataF
 
 
 def hard_acceleration_windows(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with hard acceleration and their two means."""
     return (stats.filter(rules.hard_acceleration(F.col("avg_pitch"), F.col("avg_acc_y"), cfg))
                  .select("driver_id", "window_start", "avg_pitch", "avg_acc_y"))
 
 
 def hard_deceleration_windows(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with hard braking and their two means."""
     return (stats.filter(rules.hard_deceleration(F.col("avg_pitch"), F.col("avg_acc_y"), cfg))
                  .select("driver_id", "window_start", "avg_pitch", "avg_acc_y"))
 
 
 def sharp_left_turn_windows(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with a sharp left turn and their two means."""
     return (stats.filter(rules.sharp_left_turn(F.col("avg_roll"), F.col("avg_acc_x"), cfg))
                  .select("driver_id", "window_start", "avg_roll", "avg_acc_x"))
 
 
 def sharp_right_turn_windows(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with a sharp right turn and their two means."""
     return (stats.filter(rules.sharp_right_turn(F.col("avg_roll"), F.col("avg_acc_x"), cfg))
                  .select("driver_id", "window_start", "avg_roll", "avg_acc_x"))
 
 
 def sharp_lane_change_windows(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with a sharp lane change and their two ranges."""
     c = F.col
     return (stats.filter(rules.sharp_lane_change(c("max_roll"), c("min_roll"), c("max_acc_x"),
                                                  c("min_acc_x"), cfg))

@@ -17,10 +17,12 @@ def ocr_text(replies: DataFrame) -> DataFrame:
 
 
 def plate_text(texts: DataFrame) -> DataFrame:
+    """The last plate-like line of each OCR text, or null."""
     return texts.select("image_id", pf.plate_text(F.col("text")).alias("plate_text"))
 
 
 def plate_fields(plates: DataFrame) -> DataFrame:
+    """State code, number and full registration of every detected plate."""
     v = pf.vehicle_num(F.col("plate_text"))
     return (plates.filter(F.col("plate_text").isNotNull())
             .select("image_id", pf.reg_state(v).alias("car_reg_state"),

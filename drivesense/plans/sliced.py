@@ -51,6 +51,12 @@ def _slice_state(flags_day: DataFrame, prior: DataFrame | None, drivers: DataFra
 
 def sliced_score_backfill(readings: DataFrame, drivers: DataFrame, out_dir: str,
                           cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score readings one UTC day at a time, carrying counters and ratings.
+
+    Writes the state after every day and skips days already written, so a
+    rerun resumes after the last completed day. Returns each driver's final
+    counters, score and rating.
+    """
     spark = readings.sparkSession
     flags_path = f"{out_dir}/flags"
     if not _done(spark, flags_path):

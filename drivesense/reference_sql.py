@@ -80,6 +80,7 @@ UNION ALL SELECT driver_id, 'Sharp Lane Change', window_start FROM flags WHERE i
 
 
 def scored_windows_cte(prior: bool) -> str:
+    """SQL of scored windows; with ``prior`` the counters start from driver_counters."""
     base = "" if not prior else """
   LEFT JOIN driver_counters p USING (driver_id)"""
     add = (lambda c: f"coalesce(p.{c}, 0) + ") if prior else (lambda c: "")

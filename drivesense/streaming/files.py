@@ -40,6 +40,7 @@ def read_landed_files(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 def score_file_batch(files: DataFrame, batch_id: int, store: ScoringStore, drivers: DataFrame,
                      cfg: ScoringConfig = DEFAULT_CONFIG) -> None:
+    """Parse, quarantine and score one micro-batch of landed telemetry files."""
     lines = file_lines(files).withColumn("line_no", F.col("line_no").cast("int"))
     parsed = telemetry.parse_lines(lines)
     overwrite_run(parsed.filter(F.col("status") == "rejected")

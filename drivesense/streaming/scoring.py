@@ -243,19 +243,23 @@ SCORED_COLUMNS = ["driver_id", "window_start", *FLAG_COLUMNS, *COUNTER_COLUMNS,
 
 
 def current_scored(store: ScoringStore) -> DataFrame:
+    """The current scored windows of a scoring run."""
     return store.current("windows").select(*SCORED_COLUMNS)
 
 
 def current_incidents(store: ScoringStore) -> DataFrame:
+    """The current incident log of a scoring run."""
     return store.current("incident_log").select("driver_id", "incident_type", "ts")
 
 
 def current_alerts(store: ScoringStore) -> DataFrame:
+    """The current alert feed of a scoring run."""
     return store.current("alerts").select("driver_id", "window_start", "topic", "key", "lat",
                                           "lng", "score", "value")
 
 
 def current_score_log(store: ScoringStore) -> DataFrame:
+    """The current score log of a scoring run."""
     return store.current("score_log").select("driver_id", "score", "ts")
 
 
