@@ -99,13 +99,14 @@ def _latest_before(state: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earliest, latest,
-                 lookback_days: int) -> DataFrame | None:
+                 lookback_days: int, held: list) -> DataFrame | None:
     """Counters and rating at the end of each touched driver's last untouched day.
 
     Looks in the ``lookback_days`` before the touched days first (day-pruned
     reads). Only drivers that have state from before that range but none inside
     it -- drivers back after a long pause, or very late data -- fall back to a
-    lookup over all earlier days.
+    lookup over all earlier days. Cached frames are added to ``held`` for the
+    caller to release.
     """
     import datetime
 
@@ -117,11 +118,16 @@ def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earlies
     firsts = store.first_days(batch_id)
     if firsts is None:
         return recent
+    recent = recent.cache()
     gap = (touched.join(recent.select("driver_id"), "driver_id", "left_anti")
            .join(firsts, "driver_id")
            .filter(F.col("first_day") < F.col("from_day"))
            .filter(F.col("first_day") < F.lit(lo))
-           .select("driver_id", "from_day"))
+           .select("driver_id", "from_day")).cache()
+    held.extend([recent, gap])
+    if gap.isEmpty():
+        return recent
+    # Only when some driver needs it: the lookup over all older days.
     older_state = store.current("day_state", None, lo)
     older = _latest_before(older_state.join(gap.select("driver_id"), "driver_id", "left_semi"), gap)
     return recent.unionByName(older)
@@ -162,7 +168,8 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
             .filter(F.col("day") >= F.col("from_day"))
             .select(*rd.READING_KEY))
     latest = touched.agg(F.max("from_day")).first()[0]
-    prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days)
+    held = [touched]
+    prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days, held)
     stats = windows.window_stats_from_readings(rows, cfg, dedupe=dedupe)
     flagged = windows.with_flags(stats, cfg)
     counters = prior.select("driver_id", *_STATE) if prior is not None else None
@@ -212,7 +219,8 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     moved.unpersist()
     # Written last: makes this batch's versions current.
     write_version(scored.select("driver_id", "day").distinct(), store.path("owner"), batch_id)
-    touched.unpersist()
+    for frame in held:
+        frame.unpersist()
 
 
 def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFrame,
