@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from drivesense.llm import decontamination, language_id, line_dedup, mixing, near_dedup
+from drivesense.llm import decontamination, language_id, line_dedup, main_text, mixing, near_dedup, private_data, vector_search, warc
+from drivesense.llm.private_patterns import KINDS
 from drivesense.sources.tables import table_path
 
 
@@ -48,3 +49,29 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", F.array_sort("item_ids")), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"), F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The archive record of every web page after writing and reading WARC files."""
+    return warc.archive_report(_table(spark, base, "pages"))
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return vector_search.nearest_vectors(_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, base, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def private_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The e-mail and IP addresses, card and phone numbers in every document."""
+    found = private_data.find_private_data(_table(spark, base, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: s["by_pattern"])
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(told(plain), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))

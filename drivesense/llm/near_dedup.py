@@ -77,7 +77,8 @@ def _whole_sets(words: int):
     def collect(batches):
         for batch in batches:
             sets = [codes.tobytes() for codes in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sets, pa.binary())],
+                                             ["doc_id", "minima", "codes"])
     return collect
 
 
@@ -105,21 +106,17 @@ def _alike(similarity: int):
     return by_minima, by_sets
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, words: int, similarity: int,
-               folder: str, name: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, members: DataFrame, similarity: int, folder: str, name: str) -> DataFrame:
     """Of the candidate ``pairs`` (a, b), those whose full shingle sets are alike."""
     by_minima, by_sets = _alike(similarity)
 
-    def both(pairs, values, value):
-        return (pairs.join(values.select(F.col("doc_id").alias("b"), F.col(value).alias("of_b")), "b")
-                .join(values.select(F.col("doc_id").alias("a"), F.col(value).alias("of_a")), "a")
+    def both(pairs, value):
+        return (pairs.join(members.select(F.col("doc_id").alias("b"), F.col(value).alias("of_b")), "b")
+                .join(members.select(F.col("doc_id").alias("a"), F.col(value).alias("of_a")), "a")
                 .select("a", "b", "of_a", "of_b"))
 
-    likely = stored(both(pairs, signatures, "minima").mapInArrow(by_minima, "a long, b long"), folder, f"{name}-likely")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_whole_sets(words), "doc_id long, codes binary"),
-                  folder, f"{name}-sets")
-    return stored(both(likely, sets, "codes").mapInArrow(by_sets, "a long, b long").distinct(), folder, f"{name}-links")
+    likely = stored(both(pairs, "minima").mapInArrow(by_minima, "a long, b long"), folder, f"{name}-likely")
+    return stored(both(likely, "codes").mapInArrow(by_sets, "a long, b long").distinct(), folder, f"{name}-links")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
@@ -139,9 +136,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int
     decision. An empty table gives no rows.
 
     Documents with equal sets are first reduced to one. The others are compared
-    only where they meet in a band, and there first with one hub per bucket, so
-    a bucket of thousands of near copies costs one comparison each. What is
-    still in different groups within a bucket after that is compared in full.
+    only where they meet in a band's bucket, and there first with one hub, the
+    most central document, so thousands of near copies cost one comparison each.
+    Pairs that are still in different groups after that are compared one by one,
+    unless the number of shingles that only one of them has rules a link out.
     """
     spark = documents.sparkSession
     folder = start_run(spark, "near_duplicates")
@@ -156,19 +154,25 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int
               .dropDuplicates(["set_a", "set_b", "doc_id"]))
 
     rows = single.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = (rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-            .where("hub < last").select("bucket", "hub"))
-    buckets = stored(rows.join(hubs, "bucket"), folder, "buckets")
-    pairs = buckets.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(pairs, filled, texts, words, similarity, folder, "hub")
-    edges = stored(copies.union(links), folder, "edges")
-    groups = connected_components(edges, folder, "hub")
-
-    apart = stored(_still_apart(buckets, groups, folder), folder, "apart")
+    full = stored(rows.groupBy("bucket").count().where("count > 1"), folder, "full")
+    buckets = stored(rows.join(full, "bucket"), folder, "buckets")
+    # The original of many copies shares more buckets with them than they do with each other.
+    central = buckets.groupBy("doc_id").agg(F.sum("count").alias("weight"))
+    minima = filled.select("doc_id", "minima", "bands", "n_shingles").join(central, "doc_id")
+    members = stored(texts.join(minima.select("doc_id", "minima"), "doc_id")
+                     .mapInArrow(_whole_sets(words), "doc_id long, minima binary, codes binary"), folder, "members")
+    hubs = stored(buckets.join(central, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("top"))
+                  .select("bucket", F.col("top.doc_id").alias("hub")), folder, "hubs")
+    groups = connected_components(copies.union(_confirmed(_with_hubs(buckets, hubs), members, similarity, folder, "central")),
+                                  folder, "central")
+
+    apart = _apart(buckets, groups, folder)
     if not apart.isEmpty():
-        more = _confirmed(apart, filled, texts, words, similarity, folder, "apart")
-        if not more.isEmpty():
-            groups = connected_components(edges.union(more), folder, "all")
+        most = _most_shared(members.join(apart.select("doc_id").distinct(), "doc_id"), folder)
+        traits = minima.select("doc_id", "bands", "n_shingles").join(most, "doc_id")
+        links = _confirmed(_all_apart(apart, traits, similarity), members, similarity, folder, "apart")
+        if not links.isEmpty():
+            groups = connected_components(groups.union(links), folder, "apart")
 
     component = F.coalesce("root", "doc_id")
     return (signatures.select("doc_id", "n_shingles")
@@ -177,22 +181,56 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def _still_apart(buckets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """Pairs that meet in a bucket, lie in different groups and weren't compared with its hub.
+def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs of each row's document with the hub of its bucket."""
+    return (rows.join(hubs, "bucket").where("doc_id != hub")
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
 
-    Of two such documents at least one is outside the bucket's largest group, so
-    only these are joined with the rest of their bucket.
-    """
+
+def _apart(buckets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """The rows of buckets that hold documents of several groups; ``minor``: not in the largest of these."""
     placed = (buckets.join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
-              .select("bucket", "hub", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+              .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
     counts = placed.groupBy("bucket", "root").count()
     mixed = (counts.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("count", "root")).alias("top"))
              .where("n > 1").select("bucket", F.col("top.root").alias("largest")))
-    placed = stored(placed.join(mixed, "bucket").where("doc_id != hub"), folder, "mixed")
-    minor = placed.where("root != largest").select("bucket", F.col("doc_id").alias("one"), F.col("root").alias("one_root"))
-    return (minor.join(placed, "bucket")
-            .where((F.col("root") != F.col("one_root")) & ((F.col("root") == F.col("largest")) | (F.col("one") < F.col("doc_id"))))
-            .select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct())
+    mixed = stored(mixed, folder, "mixed")
+    return stored(placed.join(mixed, "bucket").select("bucket", "doc_id", "root", (F.col("root") != F.col("largest")).alias("minor")),
+                  folder, "apart")
+
+
+def _each_shingle(batches):
+    for batch in batches:
+        codes = [np.frombuffer(c.as_buffer(), np.int64) for c in batch.column(1)]
+        ids = np.repeat(batch.column(0).to_numpy(), [len(c) for c in codes])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(codes))], ["doc_id", "code"])
+
+
+def _most_shared(members: DataFrame, folder: str) -> DataFrame:
+    """How many shingles each document can share with any other of ``members``: those that aren't its alone."""
+    each = members.select("doc_id", "codes").mapInArrow(_each_shingle, "doc_id long, code long")
+    own = (each.groupBy("code").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("n_own")))
+    return stored(own, folder, "own").join(members.select("doc_id").distinct(), "doc_id", "right").select(
+        "doc_id", F.coalesce("n_own", F.lit(0)).alias("n_own"))
+
+
+def _all_apart(apart: DataFrame, traits: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of documents that meet in a bucket, lie in different groups and can be alike.
+
+    At least one of the two is outside the bucket's largest group, so only such
+    documents are joined with the rest of their bucket. Shingles that only one
+    document has limit what a pair can share. That rules out nearly all pairs of
+    copies with many changes of their own. A pair comes from the first bucket it shares.
+    """
+    rows = apart.join(traits, "doc_id")
+    minor = rows.where("minor").select("bucket", *(F.col(c).alias(f"one_{c}") for c in ("doc_id", "root", "bands", "n_shingles", "n_own")))
+    once = ~F.col("minor") | (F.col("one_doc_id") < F.col("doc_id"))
+    shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("one_n_shingles") - F.col("one_n_own"))
+    possible = 100 * shared >= similarity * (F.col("n_shingles") + F.col("one_n_shingles") - shared)
+    first = F.array_min(F.array_intersect("bands", "one_bands")) == F.col("bucket")
+    return (minor.join(rows, "bucket").where((F.col("root") != F.col("one_root")) & once & possible & first)
+            .select(F.least("one_doc_id", "doc_id").alias("a"), F.greatest("one_doc_id", "doc_id").alias("b")).distinct())
 
 
 def keep_one_of_each_group(documents: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
