@@ -62,7 +62,7 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     # A lone space between texts belongs to neither; single-letter pieces around it are no trigrams.
     whole = (owner[:-2] == owner[2:]) & (points[1:-1] > 0)
     grams, owner = grams[whole], owner[:-2][whole]
-    if n ** 3 <= 1 << 24:
+    if n ** 3 <= 1 << 22:
         there = np.zeros(n ** 3, dtype=bool)
         there[grams] = True
         kinds_of_gram = np.flatnonzero(there)
@@ -87,7 +87,7 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return profiles, lettered
 
 
-def _pieces(batch: pa.RecordBatch, rows: int = 256, chars: int = 1 << 20):
+def _pieces(batch: pa.RecordBatch, rows: int = 256, chars: int = 1 << 19):
     """Slices of a batch with bounded numbers of texts and of characters, unless one text has more."""
     sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
     low = total = 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drivesense.session import share_package, work_dir
 
 #: Bytes of column data handed to a Python worker at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def start_run(spark: SparkSession, job: str) -> str:
