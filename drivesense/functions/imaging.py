@@ -17,6 +17,10 @@ CHANNELS = {0: 1, 2: 3}
 GREY_WEIGHTS = (0.2125, 0.7154, 0.0721)
 
 
+#: First row and column and the steps of each pass: whole images, and the seven passes of interlaced ones.
+INTERLACE_PASSES = {0: [(0, 0, 1, 1)], 1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]}
+
+
 class ImageError(ValueError):
     """Raised for bytes that are not a complete 8-bit grey or RGB PNG."""
 
@@ -51,50 +55,58 @@ def decode_png(data: bytes | None) -> np.ndarray:
     width, height, depth, colour, _, _, interlace = header
     if depth != 8 or colour not in CHANNELS:
         raise ImageError("not 8-bit grey or RGB")
-    if interlace != 0:
-        raise ImageError("interlaced PNG")
+    if interlace not in INTERLACE_PASSES:
+        raise ImageError("unknown interlace method")
     channels = CHANNELS[colour]
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise ImageError("bad image data") from exc
-    stride = width * channels
-    if len(raw) != height * (stride + 1):
+    pixels = np.zeros((height, width, channels), dtype=np.uint8)
+    at = 0
+    for y0, x0, dy, dx in INTERLACE_PASSES[interlace]:
+        part = pixels[y0::dy, x0::dx]
+        n_rows, n_cols = part.shape[:2]
+        if not n_rows or not n_cols:
+            continue
+        size = n_rows * (n_cols * channels + 1)
+        if at + size > len(raw):
+            raise ImageError("bad image size")
+        rows = np.frombuffer(raw, dtype=np.uint8, count=size, offset=at).reshape(n_rows, -1)
+        part[:] = _unfilter(rows, n_rows, n_cols, channels).reshape(part.shape)
+        at += size
+    if at != len(raw):
         raise ImageError("bad image size")
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    return _unfilter(rows, height, width, channels).reshape(height, width, channels)
+    return pixels
 
 
 def _unfilter(rows: np.ndarray, height: int, width: int, bpp: int) -> np.ndarray:
-    out = np.zeros((height, width * bpp), dtype=np.uint8)
-    prior = np.zeros(width * bpp, dtype=np.int64)
-    for y in range(height):
-        kind = rows[y, 0]
-        line = rows[y, 1:].astype(np.int64)
-        if kind == 0:
-            rec = line
-        elif kind == 1:
-            rec = np.cumsum(line.reshape(width, bpp), axis=0).reshape(-1) & 0xFF
-        elif kind == 2:
-            rec = (line + prior) & 0xFF
-        elif kind in (3, 4):
-            rec = np.zeros_like(line)
-            for x in range(width * bpp):
-                left = rec[x - bpp] if x >= bpp else 0
-                up = prior[x]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    ul = prior[x - bpp] if x >= bpp else 0
-                    p = left + up - ul
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - ul)
-                    pred = left if pa <= pb and pa <= pc else (up if pb <= pc else ul)
-                rec[x] = (line[x] + pred) & 0xFF
-        else:
-            raise ImageError("bad filter type")
-        out[y] = rec
-        prior = rec
-    return out
+    """Undo the row filters of a PNG.
+
+    Pixels on one anti-diagonal depend only on earlier ones, so each diagonal is
+    decoded at once; images whose rows need no left neighbour together with the
+    upper one (filters 0 to 2) go row by row.
+    """
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(height, width, bpp)
+    if kinds.max(initial=0) > 4:
+        raise ImageError("bad filter type")
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    if kinds.max(initial=0) <= 2:
+        for y, kind in enumerate(kinds.tolist()):
+            line = lines[y].astype(np.int64)
+            line = np.cumsum(line, axis=0) if kind == 1 else line + out[y, 1:] if kind == 2 else line
+            out[y + 1, 1:] = line & 0xFF
+        return out[1:, 1:].astype(np.uint8)
+    for t in range(height + width - 1):
+        y = np.arange(max(0, t - width + 1), min(height, t + 1))
+        x = t - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        near_left, near_up, near_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        paeth = np.where((near_left <= near_up) & (near_left <= near_corner), left,
+                         np.where(near_up <= near_corner, up, corner))
+        guess = np.choose(kinds[y, None], [np.zeros_like(left), left, up, (left + up) >> 1, paeth])
+        out[y + 1, x + 1] = (lines[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
 
 
 def grey_levels(pixels: np.ndarray) -> np.ndarray:
@@ -164,12 +176,16 @@ def components(mask: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
                 j += 1
     roots = np.array([find(i) for i in range(n)])
     order = np.unique(roots)  # a root is its component's first run: row-major order
-    out = []
-    for label, root in enumerate(order, start=1):
-        sel = roots == root
-        out.append((label, int((ec[sel] - sc[sel]).sum()), int(sr[sel].min()),
-                    int(sc[sel].min()), int(sr[sel].max()) + 1, int(ec[sel].max())))
-    return out
+    which = np.searchsorted(order, roots)
+    area = np.bincount(which, weights=ec - sc).astype(int)
+    top, left = np.full(order.size, h), np.full(order.size, w)
+    bottom, right = np.zeros(order.size, dtype=int), np.zeros(order.size, dtype=int)
+    np.minimum.at(top, which, sr)
+    np.minimum.at(left, which, sc)
+    np.maximum.at(bottom, which, sr + 1)
+    np.maximum.at(right, which, ec)
+    boxes = zip(area.tolist(), top.tolist(), left.tolist(), bottom.tolist(), right.tolist())
+    return [(label, *box) for label, box in enumerate(boxes, start=1)]
 
 
 def resize_bilinear(img: np.ndarray, size: tuple[int, int] = (20, 20)) -> np.ndarray:

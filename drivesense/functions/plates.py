@@ -16,10 +16,15 @@ def ocr_text(response: Column) -> Column:
     """The detected text of a stored text-detection reply, or null.
 
     Null when the reply is null or not valid JSON, has no such path, or holds a
-    non-string there.
+    non-string there. The parser stops after the first value, so a reply counts
+    as valid only if it is the one element of an array and a value in an object
+    when put into each; text after the value breaks one of the two.
     """
-    value = F.variant_get(F.try_parse_json(response), OCR_TEXT_PATH, "variant")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"), value.cast("string"))
+    listed = F.try_parse_json(F.concat(F.lit("["), response, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), response, F.lit("}")))
+    alone = named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    value = F.variant_get(listed, "$[0]" + OCR_TEXT_PATH[1:], "variant")
+    return F.when(alone & (F.schema_of_variant(value) == F.lit("STRING")), value.cast("string"))
 
 
 def plate_text(text: Column) -> Column:

@@ -35,14 +35,18 @@ def driver_daily_summary(scored: DataFrame) -> DataFrame:
 
 
 def riskiest_drivers(current: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` drivers with the lowest current score (ties by driver id).
+    """The ``k`` drivers with the lowest current score.
+
+    Scores that differ only by rounding in the last digits are ties, which go by
+    driver id.
 
     ``orderBy().limit()`` plans a per-partition top-k and merges ``k`` rows
     per partition, so no full sort happens.
     """
-    top = current.orderBy(F.col("score").asc(), F.col("driver_id").asc()).limit(k)
+    level = F.round("score", 8)
+    top = current.orderBy(level.asc(), F.col("driver_id").asc()).limit(k)
     # At most k rows reach this window.
-    order = Window.orderBy(F.col("score").asc(), F.col("driver_id").asc())
+    order = Window.orderBy(level.asc(), F.col("driver_id").asc())
     return top.select(F.row_number().over(order).alias("rank"), "driver_id", "score", "total")
 
 
@@ -107,12 +111,12 @@ def unknown_drivers(readings: DataFrame, drivers: DataFrame, window_seconds: int
                   .groupBy("driver_id", "window_start")
                   .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"),
                        F.max("event_time").alias("last")))
-    unknown = per_window.join(drivers.select("driver_id"), "driver_id", "left_anti")
-    return unknown.groupBy("driver_id").agg(
+    per_driver = per_window.groupBy("driver_id").agg(
         F.sum("n").alias("n_readings"),
         F.count(F.lit(1)).alias("n_windows"),
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"))
+    return per_driver.join(drivers.select("driver_id"), "driver_id", "left_anti")
 
 
 def arrival_lag_report(readings: DataFrame, late_after_seconds: int = 600,

@@ -67,7 +67,7 @@ def _replay_udf(r_in: pd.Series, scores: pd.Series) -> pd.Series:
 
 def _usable(start: DataFrame) -> DataFrame:
     """Starting ratings that are present and finite."""
-    return start.filter(F.col("r0").isNotNull() & ~F.isnan("r0")).select(
+    return start.filter(F.col("r0").isNotNull() & ~F.isnan("r0") & (F.abs("r0") < float("inf"))).select(
         "driver_id", F.col("r0").cast("double").alias("r0"))
 
 

@@ -17,7 +17,7 @@ from drivesense.plans import plates as plate_plan
 from drivesense.schemas import OCR_RESPONSES
 from drivesense.sources import telemetry
 from drivesense.sources.sinks import overwrite_run
-from drivesense.streaming.scoring import ScoringStore, score_batch
+from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, score_batch
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def read_landed_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     """Stream of whole telemetry files with their path and modification time."""
     return (spark.readStream.format("text").option("wholetext", True)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").load(folder)
+            .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).load(folder)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("file_time"), "value"))
 
@@ -74,7 +74,7 @@ def start_plate_stream(spark: SparkSession, folder: str, table_path: str, checkp
     """Capture plates continuously from landing files of stored OCR replies."""
     stream = (spark.readStream.schema(OCR_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(folder))
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).parquet(folder))
     return (stream.writeStream.foreachBatch(lambda df, b: capture_batch(df, table_path))
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())

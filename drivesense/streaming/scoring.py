@@ -23,13 +23,14 @@ data rather than the length of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from drivesense.config import COUNTER_COLUMNS, DEFAULT_CONFIG, FLAG_COLUMNS, ScoringConfig
 from drivesense.functions.time import utc_date, window_start
 from drivesense.operators import rating, scoring, windows
 from drivesense.operators.scoring import score_column
+from drivesense.schemas import SENSOR_READINGS
 from drivesense.session import share_package
 from drivesense.sources import readings as rd
 from drivesense.sources.sinks import overwrite_run, path_exists
@@ -51,30 +52,48 @@ class ScoringStore:
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
+    def _schema(self, name: str) -> str | T.StructType:
+        """The declared columns of a day-partitioned table, so one without rows can be read."""
+        if name == "owner":
+            return "driver_id long, day date, batch_id int"
+        output = name.removeprefix("versions/")
+        if output == "day_state":
+            state = ", ".join(f"{c} long" for c in _STATE)
+            return f"driver_id long, {state}, average_rating float, rated boolean, day date, batch_id int"
+        readings = self.spark.createDataFrame([], SENSOR_READINGS).select(*rd.READING_KEY)
+        scored = scoring.scored_windows(windows.with_flags(windows.window_stats_from_readings(readings)))
+        rows = {"windows": scored, "incident_log": _with_day(scoring.incident_rows(scored), "ts"),
+                "score_log": _with_day(scoring.rash_scores(scored), "ts"),
+                "alerts": _with_day(scoring.alert_messages(scored), "window_start")}[output]
+        return rows.withColumn("batch_id", F.lit(0)).schema
+
     def _read_days(self, name: str, lo=None, hi=None) -> DataFrame:
-        """A day-partitioned table, pruned to ``lo <= day < hi`` when given."""
-        df = self.spark.read.parquet(self.path(*name.split("/")))
+        """A day-partitioned table, pruned to ``lo <= day < hi`` when given; empty before its first row."""
+        path, schema = self.path(*name.split("/")), self._schema(name)
+        if not self._exists(path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(path)
         if lo is not None:
             df = df.filter(F.col("day") >= F.lit(lo))
         if hi is not None:
             df = df.filter(F.col("day") < F.lit(hi))
         return df
 
-    def owners(self, lo=None, hi=None) -> DataFrame | None:
+    def owners(self, lo=None, hi=None) -> DataFrame:
         """Newest batch per (driver_id, day), optionally for a range of days."""
-        if not self._exists(self.path("owner")):
-            return None
         return (self._read_days("owner", lo, hi)
                 .groupBy("driver_id", "day").agg(F.max("batch_id").alias("batch_id")))
 
-    def current(self, output: str, lo=None, hi=None) -> DataFrame | None:
+    def current(self, output: str, lo=None, hi=None) -> DataFrame:
         """The current rows of ``output``, optionally for days in [lo, hi)."""
         owners = self.owners(lo, hi)
-        if owners is None or not self._exists(self.path("versions", output)):
-            return None
         versions = self._read_days(f"versions/{output}", lo, hi)
         return versions.join(owners, ["driver_id", "day", "batch_id"], "left_semi")
 
+    def has_state(self) -> bool:
+        """Whether an earlier batch stored state."""
+        return self._exists(self.path("owner"))
+
     def first_days(self, before_batch: int) -> DataFrame | None:
         """Per driver, the earliest day with state, as recorded by earlier batches."""
         if not self._exists(self.path("first_days")):
@@ -111,9 +130,9 @@ def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earlies
     import datetime
 
     lo = earliest - datetime.timedelta(days=lookback_days)
-    recent_state = store.current("day_state", lo, latest)
-    if recent_state is None:
+    if not store.has_state():
         return None
+    recent_state = store.current("day_state", lo, latest)
     recent = _latest_before(recent_state, touched)
     firsts = store.first_days(batch_id)
     if firsts is None:
@@ -139,6 +158,10 @@ def _with_day(df: DataFrame, ts: str) -> DataFrame:
 
 LOOKBACK_DAYS = 7
 
+#: How much older than the newest file a landing file may be and still be read.
+#: Spark's own default of a week would drop files that land later than that.
+MAX_FILE_AGE = "3650d"
+
 
 def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: DataFrame,
                 cfg: ScoringConfig = DEFAULT_CONFIG, dedupe: bool = True,
@@ -155,14 +178,15 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     (valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
      .parquet(store.path("landed")))
-    landed_now = (spark.read.parquet(store.path("landed"))
+    landed_schema = valid.withColumn("batch_id", F.lit(batch_id)).schema
+    landed_now = (spark.read.schema(landed_schema).parquet(store.path("landed"))
                   .filter(F.col("batch_id") == batch_id))
     touched = landed_now.groupBy("driver_id").agg(F.min("day").alias("from_day")).cache()
     earliest = touched.agg(F.min("from_day")).first()[0]
     if earliest is None:
         touched.unpersist()
         return
-    landed = (spark.read.parquet(store.path("landed"))
+    landed = (spark.read.schema(landed_schema).parquet(store.path("landed"))
               .filter(F.col("day") >= F.lit(earliest)).drop("batch_id"))
     rows = (landed.join(touched, "driver_id")
             .filter(F.col("day") >= F.col("from_day"))
@@ -183,7 +207,7 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     if prior is not None:
         carried = prior.select("driver_id", F.col("average_rating").alias("carried"), "rated")
         start = start.join(carried, "driver_id", "left").select(
-            "driver_id", F.when(F.col("rated").isNotNull(), F.col("carried"))
+            "driver_id", F.when(F.col("rated"), F.col("carried"))
                           .otherwise(F.col("r0")).alias("r0"))
     known = drivers.select("driver_id", F.lit(True).alias("known"))
     chain = rating.day_chain(scored, start).select("driver_id", "day",
@@ -236,7 +260,7 @@ def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFra
     store = ScoringStore(spark, out_dir)
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true")
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
               .parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(
         lambda df, b: score_batch(df, b, store, drivers, cfg, lookback_days=lookback_days))
