@@ -100,7 +100,7 @@ def _common_blocks(runs: list[tuple[int, int, int]]) -> list[dict]:
             blocks += [{"line": a, "n_lines": n, "other_id": other_id, "other_line": b} for a, b, n in found]
             covered = {x for a, _, n in found for x in range(a, a + n)}
             left = [x for x in left if not covered.issuperset(range(x[0], x[0] + x[2]))]
-    return blocks
+    return sorted(blocks, key=lambda block: (block["line"], block["other_id"]))
 
 
 def _delete(text: str, blocks: list[dict]) -> str:
