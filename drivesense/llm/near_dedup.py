@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from drivesense.llm.components import connected_components
 from drivesense.llm.storage import start_run, stored
@@ -138,8 +138,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int
     Documents with equal sets are first reduced to one. The others are compared
     only where they meet in a band's bucket, and there first with one hub, the
     most central document, so thousands of near copies cost one comparison each.
-    Pairs that are still in different groups after that are compared one by one,
-    unless the number of shingles that only one of them has rules a link out.
+    Documents that are still in different groups after that are compared only if
+    they differ from their hub in the same rare shingles, which every link between
+    them implies (see :func:`_possible_links`).
     """
     spark = documents.sparkSession
     folder = start_run(spark, "near_duplicates")
@@ -158,19 +159,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: int
     buckets = stored(rows.join(full, "bucket"), folder, "buckets")
     # The original of many copies shares more buckets with them than they do with each other.
     central = buckets.groupBy("doc_id").agg(F.sum("count").alias("weight"))
-    minima = filled.select("doc_id", "minima", "bands", "n_shingles").join(central, "doc_id")
-    members = stored(texts.join(minima.select("doc_id", "minima"), "doc_id")
+    minima = filled.select("doc_id", "minima").join(central.select("doc_id"), "doc_id")
+    members = stored(texts.join(minima, "doc_id")
                      .mapInArrow(_whole_sets(words), "doc_id long, minima binary, codes binary"), folder, "members")
     hubs = stored(buckets.join(central, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("top"))
                   .select("bucket", F.col("top.doc_id").alias("hub")), folder, "hubs")
     groups = connected_components(copies.union(_confirmed(_with_hubs(buckets, hubs), members, similarity, folder, "central")),
                                   folder, "central")
 
-    apart = _apart(buckets, groups, folder)
+    apart = _apart(buckets, hubs, groups, folder)
     if not apart.isEmpty():
-        most = _most_shared(members.join(apart.select("doc_id").distinct(), "doc_id"), folder)
-        traits = minima.select("doc_id", "bands", "n_shingles").join(most, "doc_id")
-        links = _confirmed(_all_apart(apart, traits, similarity), members, similarity, folder, "apart")
+        links = _confirmed(_possible_links(apart, members, similarity, folder), members, similarity, folder, "apart")
         if not links.isEmpty():
             groups = connected_components(groups.union(links), folder, "apart")
 
@@ -187,49 +186,64 @@ def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
 
 
-def _apart(buckets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """The rows of buckets that hold documents of several groups; ``minor``: not in the largest of these."""
+def _apart(buckets: DataFrame, hubs: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """Documents of buckets in which several groups meet, each with the hubs of these buckets."""
     placed = (buckets.join(groups.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
               .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    counts = placed.groupBy("bucket", "root").count()
-    mixed = (counts.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("count", "root")).alias("top"))
-             .where("n > 1").select("bucket", F.col("top.root").alias("largest")))
-    mixed = stored(mixed, folder, "mixed")
-    return stored(placed.join(mixed, "bucket").select("bucket", "doc_id", "root", (F.col("root") != F.col("largest")).alias("minor")),
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stored(placed.join(mixed.select("bucket").join(hubs, "bucket"), "bucket").select("hub", "doc_id", "root").distinct(),
                   folder, "apart")
 
 
-def _each_shingle(batches):
-    for batch in batches:
-        codes = [np.frombuffer(c.as_buffer(), np.int64) for c in batch.column(1)]
-        ids = np.repeat(batch.column(0).to_numpy(), [len(c) for c in codes])
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(codes))], ["doc_id", "code"])
-
-
-def _most_shared(members: DataFrame, folder: str) -> DataFrame:
-    """How many shingles each document can share with any other of ``members``: those that aren't its alone."""
-    each = members.select("doc_id", "codes").mapInArrow(_each_shingle, "doc_id long, code long")
-    own = (each.groupBy("code").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-           .groupBy("doc_id").agg(F.count("*").alias("n_own")))
-    return stored(own, folder, "own").join(members.select("doc_id").distinct(), "doc_id", "right").select(
-        "doc_id", F.coalesce("n_own", F.lit(0)).alias("n_own"))
-
-
-def _all_apart(apart: DataFrame, traits: DataFrame, similarity: int) -> DataFrame:
-    """Every pair of documents that meet in a bucket, lie in different groups and can be alike.
-
-    At least one of the two is outside the bucket's largest group, so only such
-    documents are joined with the rest of their bucket. Shingles that only one
-    document has limit what a pair can share. That rules out nearly all pairs of
-    copies with many changes of their own. A pair comes from the first bucket it shares.
+def _differences(similarity: int):
+    """The shingles that only a document or only its hub has, and how many of the rarest must be looked up."""
+    def differ(batches):
+        near, far = 100 - similarity, 100 + similarity
+        for batch in batches:
+            codes, sizes = [], []
+            for own, central in zip(batch.column(3), batch.column(4), strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (own, central))
+                other = np.setxor1d(x, y, assume_unique=True)
+                n, n_hub, m = len(x), len(y), len(other)
+                # Least overlap of differences with a partner that isn't linked with the hub, and with any partner.
+                with_unlinked = max(1, -(-(far * m + near * (n_hub - n)) // (2 * far)))
+                with_any = max(1, -(-(far * m - near * (n + n_hub)) // (2 * far)))
+                linked = far * m <= near * (n + n_hub)
+                codes.append(other.view(np.int64))
+                sizes.append((n, m, m - with_unlinked + 1, 0 if linked else m - with_any + 1))
+            counts = [len(c) for c in codes]
+            columns = [np.repeat(batch.column(k).to_numpy(), counts) for k in range(3)]
+            columns += [np.concatenate(codes), *np.repeat(np.array(sizes, np.int32), counts, axis=0).T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
+                                             ["hub", "doc_id", "root", "code", "n", "m", "short", "long"])
+    return differ
+
+
+def _possible_links(apart: DataFrame, members: DataFrame, similarity: int, folder: str) -> DataFrame:
+    """Every pair of documents that share a hub, lie in different groups and can be alike.
+
+    A document is described by its difference from the hub: the shingles that only
+    one of the two has. Two documents are alike when the differences of their
+    differences are few. At least one of the two isn't linked with the hub, so its
+    difference is large, and a link needs about half of the other's difference to be
+    the same. So they share one of the rarest shingles of their differences, and a
+    join on those finds all such pairs. Changes that a copy has alone meet nothing.
     """
-    rows = apart.join(traits, "doc_id")
-    minor = rows.where("minor").select("bucket", *(F.col(c).alias(f"one_{c}") for c in ("doc_id", "root", "bands", "n_shingles", "n_own")))
-    once = ~F.col("minor") | (F.col("one_doc_id") < F.col("doc_id"))
-    shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("one_n_shingles") - F.col("one_n_own"))
-    possible = 100 * shared >= similarity * (F.col("n_shingles") + F.col("one_n_shingles") - shared)
-    first = F.array_min(F.array_intersect("bands", "one_bands")) == F.col("bucket")
-    return (minor.join(rows, "bucket").where((F.col("root") != F.col("one_root")) & once & possible & first)
+    sets = members.select("doc_id", "codes")
+    both = (apart.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("codes").alias("of_hub")), "hub")
+            .select("hub", "doc_id", "root", "codes", "of_hub"))
+    each = stored(both.mapInArrow(_differences(similarity), "hub long, doc_id long, root long, code long, n int, m int, short int, long int"),
+                  folder, "differences")
+    seen = each.groupBy("hub", "code").agg(F.count("*").alias("seen")).where("seen > 1")
+    document = Window.partitionBy("hub", "doc_id")
+    place = F.col("m") - F.count("*").over(document) + F.row_number().over(document.orderBy("seen", "code")) - 1
+    rare = stored(each.join(seen, ["hub", "code"]).withColumn("place", place).where("place < greatest(short, long)").drop("seen"),
+                  folder, "rare")
+    one = rare.where("place < long").select("hub", "code", *(F.col(c).alias(f"one_{c}") for c in ("doc_id", "root", "n", "m", "place", "short")))
+    once = (F.col("long") == 0) | ((F.col("one_place") < F.col("one_short")) & (F.col("one_doc_id") < F.col("doc_id")))
+    most = F.least(F.col("m") - F.col("place"), F.col("one_m") - F.col("one_place"))
+    possible = (100 + similarity) * (F.col("m") + F.col("one_m") - 2 * most) <= (100 - similarity) * (F.col("n") + F.col("one_n"))
+    return (one.join(rare.where("place < short"), ["hub", "code"]).where((F.col("root") != F.col("one_root")) & once & possible)
             .select(F.least("one_doc_id", "doc_id").alias("a"), F.greatest("one_doc_id", "doc_id").alias("b")).distinct())
 
 
