@@ -8,14 +8,15 @@ Jobs with side outputs write them under a fresh run folder inside the shared
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from drivesense.config import COUNTER_COLUMNS, FLAG_COLUMNS
 from drivesense.functions import rules
-from drivesense.operators import fleet, forecast as fc, imaging, rating, reports, scoring, windows
+from drivesense.operators import fleet, forecast as fc, habits, imaging, rating, reports, scoring, trips, windows
 from drivesense.plans import forecast as forecast_plan, plates as plate_plan
-from drivesense.plans import scoring as scoring_plan, sliced
+from drivesense.plans import scoring as scoring_plan, sliced, upkeep
 from drivesense.session import work_dir
 from drivesense.sources import readings as rd, telemetry
 from drivesense.sources.sinks import append, overwrite
@@ -494,3 +495,48 @@ def camera_plate_yield(spark: SparkSession, base: str) -> DataFrame:
     frames = spark.read.parquet(path)
     boxes = imaging.plate_boxes(imaging.plate_candidates(imaging.regions(frames)))
     return imaging.camera_plate_yield(images, frames, boxes)
+
+
+# ---- coaching, roads and upkeep ----------------------------------------------
+
+def driver_session_report(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per driver: duration, distance and manoeuvres per hour."""
+    return trips.driver_session_report(_readings(spark, base))
+
+
+def weekly_driver_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's score from one week's driving alone, next to their week before."""
+    return habits.weekly_driver_scores(_flags(spark, base))
+
+
+def road_risk_map(spark: SparkSession, base: str) -> DataFrame:
+    """Manoeuvres per map cell against what the habits of its drivers explain."""
+    path = f"{run_dir(spark, 'road_risk_map')}/visits"
+    overwrite(habits.cell_visits(_flags(spark, base)), path)
+    return habits.road_risk_map(spark.read.parquet(path))
+
+
+def vehicle_sightings(spark: SparkSession, base: str) -> DataFrame:
+    """How often and when each vehicle appears in the plate reports."""
+    return plate_plan.vehicle_sightings(_replies(spark, base))
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of the hourly score model and of a plain average, on the past and on the last week."""
+    return fc.forecast_backtest(read_table(spark, base, "score_log"), f"{run_dir(spark, 'forecast_backtest')}/model")
+
+
+def compact_log_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite both logs by day without doubled rows; returns rows before and after."""
+    return upkeep.compact_logs({"incident": read_table(spark, base, "incident_log"),
+                                "score": read_table(spark, base, "score_log")}, run_dir(spark, "compact_log_tables"))
+
+
+#: Tables that hold names, phone numbers, positions or driving records.
+PERSONAL_TABLES = ("sensor_readings", "telemetry_lines", "drivers", "driver_counters", "incident_log", "score_log")
+
+
+def erase_driver_data(spark: SparkSession, base: str, driver_ids: Iterable[int] = (100042,)) -> DataFrame:
+    """Write all personal tables without the given drivers; returns rows removed and kept."""
+    return upkeep.erase_drivers({name: read_table(spark, base, name) for name in PERSONAL_TABLES}, driver_ids,
+                                run_dir(spark, "erase_driver_data"))

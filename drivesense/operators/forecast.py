@@ -15,22 +15,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, functions as F
 
-from drivesense.functions.time import utc_hour, utc_minute
+from drivesense.functions.time import utc_date, utc_hour, utc_minute
 
 TRAIN_SHARE_PER_10K = 7500
 LAST_HOUR = 24
 
 
-def training_rows(scores: DataFrame) -> DataFrame:
+def training_rows(scores: DataFrame, time_feature: str = "minute") -> DataFrame:
     """Distinct score-log rows as training rows, keeping ``ts`` for the split.
 
     ``hour`` is the minute of the hour (0-59), the time feature the score model
-    is trained on; ``score`` is the stored score rounded half up.
+    is trained on; ``score`` is the stored score rounded half up. With
+    ``time_feature="hour"`` it is the hour of the day (0-23) instead.
     """
+    time = {"minute": utc_minute, "hour": utc_hour}[time_feature]
     return scores.distinct().select(
         "driver_id", "ts",
         F.col("driver_id").cast("double").alias("d"),
-        utc_minute(F.col("ts")).cast("double").alias("hour"),
+        time(F.col("ts")).cast("double").alias("hour"),
         F.floor(F.col("score") + F.lit(0.5)).cast("double").alias("label"))
 
 
@@ -147,6 +149,28 @@ def train_forecast_model(scores: DataFrame, model_path: str) -> DataFrame:
                     "mse", "r2", "explained_variance")
 
 
+def forecast_backtest(scores: DataFrame, model_path: str, test_days: int = 7) -> DataFrame:
+    """Train on the past by hour of day, predict the last days and compare with a plain average.
+
+    The model is saved under ``model_path`` and loaded back. One row for the
+    training rows and one for the rows of the last ``test_days`` UTC days; without
+    earlier rows there is none.
+    """
+    rows = training_rows(scores, "hour").withColumn("day", utc_date(F.col("ts")))
+    last = rows.agg(F.max("day")).first()[0]
+    is_test = F.col("day") > F.date_sub(F.lit(last).cast("date"), test_days)
+    rows = rows.withColumn("subset", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    train = rows.where("subset = 'train'")
+    mean = train.agg(F.avg("label")).first()[0]
+    if mean is None:
+        return scores.sparkSession.createDataFrame([], "subset string, n_scores long, model_mse double, baseline_mse double")
+    fit_and_save(train, model_path)
+    squared = lambda value: F.avg((F.col("label") - value) * (F.col("label") - value))
+    return (load_model(model_path).transform(rows).groupBy("subset")
+            .agg(F.count(F.lit(1)).alias("n_scores"), squared(F.col("prediction")).alias("model_mse"),
+                 squared(F.lit(mean)).alias("baseline_mse")))
+
+
 def forecast_grid(scores: DataFrame) -> DataFrame:
     """Hours after each driver's last logged hour of day, through hour 24."""
     last = scores.groupBy("driver_id").agg(F.max(utc_hour(F.col("ts"))).alias("last"))

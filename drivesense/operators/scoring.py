@@ -13,6 +13,7 @@ levels that never put one driver's whole history in one task:
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -147,13 +148,14 @@ def incident_rows(flags: DataFrame) -> DataFrame:
                  .select("driver_id", "incident_type", "ts"))
 
 
-def state_snapshot(flags: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def state_snapshot(flags: DataFrame, prior: DataFrame | None = None,
+                   by: Sequence[str] = ("driver_id",)) -> DataFrame:
     """Per driver: prior counters plus flag counts and windows of ``flags``.
 
     Drivers only in ``prior`` keep their counters; the score follows from the
-    resulting counters.
+    resulting counters. Without ``prior``, ``by`` may name finer groups.
     """
-    new = flags.groupBy("driver_id").agg(
+    new = flags.groupBy(*by).agg(
         *[F.sum(F.col(flag).cast("long")).alias(cnt) for flag, cnt in _PAIRS],
         F.count(F.lit(1)).alias("total"))
     if prior is not None:

@@ -13,7 +13,8 @@ STAT_COLUMNS = ["avg_pitch", "avg_roll", "avg_acc_y", "avg_acc_x", "max_roll",
                 "min_roll", "max_acc_x", "min_acc_x", "lat", "lng", "n_readings"]
 
 
-def _window_aggregates() -> list:
+def window_aggregates() -> list:
+    """Means, extremes, position and reading count of one window's readings."""
     return [
         F.avg("pitch").alias("avg_pitch"),
         F.avg("roll").alias("avg_roll"),
@@ -44,13 +45,13 @@ def window_stats_from_readings(readings: DataFrame, cfg: ScoringConfig = DEFAULT
             .repartition("driver_id", "window_start"))
     if dedupe:
         rows = rows.dropDuplicates(["driver_id", "window_start", *READING_KEY[1:]])
-    return rows.groupBy("driver_id", "window_start").agg(*_window_aggregates())
+    return rows.groupBy("driver_id", "window_start").agg(*window_aggregates())
 
 
 def window_stats_from_valid(valid: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Window statistics of readings that are already validated."""
     return (valid.withColumn("window_start", window_start(F.col("event_time"), cfg.window_seconds))
-                 .groupBy("driver_id", "window_start").agg(*_window_aggregates()))
+                 .groupBy("driver_id", "window_start").agg(*window_aggregates()))
 
 
 def with_flags(stats: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from drivesense.functions import plates as pf
+from drivesense.functions.time import utc_date
 from drivesense.operators import imaging
 from drivesense.schemas import PLATE_REPORTS
 from drivesense.sources.sinks import overwrite, read_or_empty
@@ -34,6 +35,17 @@ def plate_reports(replies: DataFrame) -> DataFrame:
     return plate_fields(plate_text(ocr_text(replies)))
 
 
+def vehicle_sightings(replies: DataFrame) -> DataFrame:
+    """Per vehicle: frames, days and first and last time seen, whatever style its plate was read in."""
+    plates = (replies.select("image_id", "captured_at", "response").dropDuplicates(["image_id"])
+              .select("captured_at", pf.plate_text(pf.ocr_text(F.col("response"))).alias("plate_text"))
+              .where(F.col("plate_text").isNotNull()))
+    vehicle = F.upper(F.regexp_replace(pf.vehicle_num(F.col("plate_text")), "[^A-Za-z0-9]", ""))
+    return plates.groupBy(vehicle.alias("vehicle")).agg(
+        F.count(F.lit(1)).alias("n_sightings"), F.countDistinct(utc_date(F.col("captured_at"))).alias("n_days"),
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+
+
 def append_new_reports(reports: DataFrame, table_path: str) -> DataFrame:
     """Append reports whose image id is not in the table yet; returns what was new.
 

@@ -337,6 +337,81 @@ SELECT image_id, left(vehicle_num, 2) AS car_reg_state, right(vehicle_num, 4) AS
 FROM v"""
 
 
+DRIVER_SESSION_REPORT_SQL = f"""WITH {WINDOW_FLAGS_CTE},
+gaps AS (
+  SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY driver_id ORDER BY event_time) AS gap
+  FROM v
+), placed AS (
+  SELECT *, sum(CASE WHEN gap > 600000000 THEN 1 ELSE 0 END) OVER (PARTITION BY driver_id ORDER BY event_time) AS trip
+  FROM gaps
+), steps AS (
+  SELECT driver_id, trip, radians(lat) AS y, radians(lng) AS x,
+         lag(radians(lat)) OVER w AS y0, lag(radians(lng)) OVER w AS x0
+  FROM placed WHERE NOT (lat = 0 AND lng = 0)
+  WINDOW w AS (PARTITION BY driver_id, trip ORDER BY event_time, lat, lng)
+), km AS (
+  SELECT driver_id, trip, sum(12742.0::DOUBLE * asin(sqrt(least(1.0::DOUBLE,
+           pow(sin((y - y0) / 2), 2) + cos(y) * cos(y0) * pow(sin((x - x0) / 2), 2))))) AS km
+  FROM steps WHERE y0 IS NOT NULL GROUP BY ALL
+), trips AS (
+  SELECT driver_id, trip, min(event_time) AS trip_start, max(event_time) AS trip_end,
+         (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000.0::DOUBLE AS duration_s
+  FROM placed GROUP BY ALL
+), windows AS (
+  SELECT DISTINCT driver_id, trip,
+         to_timestamp((epoch_us(event_time) - epoch_us(event_time) % 5000000) // 1000000) AS window_start
+  FROM placed
+), manoeuvres AS (
+  SELECT driver_id, trip,
+         sum(is_ha::BIGINT + is_hd::BIGINT + is_slt::BIGINT + is_srt::BIGINT + is_slc::BIGINT)::BIGINT AS n
+  FROM windows JOIN flags USING (driver_id, window_start) GROUP BY ALL
+)
+SELECT driver_id, trip_start, trip_end, duration_s, coalesce(km, 0) AS distance_km, n AS n_manoeuvres,
+       CASE WHEN duration_s > 0 THEN n / (duration_s / 3600) END AS manoeuvres_per_hour
+FROM trips JOIN manoeuvres USING (driver_id, trip) LEFT JOIN km USING (driver_id, trip)"""
+
+WEEKLY_DRIVER_SCORES_SQL = f"""WITH {WINDOW_FLAGS_CTE},
+weekly AS (
+  SELECT driver_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week, count(*) AS n_windows,
+         1000.0::DOUBLE - (100.0::DOUBLE * (count(*) FILTER (is_ha) / count(*)::DOUBLE)
+           + 100.0::DOUBLE * (count(*) FILTER (is_hd) / count(*)::DOUBLE)
+           + 100.0::DOUBLE * ((count(*) FILTER (is_slt) + count(*) FILTER (is_srt) + count(*) FILTER (is_slc))
+                              / count(*)::DOUBLE)) AS week_score
+  FROM flags GROUP BY ALL
+)
+SELECT *, lag(week_score) OVER (PARTITION BY driver_id ORDER BY week) AS previous_score FROM weekly"""
+
+ROAD_RISK_MAP_SQL = f"""WITH {WINDOW_FLAGS_CTE},
+counted AS (
+  SELECT *, is_ha::INT + is_hd::INT + is_slt::INT + is_srt::INT + is_slc::INT AS n FROM flags
+), habits AS (
+  SELECT *, avg(n) OVER (PARTITION BY driver_id) AS usual FROM counted
+)
+SELECT CAST(floor(lat * 100.0::DOUBLE) AS BIGINT) AS cell_lat, CAST(floor(lng * 100.0::DOUBLE) AS BIGINT) AS cell_lng,
+       count(*) AS n_windows, count(DISTINCT driver_id) AS n_drivers, sum(n)::BIGINT AS n_manoeuvres,
+       sum(usual) AS expected, CASE WHEN sum(usual) > 0 THEN sum(n) / sum(usual) END AS risk_ratio
+FROM habits GROUP BY 1, 2"""
+
+VEHICLE_SIGHTINGS_SQL = f"""WITH plates AS ({PLATE_FIELDS_SQL})
+SELECT upper(regexp_replace(vehicle_num, '[^A-Za-z0-9]', '', 'g')) AS vehicle, count(*) AS n_sightings,
+       count(DISTINCT epoch_us(captured_at) // 86400000000) AS n_days,
+       min(captured_at) AS first_seen, max(captured_at) AS last_seen
+FROM plates JOIN (SELECT DISTINCT image_id, captured_at FROM ocr_responses) USING (image_id) GROUP BY 1"""
+
+COMPACT_LOG_TABLES_SQL = """
+SELECT 'incident' AS log, CAST(ts AS DATE) AS day, count(*) AS n_before,
+       count(DISTINCT (driver_id, incident_type, ts)) AS n_after FROM incident_log GROUP BY 2
+UNION ALL
+SELECT 'score', CAST(ts AS DATE), count(*), count(DISTINCT (driver_id, score, ts)) FROM score_log GROUP BY 2"""
+
+ERASE_DRIVER_DATA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) FILTER ({theirs}) AS n_removed, "
+    f"count(*) - count(*) FILTER ({theirs}) AS n_kept FROM {table}"
+    for table, theirs in [
+        *((t, "driver_id = 100042") for t in ("sensor_readings", "drivers", "driver_counters", "incident_log", "score_log")),
+        ("telemetry_lines", r"regexp_matches(line, '^[ \t\r]*[+]?0*100042([.]0+)?[ \t\r]*(,|$)')")])
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -382,4 +457,10 @@ def all_queries() -> dict[str, str]:
         "plate_text": PLATE_TEXT_SQL,
         "plate_fields": PLATE_FIELDS_SQL,
         "capture_plate_reports": PLATE_FIELDS_SQL,
+        "driver_session_report": DRIVER_SESSION_REPORT_SQL,
+        "weekly_driver_scores": WEEKLY_DRIVER_SCORES_SQL,
+        "road_risk_map": ROAD_RISK_MAP_SQL,
+        "vehicle_sightings": VEHICLE_SIGHTINGS_SQL,
+        "compact_log_tables": COMPACT_LOG_TABLES_SQL,
+        "erase_driver_data": ERASE_DRIVER_DATA_SQL,
     }
