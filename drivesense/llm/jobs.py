@@ -30,9 +30,10 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the passages of 50 or more words that an earlier one has."""
+    """Every document without the passages of 50 or more words that an earlier one has, and how many lines lost words."""
     found = line_dedup.delete_repeated_passages(_table(spark, base, "documents"))
-    lines = F.aggregate("removed", F.lit(0), lambda total, block: total + block["n_lines"])
+    lines = F.size(F.array_distinct(F.flatten(F.transform(
+        "removed", lambda block: F.sequence(block["line"], block["line"] + block["n_lines"] - 1)))))
     return found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), lines.alias("n_removed_lines"), "removed")
 
 

@@ -70,6 +70,51 @@ def test_repeated_passages_stay_once(spark):
     assert line_dedup.delete_repeated_passages(_odd(frame)).count() == len(texts) + 2
 
 
+@pytest.mark.parametrize("least", [4, 50])
+def test_passages_are_found_wherever_they_start_and_end(spark, least):
+    dice, texts = random.Random(6), []
+    for _ in range(60):
+        words = _words(dice, dice.randint(0, 2 * least))
+        for _ in range(dice.randint(0, 3) if texts else 0):
+            other = dice.choice(texts).split()
+            low = dice.randint(0, len(other))
+            words += other[low:low + dice.randint(least // 2, 2 * least)] + _words(dice, dice.randint(0, 5))
+        texts.append("".join(w + dice.choice([" "] * 9 + ["\n"]) for w in words).strip())
+    texts += ["x " * 3 * least, "y " + "x " * 2 * least]
+    seen, left = set(), []
+    for text in texts:
+        words = text.split()
+        windows = [tuple(words[k:k + least]) for k in range(len(words) - least + 1)]
+        gone = {k + i for k, window in enumerate(windows) if window in seen for i in range(least)}
+        seen |= set(windows)
+        left.append([w for k, w in enumerate(words) if k not in gone])
+    rows = line_dedup.delete_repeated_passages(documents(spark, texts), least).orderBy("doc_id").collect()
+    assert [r.text.split() for r in rows] == left
+    for row in rows:
+        for x in row.removed_:
+            own, other = texts[row.doc_id], texts[x.other_id]
+            assert own.split()[x.word:x.word + x.n_words] == other.split()[x.other_word:x.other_word + x.n_words]
+            filled = [line.split() for line in other.split("\n") if line.strip()]
+            assert sum(map(len, filled[:x.other_line])) <= x.other_word < sum(map(len, filled[:x.other_line + 1]))
+
+
+def test_rows_of_one_id_lose_only_their_own_passages(spark):
+    dice = random.Random(8)
+    passage, longer, short = (" ".join(_words(dice, n)) for n in (60, 100, 5))
+    rows = [(0, passage), (1, f"{short} {passage}"), (1, longer), (1, short)]
+    found = line_dedup.delete_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted([(0, passage), (1, short), (1, longer), (1, short)])
+
+
+def test_rest_of_a_cut_line_keeps_its_spacing(spark):
+    dice = random.Random(7)
+    passage = _words(dice, 55)
+    texts = [" ".join(passage), f"  one  two {' '.join(passage[:30])}\n{' '.join(passage[30:])} three\tfour \nfive"]
+    rows = line_dedup.delete_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "  one  two\nthree\tfour \nfive"]
+    assert [(x.line, x.n_lines, x.n_words) for x in rows[1].removed_] == [(0, 2, 55)]
+
+
 def test_patience_alignment_follows_the_order_of_both():
     assert line_dedup.patience_blocks([(0, 10, 2), (1, 11, 2), (4, 3, 1), (6, 20, 3)]) == [(0, 10, 3), (6, 20, 3)]
 
