@@ -102,7 +102,8 @@ def _matches(phrases: Phrases, terms, ends, positions, reach: int) -> Iterator[t
         which = np.repeat(np.arange(len(windows)), n)
         posting = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + starts[lead_term][which]
         anchor = positions[posting].astype(np.int64)
-        exact = near = np.arange(len(which))
+        near = np.arange(len(which))
+        exact = near[anchor >= lead[which]]  # none starts before the shard
         for k in range(1, length):
             for ordered in (True, False):
                 left = exact if ordered else near

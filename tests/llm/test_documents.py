@@ -144,6 +144,13 @@ def test_test_items_equal_brute_force(spark, monkeypatch, block_chars):
     assert [(r.item_ids, r.near_item_ids) for r in near] == [([], ["1"]), ([], [])]
 
 
+def test_window_cut_by_the_start_of_the_first_document_is_no_match(spark):
+    items = spark.createDataFrame([(1, "a a b c d e f g h i"), (2, "k l m n o p q r s t")], "item_id long, text string")
+    texts = documents(spark, ["a b c d e f g h i", "k l m n o p q r s t", "a"]).coalesce(1)
+    rows = decontamination.find_test_items(texts, items).orderBy("doc_id").collect()
+    assert [(r.hits, r.item_ids) for r in rows] == [([], []), (list(range(10)), ["2"]), ([], [])]
+
+
 def test_languages_of_held_out_texts(spark):
     dice = random.Random(4)
     # Made-up languages with their own letter frequencies.
