@@ -10,10 +10,15 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+#: A slash at the end of a value without quotes belongs to the value.
+_BARE_VALUE = re.compile(r"""=\s*[^\s"'>]+\Z""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is no text of the page.
-SKIPPED = frozenset("script style title textarea iframe noembed noframes xmp template svg math select button object canvas noscript".split())
+SKIPPED = frozenset("script style title textarea iframe noembed noframes xmp template svg select button object canvas noscript "
+                    "annotation annotation-xml".split())
+#: Of these, the ones that a slash at the end of the tag closes.
+SLASH_CLOSED = frozenset("svg annotation annotation-xml".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -102,6 +107,8 @@ def page_blocks(html: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in SLASH_CLOSED and attributes.endswith("/") and not _BARE_VALUE.search(attributes):
+            continue
         if tag in SKIPPED and not closing:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             if tag in ("script", "style", "title", "textarea") or end:

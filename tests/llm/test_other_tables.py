@@ -22,6 +22,9 @@ def test_main_text_of_held_out_pages():
 def test_blocks_of_broken_markup():
     html = '<title>no</title><p>a &amp; b<br>c<p>d\xa0 <b>e</b><!-- <p>x --><script>"<p>y</p>"</script><div>f</span></div>g <i "h>'
     assert [b.text for b in page_blocks(html)][:3] == ["a & b c", "d e", "f"]
+    formula = "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>"
+    icons = '<p>one <svg/> two</p><p>three <svg width="1" /> four</p><p>five <svg width=1/>icon</svg> six</p>'
+    assert [b.text for b in page_blocks(formula + icons)] == ["so x=2 holds", "one two", "three four", "five six"]
     assert page_blocks("") == [] and page_blocks("<div>" * 5000 + "deep")[0].text == "deep"
 
 
