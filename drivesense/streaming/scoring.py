@@ -159,8 +159,9 @@ def _with_day(df: DataFrame, ts: str) -> DataFrame:
 LOOKBACK_DAYS = 7
 
 #: How much older than the newest file a landing file may be and still be read.
-#: Spark's own default of a week would drop files that land later than that.
-MAX_FILE_AGE = "3650d"
+#: Spark's own default of a week would drop files that land later than that. Unpacked
+#: files can carry any date, often 1970 or 1980, so the limit lies beyond all of them.
+MAX_FILE_AGE = "365000d"
 
 
 def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: DataFrame,

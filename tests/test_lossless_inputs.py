@@ -1,5 +1,6 @@
 """Inputs that must not be lost or misread: odd PNG encodings, broken JSON replies, late files, new drivers."""
 
+import os
 import struct
 import zlib
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from drivesense.functions import imaging
 from drivesense.functions.plates import ocr_text
 from drivesense.schemas import DRIVERS, SENSOR_READINGS
-from drivesense.streaming import scoring as stream
+from drivesense.streaming import files as file_streams, scoring as stream
 from tests.builders import readings
 
 
@@ -95,3 +96,17 @@ def test_stream_state_survives_bad_batches_and_late_registration(spark, scratch)
     known = spark.createDataFrame([(7, "made up", None, 880.0)], DRIVERS)
     stream.score_batch(readings(spark, calm[1:]), 2, store, known)
     assert stream.current_ratings(store, known).first()["average_rating"] >= 880
+
+
+def test_files_dated_1970_are_read_after_newer_ones(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, modified in (("new", 1_700_000_000), ("unpacked", 0)):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(name)
+        os.utime(path, (modified, modified))
+        (file_streams.read_landed_files(spark, landing).writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(scratch, "checkpoint"))
+         .start(os.path.join(scratch, "out"), format="parquet").awaitTermination())
+    assert {r.value for r in spark.read.parquet(os.path.join(scratch, "out")).collect()} == {"new", "unpacked"}
