@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from drivesense.llm import decontamination, language_id, line_dedup, main_text, mixing, near_dedup, private_data, vector_search, warc
+from drivesense.llm import decontamination, language_id, line_dedup, main_text, mixing, near_dedup, private_data, quality, vector_search, warc
 from drivesense.llm.private_patterns import KINDS
 from drivesense.sources.tables import table_path
 
@@ -29,6 +29,18 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    documents, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    # The labels to learn from are few, so only the texts they name are taken from the documents.
+    chosen = labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "label").limit(quality.TRAINING_ROWS)
+    weights = quality.learn_quality(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    scored = quality.score_quality(documents.select("doc_id", "text", held_out.alias("held_out")), weights)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def deduplicated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages of 50 or more words that an earlier one has, and how many lines lost words."""
     found = line_dedup.delete_repeated_passages(_table(spark, base, "documents"))

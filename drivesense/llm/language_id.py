@@ -7,8 +7,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from drivesense.llm.storage import spare_name, start_run
@@ -17,6 +16,10 @@ from drivesense.llm.textcodes import scramble
 #: Length of all vectors. Two unrelated ones have a cosine of 0 plus or minus 1 / sqrt(DIMENSIONS).
 DIMENSIONS = 2048
 UNDETERMINED = "und"
+#: Unrelated texts have cosines of up to 0.05, labelled ones of this many characters 0.2 and more.
+LEAST_SCORE, LEAST_CHARS = 0.1, 50
+#: Trigrams whose vectors are held at once.
+GRAMS = 1024
 
 
 @functools.lru_cache(maxsize=1)
@@ -73,9 +76,9 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         kinds_of_gram, grams = np.unique(grams, return_inverse=True)
     vectors = letter_vectors(alphabet)
     profiles = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
-    order = np.argsort(grams, kind="stable") if len(kinds_of_gram) > 4096 else None
-    for low in range(0, len(kinds_of_gram), 4096):
-        part = kinds_of_gram[low:low + 4096]
+    order = np.argsort(grams, kind="stable") if len(kinds_of_gram) > GRAMS else None
+    for low in range(0, len(kinds_of_gram), GRAMS):
+        part = kinds_of_gram[low:low + GRAMS]
         bound = (np.roll(vectors, 2, axis=1)[part // n ** 2] * np.roll(vectors, 1, axis=1)[part // n % n] * vectors[part % n])
         if order is None:
             own, who = grams, owner
@@ -89,7 +92,7 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(batch: pa.RecordBatch, rows: int = 256, chars: int = 1 << 19):
     """Slices of a batch with bounded numbers of texts and of characters, unless one text has more."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
     low = total = 0
     for k, size in enumerate(sizes.tolist()):
         if k > low and (k - low == rows or total + size > chars):
@@ -122,6 +125,10 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     Rows with a null text or lang are left out. Every partition is summed before
     the shuffle, and the result has one vector per language.
     """
+    # Imported here, as it loads pandas, which every Python worker of this module would hold.
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     start_run(labelled.sparkSession, "language_id")
     parts = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
              .select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -163,6 +170,14 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray]) -> D
 
 
 def keep_known_languages(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``documents`` without those whose language can't be told; columns stay as they are."""
-    lang = spare_name(documents.columns, "lang_pred")
-    return predict_language(documents, profiles).where(F.col(lang) != UNDETERMINED).select(documents.columns)
+    """``documents`` without those that are in none of the learned languages.
+
+    Texts without a letter go, and so do texts of LEAST_CHARS or more characters
+    whose cosine with the nearest language is below LEAST_SCORE. Shorter ones have
+    too few trigrams to tell. Columns stay as they are, but a null ``lang`` is
+    filled with the language found.
+    """
+    found = predict_language(documents, profiles)
+    lang, score = (F.col(c) for c in found.columns[-2:])
+    known = (lang != UNDETERMINED) & ((score >= LEAST_SCORE) | (F.length("text") < LEAST_CHARS))
+    return found.where(known).select(*(F.coalesce(F.col("lang"), lang).alias("lang") if c == "lang" else F.col(f"`{c}`") for c in documents.columns))
