@@ -140,14 +140,16 @@ def take_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_co
     Documents with no copies go. An existing column ``copies`` is kept and the
     new one gets an underscore. See :func:`plan_mix`.
     """
-    copies, nth, plan_size = (spare_name(documents.columns, c) for c in ("copies", "nth", "size_of"))
-    plan = plan_mix(documents, weights, most_copies)
-    same = Window.partitionBy("doc_id", "source", "size").orderBy("copies")
-    plan = plan.withColumn("nth", F.row_number().over(same)).where("copies > 0").select(
-        *(F.col(c).alias(f"plan_{c}") for c in ("doc_id", "source", "size", "nth", "copies")))
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = documents.withColumn(plan_size, size)
-    rows = rows.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id", "source", plan_size).orderBy(F.xxhash64("text"))))
-    keys = ((F.col("doc_id"), "doc_id"), (F.col("source"), "source"), (F.col(plan_size), "size"), (F.col(nth), "nth"))
-    match = [ours.eqNullSafe(F.col(f"plan_{theirs}")) for ours, theirs in keys]
-    return rows.join(plan, match).select(*(F.col(f"`{c}`") for c in documents.columns), F.col("plan_copies").alias(copies))
+    copies, nth, key = (spare_name(documents.columns, c) for c in ("copies", "nth", "key_of"))
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("string")
+
+    def told(size):
+        """One string for doc_id, size and source. Rows are numbered and joined by it alone, so texts are shuffled once."""
+        return F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(" "), size, F.coalesce(F.concat(F.lit(" "), F.col("source").cast("string")), F.lit("")))
+
+    plan = (plan_mix(documents, weights, most_copies).groupBy(told(F.col("size").cast("string")).alias("plan_key"))
+            .agg(F.array_sort(F.collect_list("copies")).alias("plan_copies")).where("array_max(plan_copies) > 0"))
+    rows = documents.withColumn(key, told(words))
+    rows = rows.withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))))
+    taken = rows.join(plan, F.col(key) == F.col("plan_key")).withColumn("plan_copies", F.get("plan_copies", F.col(nth) - 1))
+    return taken.where("plan_copies > 0").select(*(F.col(f"`{c}`") for c in documents.columns), F.col("plan_copies").alias(copies))
