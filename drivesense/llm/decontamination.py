@@ -194,7 +194,10 @@ def find_test_items(documents: DataFrame, items: DataFrame, window: int = 10, re
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``documents`` without those that hold a passage of a test item; columns stay as they are.
 
-    Rows that share a doc_id go together. Rows with a null doc_id stay.
+    Rows that share a doc_id go together. Rows with a null doc_id stay. The ids
+    found are written first, so the planner knows their size: while they are few,
+    they go to the documents, and no text is shuffled.
     """
     hit = find_test_items(documents, items, window).where("size(hits) > 0").select("doc_id").distinct()
+    hit = stored(hit, start_run(documents.sparkSession, "decontamination"), "hit")
     return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
