@@ -2,7 +2,9 @@
 tables, reads what it needs with explicit schemas and returns a DataFrame.
 
 Jobs with side outputs write them under a fresh run folder inside the shared
-``spark.checkpoint.dir`` (see :mod:`drivesense.session`).
+``spark.checkpoint.dir`` (see :mod:`drivesense.session`). Jobs that take a
+``run_id`` use the folder of that id instead, so repeating a run meets its own
+earlier outputs. Trained models are kept in one place for all forecasts.
 """
 
 from __future__ import annotations
@@ -15,17 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from drivesense.config import COUNTER_COLUMNS, FLAG_COLUMNS
 from drivesense.functions import rules
 from drivesense.operators import fleet, forecast as fc, habits, imaging, rating, reports, scoring, trips, windows
-from drivesense.plans import forecast as forecast_plan, plates as plate_plan
+from drivesense.plans import continued, dashboard, forecast as forecast_plan, plates as plate_plan
 from drivesense.plans import scoring as scoring_plan, sliced, upkeep
 from drivesense.session import work_dir
 from drivesense.sources import readings as rd, telemetry
 from drivesense.sources.sinks import append, overwrite
-from drivesense.sources.tables import read_table
+from drivesense.sources.tables import read_table, table_path
+from drivesense.sources.tableset import TableSet
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared checkpoint folder."""
-    return work_dir(spark, job, uuid.uuid4().hex)
+def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+    """The folder of one run of ``job`` under the shared checkpoint folder, a new one without an id."""
+    return work_dir(spark, job, run_id or uuid.uuid4().hex)
 
 
 # ---- readings and windows -------------------------------------------------
@@ -189,16 +192,27 @@ def rating_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def score_backfill(spark: SparkSession, base: str) -> DataFrame:
+def score_backfill(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Whole batch scoring job with all side outputs; returns every scored window."""
     return scoring_plan.score_backfill(_readings(spark, base), read_table(spark, base, "drivers"),
-                                       run_dir(spark, "score_backfill"))
+                                       run_dir(spark, "score_backfill", run_id))
 
 
-def sliced_score_backfill(spark: SparkSession, base: str) -> DataFrame:
+def sliced_score_backfill(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Day-by-day backfill with carried state and resume; returns each driver's final state."""
     return sliced.sliced_score_backfill(_readings(spark, base), read_table(spark, base, "drivers"),
-                                        run_dir(spark, "sliced_score_backfill"))
+                                        run_dir(spark, "sliced_score_backfill", run_id))
+
+
+def continue_scoring_run(spark: SparkSession, base: str, run_id: str = "readings") -> DataFrame:
+    """Score the readings on top of the stored counters, ratings and logs; returns every driver's standing.
+
+    The tables of ``base`` are the starting point and stay as they are.
+    """
+    tables = TableSet(spark, run_dir(spark, "continue_scoring_run"))
+    continued.adopt_tables(tables, {name: table_path(base, name) for name in ("drivers", "driver_counters", "incident_log", "score_log")})
+    continued.continue_scoring(tables, run_id, _readings(spark, base))
+    return continued.driver_standings(tables)
 
 
 # ---- fleet -------------------------------------------------------------------
@@ -344,6 +358,10 @@ def _scores(spark, base):
     return read_table(spark, base, "score_log")
 
 
+def _models(spark):
+    return TableSet(spark, work_dir(spark, "models"))
+
+
 def training_set(spark: SparkSession, base: str) -> DataFrame:
     """Score-model training rows: driver, minute of the hour (as 'hour') and rounded score."""
     return fc.training_set(_scores(spark, base))
@@ -376,17 +394,22 @@ def forecast_grid(spark: SparkSession, base: str) -> DataFrame:
 
 def train_forecast_model(spark: SparkSession, base: str) -> DataFrame:
     """Train, save and evaluate the score model; returns the metrics row."""
-    return forecast_plan.train(_scores(spark, base), run_dir(spark, "train_forecast_model"))
+    return forecast_plan.train(_scores(spark, base), _models(spark))
 
 
 def score_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Best logged score per hour, then model predictions for the remaining hours."""
-    return forecast_plan.forecast(_scores(spark, base), run_dir(spark, "score_forecast"))
+    return forecast_plan.forecast(_scores(spark, base), _models(spark))
 
 
 def forecast_report(spark: SparkSession, base: str) -> DataFrame:
     """Per driver, the forecast as a JSON array, written as documents."""
-    return forecast_plan.export_forecast(_scores(spark, base), run_dir(spark, "forecast_report"))
+    return forecast_plan.export_forecast(_scores(spark, base), _models(spark), run_dir(spark, "forecast_report"))
+
+
+def driver_dashboard(spark: SparkSession, base: str, driver_ids: Iterable[int] = (100042, 1)) -> DataFrame:
+    """Profile, timeline, incident mix and forecast documents of the given drivers."""
+    return dashboard.driver_dashboard(driver_ids, *(read_table(spark, base, name) for name in ("drivers", "incident_log", "score_log")), _models(spark))
 
 
 # ---- plates --------------------------------------------------------------------
@@ -410,10 +433,10 @@ def plate_fields(spark: SparkSession, base: str) -> DataFrame:
     return plate_plan.plate_reports(_replies(spark, base))
 
 
-def capture_plate_reports(spark: SparkSession, base: str) -> DataFrame:
+def capture_plate_reports(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Append new plate reports to the plate report table; returns this input's reports."""
     return plate_plan.capture_plate_reports(
-        _replies(spark, base), f"{run_dir(spark, 'capture_plate_reports')}/plate_reports")
+        _replies(spark, base), f"{run_dir(spark, 'capture_plate_reports', run_id)}/plate_reports")
 
 
 def _images(spark, base):

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from drivesense.functions import rating as rule
 from drivesense.functions.time import utc_date
@@ -65,10 +65,18 @@ def _replay_udf(r_in: pd.Series, scores: pd.Series) -> pd.Series:
                       for r, s in zip(r_in, scores)])
 
 
+def _is_usable() -> Column:
+    """Whether the starting rating ``r0`` is present and finite, so that scores can change it."""
+    return F.coalesce(~F.isnan("r0") & (F.abs("r0") < float("inf")), F.lit(False))
+
+
 def _usable(start: DataFrame) -> DataFrame:
-    """Starting ratings that are present and finite."""
-    return start.filter(F.col("r0").isNotNull() & ~F.isnan("r0") & (F.abs("r0") < float("inf"))).select(
-        "driver_id", F.col("r0").cast("double").alias("r0"))
+    return start.filter(_is_usable()).select("driver_id", F.col("r0").cast("double").alias("r0"))
+
+
+def kept_ratings(start: DataFrame) -> DataFrame:
+    """Starting ratings that no score changes: null, NaN and infinite ones."""
+    return start.filter(~_is_usable())
 
 
 def _day_groups(scored: DataFrame, start: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def one_day_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
                          .cast("float").alias("average_rating"),
                          F.size("scores").cast("long").alias("n_windows"))
     unchanged = (scored.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n_windows"))
-                 .join(start.filter(F.col("r0").isNull() | F.isnan("r0")), "driver_id", "inner")
+                 .join(kept_ratings(start), "driver_id", "inner")
                  .select("driver_id", F.col("r0").cast("float").alias("average_rating"),
                          "n_windows"))
     return folded.unionByName(unchanged)
@@ -138,14 +146,14 @@ def one_day_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
 def driver_rating(scored: DataFrame, start: DataFrame) -> DataFrame:
     """Final rating per driver of ``start`` (``driver_id, r0``) with windows.
 
-    Drivers whose starting rating is null or NaN keep it unchanged.
+    Drivers whose starting rating is null, NaN or infinite keep it unchanged.
     """
     chain = day_chain(scored, start)
     folded = chain.groupBy("driver_id").agg(
         F.max_by("r_out", "day").cast("float").alias("average_rating"),
         F.sum("n").alias("n_windows"))
     unchanged = (scored.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n_windows"))
-                 .join(start.filter(F.col("r0").isNull() | F.isnan("r0")), "driver_id", "inner")
+                 .join(kept_ratings(start), "driver_id", "inner")
                  .select("driver_id", F.col("r0").cast("float").alias("average_rating"),
                          "n_windows"))
     return folded.unionByName(unchanged)
@@ -163,12 +171,27 @@ def rating_trail(scored: DataFrame, start: DataFrame) -> DataFrame:
         "driver_id", F.col("x.starts").alias("window_start"),
         F.col("x.scores").alias("score"), F.col("x.ratings").alias("average_rating"))
     nulls = (scored.select("driver_id", "window_start", "score")
-             .join(start.filter(F.col("r0").isNull() | F.isnan("r0")), "driver_id", "inner")
+             .join(kept_ratings(start), "driver_id", "inner")
              .select("driver_id", "window_start", "score",
                      F.col("r0").cast("float").alias("average_rating")))
     return trail.unionByName(nulls)
 
 
+def rating_changes(scored: DataFrame, start: DataFrame) -> DataFrame:
+    """Every window after which a driver's rating differs from the one before, with both ratings and ``day``.
+
+    Drivers whose starting rating is missing or not finite have none.
+    """
+    chain = day_chain(scored, start).select("driver_id", "day", "r_in")
+    days = _day_groups(scored, start).join(chain, ["driver_id", "day"], "inner")
+    after = days.select("driver_id", "day", "starts", "scores", "r_in", _replay_udf(F.col("r_in"), F.col("scores")).alias("after"))
+    before = F.concat(F.array(F.col("r_in").cast("float")), F.slice("after", 1, F.size("after") - 1))
+    return (after.select("driver_id", "day", F.explode(F.arrays_zip("starts", "scores", before.alias("before"), "after")).alias("x"))
+            .where("x.before != x.after")
+            .select("driver_id", "day", F.col("x.starts").alias("window_start"), F.col("x.scores").alias("score"),
+                    F.col("x.before").alias("old_rating"), F.col("x.after").alias("new_rating")))
+
+
 def rating_start(drivers: DataFrame) -> DataFrame:
     """Starting ratings ``(driver_id, r0)`` from the driver dimension."""
     return drivers.select("driver_id", F.col("average_rating").alias("r0"))

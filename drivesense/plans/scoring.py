@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from drivesense.config import DEFAULT_CONFIG, FLAG_COLUMNS, ScoringConfig
 from drivesense.operators import rating, scoring, windows
 from drivesense.sources import readings as rd
-from drivesense.sources.sinks import overwrite
+from drivesense.sources.sinks import overwrite, write_together
 
 SCORED_COLUMNS = ["driver_id", "window_start", *FLAG_COLUMNS, "cnt_ha", "cnt_hd", "cnt_slt",
                   "cnt_srt", "cnt_slc", "total", "score", "is_rash"]
@@ -33,12 +33,13 @@ def write_side_outputs(scored: DataFrame, drivers: DataFrame, out_dir: str,
     """Incident log, score log, alert feed, driver snapshot and driver state."""
     paths = {name: f"{out_dir}/{name}" for name in
              ("incident_log", "score_log", "alerts", "drivers", "driver_state")}
-    overwrite(scoring.incident_rows(scored), paths["incident_log"])
-    overwrite(scoring.rash_scores(scored), paths["score_log"])
-    overwrite(scoring.alert_messages(scored, cfg), paths["alerts"])
     new_ratings = rating.driver_rating(scored, rating.rating_start(drivers))
-    overwrite(rating.rating_snapshot(drivers, new_ratings), paths["drivers"])
-    overwrite(scoring.state_snapshot(scored, prior), paths["driver_state"])
+    write_together({
+        paths["drivers"]: rating.rating_snapshot(drivers, new_ratings),
+        paths["incident_log"]: scoring.incident_rows(scored),
+        paths["score_log"]: scoring.rash_scores(scored),
+        paths["alerts"]: scoring.alert_messages(scored, cfg),
+        paths["driver_state"]: scoring.state_snapshot(scored, prior)})
     return paths
 
 

@@ -412,9 +412,30 @@ ERASE_DRIVER_DATA_SQL = "\nUNION ALL\n".join(
         ("telemetry_lines", r"regexp_matches(line, '^[ \t\r]*[+]?0*100042([.]0+)?[ \t\r]*(,|$)')")])
 
 
+_RATING_STEP = "floor(floor(CAST(CAST(r AS FLOAT) + CAST(s AS FLOAT) AS DOUBLE) + 0.5) / 2)"
+
+CONTINUE_SCORING_RUN_SQL = f"""WITH {scored_windows_cte(True)},
+new_scores AS (SELECT driver_id, list(score ORDER BY window_start) AS s, count_if(score < 950) AS n_rash FROM scored GROUP BY driver_id),
+totals AS (SELECT driver_id, max(total) AS total, arg_max(score, window_start) AS score FROM scored GROUP BY driver_id),
+stored AS (SELECT driver_id, total, CASE WHEN total > 0 THEN 1000.0::DOUBLE - (100.0::DOUBLE * (cnt_ha::DOUBLE / total) + 100.0::DOUBLE * (cnt_hd::DOUBLE / total)
+                  + 100.0::DOUBLE * ((cnt_slt + cnt_srt + cnt_slc)::DOUBLE / total)) END AS score FROM driver_counters),
+incidents AS (SELECT driver_id, count(*) AS n FROM (SELECT driver_id FROM incident_log UNION ALL SELECT driver_id FROM ({INCIDENT_ROWS_SQL})) GROUP BY driver_id),
+logged AS (SELECT driver_id, count(*) AS n FROM score_log GROUP BY driver_id),
+ids AS (SELECT driver_id FROM drivers UNION SELECT driver_id FROM driver_counters UNION SELECT driver_id FROM scored
+        UNION SELECT driver_id FROM incident_log UNION SELECT driver_id FROM score_log)
+SELECT ids.driver_id, coalesce(t.total, c.total, 0) AS total, CASE WHEN t.total IS NULL THEN c.score ELSE t.score END AS score,
+       CAST(CASE WHEN n.s IS NULL OR NOT isfinite(d.average_rating) THEN d.average_rating
+            ELSE list_reduce(list_prepend(CAST(d.average_rating AS DOUBLE), n.s), lambda r, s: {_RATING_STEP}) END AS FLOAT) AS average_rating,
+       coalesce(i.n, 0) AS n_incidents, coalesce(l.n, 0) + coalesce(n.n_rash, 0) AS n_scores
+FROM ids LEFT JOIN totals t USING (driver_id) LEFT JOIN stored c USING (driver_id) LEFT JOIN drivers d USING (driver_id)
+LEFT JOIN new_scores n USING (driver_id) LEFT JOIN incidents i USING (driver_id) LEFT JOIN logged l USING (driver_id)
+WHERE ids.driver_id IS NOT NULL"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
+        "continue_scoring_run": CONTINUE_SCORING_RUN_SQL,
         "valid_readings": VALID_READINGS_SQL,
         "window_stats": WINDOW_STATS_SQL,
         "hard_acceleration": HARD_ACCELERATION_SQL,

@@ -50,6 +50,17 @@ SCORE_LOG = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
+ALERTS = T.StructType([
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lng", T.DoubleType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("value", T.StringType()),
+])
+
 OCR_RESPONSES = T.StructType([
     T.StructField("image_id", T.StringType()),
     T.StructField("captured_at", T.TimestampType()),

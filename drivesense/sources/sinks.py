@@ -6,6 +6,10 @@ key's folder, so a replay rewrites the same rows instead of appending twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +23,20 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_together(frames: Mapping[str, DataFrame]) -> None:
+    """Replace several Parquet tables, path by path, with jobs that run side by side.
+
+    Small outputs then don't wait for each other. An error in one is raised after
+    the others have ended.
+    """
+    if not frames:
+        return
+    with ThreadPoolExecutor(len(frames)) as pool:
+        write = inheritable_thread_target(next(iter(frames.values())).sparkSession)(overwrite)
+        for job in [pool.submit(write, frame, path) for path, frame in frames.items()]:
+            job.result()
+
+
 def overwrite_run(df: DataFrame, path: str, run_column: str, run_value) -> None:
     """Write ``df`` as the ``run_column=run_value`` partition of ``path``.
 

@@ -37,6 +37,7 @@ from drivesense.sources.sinks import overwrite_run, path_exists
 
 OUTPUTS = ("windows", "incident_log", "score_log", "alerts", "day_state")
 _STATE = [*COUNTER_COLUMNS, "total"]
+RATING_UPDATE = "driver_id long, window_start timestamp, score double, old_rating float, new_rating float"
 
 
 class ScoringStore:
@@ -60,6 +61,8 @@ class ScoringStore:
         if output == "day_state":
             state = ", ".join(f"{c} long" for c in _STATE)
             return f"driver_id long, {state}, average_rating float, rated boolean, day date, batch_id int"
+        if output == "rating_updates":
+            return f"{RATING_UPDATE}, day date, batch_id int"
         readings = self.spark.createDataFrame([], SENSOR_READINGS).select(*rd.READING_KEY)
         scored = scoring.scored_windows(windows.with_flags(windows.window_stats_from_readings(readings)))
         rows = {"windows": scored, "incident_log": _with_day(scoring.incident_rows(scored), "ts"),
@@ -67,7 +70,7 @@ class ScoringStore:
                 "alerts": _with_day(scoring.alert_messages(scored), "window_start")}[output]
         return rows.withColumn("batch_id", F.lit(0)).schema
 
-    def _read_days(self, name: str, lo=None, hi=None) -> DataFrame:
+    def read_days(self, name: str, lo=None, hi=None) -> DataFrame:
         """A day-partitioned table, pruned to ``lo <= day < hi`` when given; empty before its first row."""
         path, schema = self.path(*name.split("/")), self._schema(name)
         if not self._exists(path):
@@ -79,15 +82,17 @@ class ScoringStore:
             df = df.filter(F.col("day") < F.lit(hi))
         return df
 
-    def owners(self, lo=None, hi=None) -> DataFrame:
-        """Newest batch per (driver_id, day), optionally for a range of days."""
-        return (self._read_days("owner", lo, hi)
-                .groupBy("driver_id", "day").agg(F.max("batch_id").alias("batch_id")))
-
-    def current(self, output: str, lo=None, hi=None) -> DataFrame:
-        """The current rows of ``output``, optionally for days in [lo, hi)."""
-        owners = self.owners(lo, hi)
-        versions = self._read_days(f"versions/{output}", lo, hi)
+    def owners(self, lo=None, hi=None, before_batch: int | None = None) -> DataFrame:
+        """Newest batch per (driver_id, day), optionally for a range of days or as of an earlier batch."""
+        known = self.read_days("owner", lo, hi)
+        if before_batch is not None:
+            known = known.where(F.col("batch_id") < before_batch)
+        return (known.groupBy("driver_id", "day").agg(F.max("batch_id").alias("batch_id")))
+
+    def current(self, output: str, lo=None, hi=None, before_batch: int | None = None) -> DataFrame:
+        """The current rows of ``output``, optionally for days in [lo, hi) or as of an earlier batch."""
+        owners = self.owners(lo, hi, before_batch)
+        versions = self.read_days(f"versions/{output}", lo, hi)
         return versions.join(owners, ["driver_id", "day", "batch_id"], "left_semi")
 
     def has_state(self) -> bool:
@@ -166,8 +171,13 @@ MAX_FILE_AGE = "365000d"
 
 def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: DataFrame,
                 cfg: ScoringConfig = DEFAULT_CONFIG, dedupe: bool = True,
-                key: list[str] | None = None, lookback_days: int = LOOKBACK_DAYS) -> None:
-    """Process one micro-batch of raw readings (see the module docstring)."""
+                key: list[str] | None = None, lookback_days: int = LOOKBACK_DAYS,
+                rating_feed: bool = False) -> None:
+    """Process one micro-batch of raw readings (see the module docstring).
+
+    With ``rating_feed`` the batch also publishes how it changes the list of
+    rating changes (see :mod:`drivesense.streaming.rating_feed`).
+    """
     spark = batch.sparkSession
     share_package(spark)
     keep = key or []
@@ -213,7 +223,7 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     known = drivers.select("driver_id", F.lit(True).alias("known"))
     chain = rating.day_chain(scored, start).select("driver_id", "day",
                                                    F.col("r_out").alias("r_out"))
-    unchanged = start.filter(F.col("r0").isNull() | F.isnan("r0")).select(
+    unchanged = rating.kept_ratings(start).select(
         "driver_id", F.col("r0").alias("r_keep"))
     day_end = scored.groupBy("driver_id", "day").agg(
         *[F.max_by(c, "window_start").alias(c) for c in _STATE])
@@ -231,6 +241,10 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     write_version(_with_day(scoring.alert_messages(scored, cfg), "window_start"),
                   store.path("versions", "alerts"), batch_id)
     write_version(day_state, store.path("versions", "day_state"), batch_id)
+    if rating_feed:
+        from drivesense.streaming.rating_feed import publish_rating_changes
+
+        publish_rating_changes(store, batch_id, rating.rating_changes(scored, start), touched, earliest)
     # Drivers whose earliest day with state moved earlier (or who are new).
     firsts = store.first_days(batch_id)
     moved = touched.select("driver_id", F.col("from_day").alias("first_day"))
@@ -252,7 +266,7 @@ def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFra
                           out_dir: str, checkpoint_dir: str, schema,
                           max_files_per_trigger: int = 1, available_now: bool = True,
                           cfg: ScoringConfig = DEFAULT_CONFIG,
-                          lookback_days: int = LOOKBACK_DAYS) -> StreamingQuery:
+                          lookback_days: int = LOOKBACK_DAYS, rating_feed: bool = False) -> StreamingQuery:
     """Score a folder of landing Parquet reading files continuously.
 
     ``lookback_days`` is how far before the touched days prior state is looked
@@ -264,7 +278,7 @@ def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFra
               .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
               .parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(
-        lambda df, b: score_batch(df, b, store, drivers, cfg, lookback_days=lookback_days))
+        lambda df, b: score_batch(df, b, store, drivers, cfg, lookback_days=lookback_days, rating_feed=rating_feed))
         .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
