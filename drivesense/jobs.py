@@ -9,6 +9,7 @@ earlier outputs. Trained models are kept in one place for all forecasts.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Iterable
 
@@ -18,7 +19,7 @@ from drivesense.config import COUNTER_COLUMNS, FLAG_COLUMNS
 from drivesense.functions import rules
 from drivesense.operators import fleet, forecast as fc, habits, imaging, rating, reports, scoring, trips, windows
 from drivesense.plans import continued, dashboard, forecast as forecast_plan, plates as plate_plan
-from drivesense.plans import scoring as scoring_plan, sliced, upkeep
+from drivesense.plans import refit, report_tables, scoring as scoring_plan, sliced, upkeep
 from drivesense.session import work_dir
 from drivesense.sources import readings as rd, telemetry
 from drivesense.sources.sinks import append, overwrite
@@ -342,6 +343,23 @@ def report_json(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refresh_report_tables(spark: SparkSession, base: str, cutoff: datetime.datetime | None = None) -> DataFrame:
+    """Bring the stored reports up to date with log rows from ``cutoff`` on; returns the entries that changed.
+
+    By default the newest UTC day of either log is new. Earlier rows make up the stored reports.
+    """
+    logs = [read_table(spark, base, name) for name in ("incident_log", "score_log")]
+    if cutoff is None:
+        newest = logs[0].select("ts").union(logs[1].select("ts")).agg(F.max("ts"))
+        start = newest.select(F.date_trunc("day", "max(ts)").alias("ts")).first()[0]
+    else:
+        start = cutoff
+    is_new = F.coalesce(F.col("ts") >= F.lit(start), F.lit(False))
+    tables = TableSet(spark, run_dir(spark, "refresh_report_tables"))
+    report_tables.refresh_reports(tables, "stored", *(log.where(~is_new) for log in logs))
+    return report_tables.refresh_reports(tables, "new", *(log.where(is_new) for log in logs))
+
+
 def fleet_incident_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per incident type: incidents, drivers and share of all incidents."""
     return reports.fleet_incident_mix(read_table(spark, base, "incident_log"))
@@ -397,6 +415,12 @@ def train_forecast_model(spark: SparkSession, base: str) -> DataFrame:
     return forecast_plan.train(_scores(spark, base), _models(spark))
 
 
+def daily_model_refit(spark: SparkSession, base: str) -> DataFrame:
+    """Refit the score model after each day from stored sums; returns each day's errors."""
+    folder = run_dir(spark, "daily_model_refit")
+    return refit.refit_daily(TableSet(spark, folder), TableSet(spark, f"{folder}/models"), "all", _scores(spark, base))
+
+
 def score_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Best logged score per hour, then model predictions for the remaining hours."""
     return forecast_plan.forecast(_scores(spark, base), _models(spark))

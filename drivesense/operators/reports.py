@@ -83,7 +83,12 @@ def incident_timeline(incidents: DataFrame, scores: DataFrame, cap: int = TIMELI
     sc = (scores.distinct()
           .groupBy("driver_id", utc_minute(F.col("ts")).alias("minute"))
           .agg(F.count(F.lit(1)).alias("n_scores"), F.max("score").alias("best")))
-    joined = inc.join(sc, ["driver_id", "minute"], "inner")
+    return timeline_of_minutes(inc, sc, cap)
+
+
+def timeline_of_minutes(incidents: DataFrame, scores: DataFrame, cap: int = TIMELINE_CAP) -> DataFrame:
+    """The timeline from ``n_incidents``, ``n_scores`` and the ``best`` score per driver and minute."""
+    joined = incidents.join(scores, ["driver_id", "minute"], "inner")
     ranked = joined.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("driver_id").orderBy("minute")))
     return ranked.filter(F.col("_rn") <= cap).select(

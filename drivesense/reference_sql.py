@@ -432,10 +432,30 @@ LEFT JOIN new_scores n USING (driver_id) LEFT JOIN incidents i USING (driver_id)
 WHERE ids.driver_id IS NOT NULL"""
 
 
+_NEW_DAY = "(SELECT date_trunc('day', greatest((SELECT max(ts) FROM incident_log), (SELECT max(ts) FROM score_log))))"
+
+
+def _reports_before(condition: str) -> str:
+    """All entries of the three maintained reports over log rows that meet a condition."""
+    logs = f"WITH incident_log AS (SELECT * FROM all_incidents WHERE {condition}), score_log AS (SELECT * FROM all_scores WHERE {condition})"
+    return f"""({logs}
+  SELECT 'incident_counts' AS report, driver_id, incident_type AS item, n_incidents::DOUBLE AS v FROM ({INCIDENT_COUNTS_SQL})
+  UNION ALL SELECT 'hourly_best_score', driver_id, hour::VARCHAR, best_score::DOUBLE FROM ({HOURLY_BEST_SCORE_SQL})
+  UNION ALL SELECT 'incident_timeline', driver_id, minute::VARCHAR, incident_count::DOUBLE FROM ({INCIDENT_TIMELINE_SQL}))"""
+
+
+REFRESH_REPORT_TABLES_SQL = f"""WITH all_incidents AS (SELECT * FROM incident_log), all_scores AS (SELECT * FROM score_log),
+cut AS MATERIALIZED (SELECT {_NEW_DAY} AS new_from)
+SELECT report, driver_id, item, o.v AS old_value, n.v AS new_value
+FROM {_reports_before("ts < (SELECT new_from FROM cut)")} o FULL JOIN {_reports_before("true")} n USING (report, driver_id, item)
+WHERE o.v IS DISTINCT FROM n.v"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
         "continue_scoring_run": CONTINUE_SCORING_RUN_SQL,
+        "refresh_report_tables": REFRESH_REPORT_TABLES_SQL,
         "valid_readings": VALID_READINGS_SQL,
         "window_stats": WINDOW_STATS_SQL,
         "hard_acceleration": HARD_ACCELERATION_SQL,
