@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from drivesense.config import COUNTER_COLUMNS, FLAG_COLUMNS
 from drivesense.functions import rules
-from drivesense.operators import fleet, forecast as fc, habits, imaging, rating, reports, scoring, trips, windows
+from drivesense.operators import episodes, fleet, forecast as fc, habits, imaging, rating, reports, scoring, traffic, trips, what_if, windows
 from drivesense.plans import continued, dashboard, forecast as forecast_plan, plates as plate_plan
 from drivesense.plans import refit, report_tables, scoring as scoring_plan, sliced, upkeep
 from drivesense.session import work_dir
@@ -563,6 +563,34 @@ def road_risk_map(spark: SparkSession, base: str) -> DataFrame:
     return habits.road_risk_map(spark.read.parquet(path))
 
 
+def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Spells of rash driving per driver; a message is published when each begins and ends."""
+    folder = run_dir(spark, "alert_episodes")
+    overwrite(episodes.alert_episodes(_scored(spark, base)), f"{folder}/episodes")
+    found = spark.read.parquet(f"{folder}/episodes")
+    episodes.publish_episodes(TableSet(spark, folder), "readings", found)
+    return found
+
+
+def threshold_what_if(spark: SparkSession, base: str, factors: Iterable[float] = (0.75, 1.0, 1.25)) -> DataFrame:
+    """Manoeuvres and alerts over the whole history if all thresholds were multiplied by each factor."""
+    path = f"{run_dir(spark, 'threshold_what_if')}/stats"
+    overwrite(_stats(spark, base), path)
+    return what_if.threshold_what_if(spark.read.parquet(path), factors)
+
+
+def traffic_conditions(spark: SparkSession, base: str) -> DataFrame:
+    """Speed and traffic density per map cell and hour of day."""
+    path = f"{run_dir(spark, 'traffic_conditions')}/cells"
+    overwrite(traffic.traffic_cells(_readings(spark, base)), path)
+    return traffic.traffic_conditions(spark.read.parquet(path))
+
+
+def shared_driver_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Driver ids used in two vehicles at once, with their scores without the mixed windows."""
+    return traffic.shared_driver_ids(_readings(spark, base))
+
+
 def vehicle_sightings(spark: SparkSession, base: str) -> DataFrame:
     """How often and when each vehicle appears in the plate reports."""
     return plate_plan.vehicle_sightings(_replies(spark, base))
@@ -583,6 +611,12 @@ def compact_log_tables(spark: SparkSession, base: str) -> DataFrame:
 PERSONAL_TABLES = ("sensor_readings", "telemetry_lines", "drivers", "driver_counters", "incident_log", "score_log")
 
 
+def export_driver_data(spark: SparkSession, base: str, driver_ids: Iterable[int] = (100042,)) -> DataFrame:
+    """Everything stored about the given drivers as JSON records, in a folder per driver."""
+    return upkeep.export_drivers({name: read_table(spark, base, name) for name in PERSONAL_TABLES}, driver_ids,
+                                 f"{run_dir(spark, 'export_driver_data')}/records")
+
+
 def erase_driver_data(spark: SparkSession, base: str, driver_ids: Iterable[int] = (100042,)) -> DataFrame:
     """Write all personal tables without the given drivers; returns rows removed and kept."""
     return upkeep.erase_drivers({name: read_table(spark, base, name) for name in PERSONAL_TABLES}, driver_ids,

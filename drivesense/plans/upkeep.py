@@ -62,3 +62,25 @@ def erase_drivers(tables: Mapping[str, DataFrame], driver_ids: Iterable[int], ou
         reports.append(table.agg(F.count_if(theirs).alias("n_removed"), F.count_if(~theirs).alias("n_kept"))
                        .select(F.lit(name).alias("table_name"), "n_removed", "n_kept"))
     return reduce(DataFrame.unionAll, reports)
+
+
+def export_drivers(tables: Mapping[str, DataFrame], driver_ids: Iterable[int], path: str) -> DataFrame:
+    """Write every row that belongs to ``driver_ids`` as a JSON record, in one folder per driver.
+
+    Rows belong to drivers as in :func:`erase_drivers`; pass stored outputs of
+    earlier jobs along to export them too. Records keep null columns, and times
+    are written in UTC.
+    """
+    ids, parts = sorted({int(i) for i in driver_ids}), []
+    form = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
+    for name, table in tables.items():
+        record = F.to_json(F.struct(*(F.col(f"`{c}`") for c in table.columns)), form)
+        if "driver_id" in table.columns:
+            theirs = table.where(F.col("driver_id").isin(ids)).select("driver_id", record.alias("record"))
+        else:
+            owner = line_driver(F.col("line"))
+            theirs = table.where(owner.isin([str(i) for i in ids])).select(owner.cast("long").alias("driver_id"), record.alias("record"))
+        parts.append(theirs.select("driver_id", F.lit(name).alias("table_name"), "record"))
+    found = reduce(DataFrame.unionAll, parts)
+    found.write.mode("overwrite").partitionBy("driver_id").parquet(path)
+    return found.sparkSession.read.schema(found.schema).parquet(path).select(found.columns)

@@ -451,9 +451,64 @@ FROM {_reports_before("ts < (SELECT new_from FROM cut)")} o FULL JOIN {_reports_
 WHERE o.v IS DISTINCT FROM n.v"""
 
 
+ALERT_EPISODES_SQL = f"""WITH {scored_windows_cte(False)},
+steps AS (SELECT *, score < 950 AS rash, lag(score < 950) OVER (PARTITION BY driver_id ORDER BY window_start) AS was FROM scored),
+runs AS (SELECT *, sum((was IS DISTINCT FROM rash)::BIGINT) OVER (PARTITION BY driver_id ORDER BY window_start) AS run FROM steps),
+whole AS (SELECT driver_id, run, bool_and(rash) AS rash, min(window_start) AS started_at, count(*) AS n_alerts, min(score) AS lowest_score,
+                 arg_min(lat, window_start) AS lat, arg_min(lng, window_start) AS lng FROM runs GROUP BY driver_id, run)
+SELECT driver_id, started_at, (SELECT min(started_at) FROM whole n WHERE n.driver_id = w.driver_id AND n.run = w.run + 1) AS ended_at,
+       n_alerts, lowest_score, lat, lng FROM whole w WHERE rash"""
+
+THRESHOLD_WHAT_IF_SQL = f"""WITH {WINDOW_STATS_CTE},
+f AS (SELECT unnest([0.75, 1.0, 1.25])::DOUBLE AS factor),
+flags AS (
+  SELECT factor, driver_id, window_start,
+         (avg_pitch < -0.14::DOUBLE * factor AND avg_acc_y > 0.38::DOUBLE * factor)::BIGINT AS ha,
+         (avg_pitch > 0.25::DOUBLE * factor AND avg_acc_y < -1.0::DOUBLE * factor)::BIGINT AS hd,
+         (avg_roll > 0.3::DOUBLE * factor AND avg_acc_x < -1.5::DOUBLE * factor)::BIGINT AS slt,
+         (avg_roll < -0.3::DOUBLE * factor AND avg_acc_x > 1.5::DOUBLE * factor)::BIGINT AS srt,
+         (max_roll - min_roll > 0.3::DOUBLE * factor AND max_acc_x - min_acc_x > 1.5::DOUBLE * factor)::BIGINT AS slc
+  FROM stats CROSS JOIN f),
+scored AS (
+  SELECT *, 1000 - (100 * (sum(ha) OVER w / count(*) OVER w) + 100 * (sum(hd) OVER w / count(*) OVER w)
+                    + 100 * ((sum(slt) OVER w + sum(srt) OVER w + sum(slc) OVER w) / count(*) OVER w)) < 950 AS rash,
+         row_number() OVER (PARTITION BY factor, driver_id ORDER BY window_start DESC) = 1 AS newest
+  FROM flags WINDOW w AS (PARTITION BY factor, driver_id ORDER BY window_start))
+SELECT factor, sum(ha) AS n_ha, sum(hd) AS n_hd, sum(slt) AS n_slt, sum(srt) AS n_srt, sum(slc) AS n_slc,
+       count_if(rash) AS n_alerts, count_if(rash AND newest) AS n_rash_drivers FROM scored GROUP BY factor"""
+
+_KM = """12742.0::DOUBLE * asin(sqrt(least(1.0::DOUBLE, pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
+         + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lng - {a}.lng) / 2), 2))))"""
+
+TRAFFIC_CONDITIONS_SQL = f"""WITH v AS (SELECT * FROM ({VALID_READINGS_SQL}) WHERE NOT (lat = 0 AND lng = 0)),
+steps AS (SELECT *, {{'lat': lat, 'lng': lng}} AS here, lag({{'lat': lat, 'lng': lng}}) OVER w AS before,
+                 (epoch_us(event_time) - lag(epoch_us(event_time)) OVER w) / 1000000.0::DOUBLE AS s
+          FROM v WINDOW w AS (PARTITION BY driver_id ORDER BY event_time, lat, lng)),
+hops AS (SELECT *, CASE WHEN s > 0 AND s <= 10 THEN {_KM.format(a="before", b="here")} END AS km FROM steps),
+cells AS (SELECT floor(lat * 100)::BIGINT AS cell_lat, floor(lng * 100)::BIGINT AS cell_lng, (epoch_us(event_time) // 3600000000 % 24)::INTEGER AS hour,
+                 count(DISTINCT (driver_id, epoch_us(event_time) // 86400000000)) AS n_vehicles,
+                 sum(km) FILTER (km * 3600 <= s * 250) / (sum(s) FILTER (km * 3600 <= s * 250) / 3600) AS speed_kmh
+          FROM hops GROUP BY ALL)
+SELECT cell_lat, cell_lng, hour, n_vehicles, floor(10 * n_vehicles / max(n_vehicles) OVER () + 0.5)::INTEGER AS density_score, speed_kmh FROM cells"""
+
+SHARED_DRIVER_IDS_SQL = f"""WITH {scored_windows_cte(False)},
+placed AS (SELECT DISTINCT driver_id, lat, lng, to_timestamp((epoch_us(event_time) - epoch_us(event_time) % 5000000) // 1000000) AS window_start
+           FROM v WHERE NOT (lat = 0 AND lng = 0)),
+apart AS (SELECT DISTINCT driver_id, window_start, true AS mixed FROM placed a JOIN placed b USING (driver_id, window_start) WHERE {_KM.format(a="a", b="b")} > 1),
+marked AS (SELECT scored.*, coalesce(mixed, false) AS mixed FROM scored LEFT JOIN apart USING (driver_id, window_start))
+SELECT driver_id, count(*) AS n_windows, count_if(mixed) AS n_mixed, min(window_start) FILTER (mixed) AS first_mixed, max(window_start) FILTER (mixed) AS last_mixed,
+       arg_max(score, window_start) AS score,
+       CASE WHEN count_if(NOT mixed) > 0 THEN 1000 - 100.0::DOUBLE * sum(is_ha::INT + is_hd::INT + is_slt::INT + is_srt::INT + is_slc::INT) FILTER (NOT mixed) / count_if(NOT mixed) END AS clean_score
+FROM marked GROUP BY driver_id"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
+        "alert_episodes": ALERT_EPISODES_SQL,
+        "threshold_what_if": THRESHOLD_WHAT_IF_SQL,
+        "traffic_conditions": TRAFFIC_CONDITIONS_SQL,
+        "shared_driver_ids": SHARED_DRIVER_IDS_SQL,
         "continue_scoring_run": CONTINUE_SCORING_RUN_SQL,
         "refresh_report_tables": REFRESH_REPORT_TABLES_SQL,
         "valid_readings": VALID_READINGS_SQL,
