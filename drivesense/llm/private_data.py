@@ -65,7 +65,7 @@ def _features(tokens: list[Token]) -> list[list[str]]:
     sizes, out = [_size(token) for token in tokens], []
     for k, token in enumerate(tokens):
         digits = digits_of(token.text)
-        found = ["any", f"{sizes[k]} digits", *(name for name, shape in _SHAPES.items() if shape.search(token.text[:200]))]
+        found = ["any", f"{sizes[k]} digits", *(name for name, shape in _SHAPES.items() if shape.search(token.text))]
         if token.joined:
             found.append(f"after {sizes[k - 1]}")
         if k + 1 < len(tokens) and tokens[k + 1].joined:
@@ -78,18 +78,15 @@ def _features(tokens: list[Token]) -> list[list[str]]:
     return out
 
 
-def _skips(tokens: list[Token]) -> list[tuple[int, int]]:
-    """Each token with the next one in the text that has the same digits, or without digits the same letters."""
-    last: dict[str, int] = {}
-    links = []
+def _mentions(tokens: list[Token]) -> list[list[int]]:
+    """Tokens with the same digits, or without digits the same address, where there are several."""
+    found: dict[str, list[int]] = {}
     for k, token in enumerate(tokens):
         digits = digits_of(token.text)
         key = digits if len(digits) >= 7 and "@" not in token.text else token.text.lower().strip(".,;:()<>") if "@" in token.text else ""
         if key:
-            if key in last:
-                links.append((last[key], k))
-            last[key] = k
-    return links
+            found.setdefault(key, []).append(k)
+    return [places for places in found.values() if len(places) > 1]
 
 
 class EntityModel(NamedTuple):
@@ -104,11 +101,15 @@ class EntityModel(NamedTuple):
         """The labels of all tokens of some texts, by loopy max-product message passing.
 
         Chain and skip edges of all texts form one graph, and every round renews
-        all messages at once, until they are stable.
+        all messages at once, until they are stable. All mentions of a value are
+        linked with one node of their own, so the number of rounds doesn't grow
+        with the number of mentions.
         """
+        groups = [[at + k for k in places] for at, tokens in zip(np.cumsum([0, *map(len, texts)]).tolist(), texts, strict=False)
+                  for places in _mentions(tokens)]
         first = np.cumsum([0, *map(len, texts)])
-        own = np.zeros((int(first[-1]), len(LABELS)))
-        edges = []
+        own = np.zeros((int(first[-1]) + len(groups), len(LABELS)))
+        edges = [(int(first[-1]) + node, k, 1) for node, places in enumerate(groups) for k in places]
         for at, tokens in zip(first.tolist(), texts, strict=False):
             for k, (token, found) in enumerate(zip(tokens, _features(tokens), strict=True)):
                 own[at + k] = self.weights[[self.features[f] for f in found if f in self.features]].sum(axis=0)
@@ -116,7 +117,6 @@ class EntityModel(NamedTuple):
                     edges.append((at + k - 1, at + k, 0))
                 else:
                     own[at + k, [4, 6]] = -30.0  # nothing to continue
-            edges += [(at + a, at + b, 1) for a, b in _skips(tokens)]
         if edges:
             a, b, kind = np.array(edges).T
             tables = np.stack([self.neighbours, self.linked])[kind]
@@ -202,8 +202,9 @@ def learn_entity_model(texts: list[tuple[str, list[Span]]], rounds: int = 300) -
         for k in range(1, len(ts)):
             if ts[k].joined:
                 pairs[0, ks[k - 1], ks[k]] += 1
-        for a, b in _skips(ts):
-            pairs[1, ks[a], ks[b]] += 1
+        for places in _mentions(ts):
+            for a, b in zip(places, places[1:]):
+                pairs[1, ks[a], ks[b]] += 1
     potentials = np.log(pairs * pairs.sum(axis=(1, 2), keepdims=True) / pairs.sum(axis=1, keepdims=True) / pairs.sum(axis=2, keepdims=True))
     return EntityModel(names, weights, *potentials)
 

@@ -225,3 +225,16 @@ def test_empty_tables_and_nulls(spark):
                   decontamination.find_test_items(none, items), language_id.predict_language(none, {}), private_data.find_private_data(none)):
         assert frame.count() == 0
     assert decontamination.drop_contaminated(documents(spark, ["a b"]), items).count() == 1
+
+
+def test_long_tokens_and_many_mentions_are_labelled_alike():
+    # The address and the number are made up.
+    model = private_data.default_model()
+    long = "x" * 500 + "/?to=ann.lee@mail.example.org"
+    number = "555 0100-7723"
+    text = f"{long} call +44 {number} now " + " ".join(f"w{'abcdefghij'[k % 10]} (555)0100-7723 and" for k in range(100))
+    tokens = private_data.telling_tokens(text)
+    assert "address" in private_data._features(tokens)[0]
+    labels = model.label([tokens])[0]
+    assert labels[0] == private_data.LABELS.index("B-email")
+    assert len({label for token, label in zip(tokens, labels, strict=True) if token.text == "(555)0100-7723"}) == 1
