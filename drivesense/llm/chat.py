@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that mean something to common chat templates; none may stand in a turn's own text.
@@ -54,9 +54,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     its role and text, because they hold control strings or escapes, both are
     escaped, which the parser undoes.
 
-    Returns one row per conversation: ``conv_id``, ``formatted`` and
-    ``loss_spans``, the (start, end) of each assistant text in code points, end
-    exclusive. Null roles and texts count as empty. Turns that share a number are
+    Returns one row per conversation: ``conv_id``, ``formatted``, ``loss_spans``,
+    the (start, end) of each assistant text in code points, end exclusive, and
+    ``loss_bytes``, the same in bytes of UTF-8. Null roles and texts count as empty. Turns that share a number are
     ordered by role and text, those without one come first, and repeated rows
     are repeated turns. Rows with a null conv_id form one conversation. No rows
     give no rows. Other columns are ignored.
@@ -68,28 +68,31 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     same = F.coalesce((read["role"] == F.col("role")) & (read["text"] == F.col("text")), F.lit(False))
     rows = rows.withColumn("same", same)
     shown = [F.when(F.col("same"), F.col(c)).otherwise(escape(F.col(c))) for c in ("role", "text")]
+    rows = rows.select("conv_id", "turn", "role", "text", _render(*shown).alias("shown"), shown[1].alias("inner"))
+    # Every turn ends where the lengths of all turns so far add up to.
+    so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("conv_id", F.struct(
-        "turn", "role", "text", _render(*shown).alias("shown"), F.length(shown[1]).alias("n_text")).alias("line"))
+        F.sum(F.length("shown")).over(so_far).alias("end"), F.sum(F.octet_length("shown")).over(so_far).alias("last_byte"),
+        (F.col("role") == TRAINED_ROLE).alias("trained"), "shown", F.length("inner").alias("n_text"), F.octet_length("inner").alias("n_bytes")).alias("line"))
     lines = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
-    span = "struct<start:int,end:int>"
-    placed = F.aggregate(
-        "lines", F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda done, line: F.struct(
-            (done["at"] + F.length(line["shown"])).alias("at"),
-            F.when(line["role"] == TRAINED_ROLE, F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(line["shown"]) - len(END) - line["n_text"]).alias("start"),
-                (done["at"] + F.length(line["shown"]) - len(END)).alias("end")).cast(span)))).otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+
+    def spans(end: str, size: str) -> Column:
+        """Where the assistant's texts lie: right before the end marks of their turns."""
+        return F.transform(F.filter("lines", lambda line: line["trained"]), lambda line: F.struct(
+            (line[end] - len(END) - line[size]).cast("int").alias("start"), (line[end] - len(END)).cast("int").alias("end")))
+
     return lines.select("conv_id", F.array_join(F.transform("lines", lambda line: line["shown"]), "").alias("formatted"),
-                        placed.alias("loss_spans"))
+                        spans("end", "n_text").alias("loss_spans"), spans("last_byte", "n_bytes").alias("loss_bytes"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and describe what reading the result back gives, one row per conversation."""
     read = format_conversations(turns).withColumn("turns", read_conversation(F.col("formatted")))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform("loss_spans", lambda s: unescape(
-        F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"]))), "")
+    # Bytes can be cut out anywhere at once; characters would be counted from the start for every text.
+    cut = F.transform(F.array(F.col("formatted").cast("binary")), lambda whole: F.transform("loss_bytes", lambda s: unescape(
+        F.substring(whole, s["start"] + 1, s["end"] - s["start"]).cast("string"))))
+    learned = F.array_join(F.get(cut, F.lit(0)), "")
     return read.withColumn("learned", learned).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
