@@ -164,6 +164,8 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray]) -> D
             scores += np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float).tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    # Otherwise Spark would run it once for each condition and column that reads its result.
+    predict = predict.asNondeterministic()
     found, lang, score = (spare_name(documents.columns, c) for c in ("found", "lang_pred", "score"))
     return (documents.withColumn(found, predict(F.col("text").cast("string")))
             .withColumns({lang: F.col(found)["lang_pred"], score: F.col(found)["score"]}).drop(found))
