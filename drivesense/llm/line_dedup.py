@@ -271,7 +271,8 @@ def delete_repeated_passages(documents: DataFrame, least_words: int = 50) -> Dat
                             key == F.col(runs_name + "_of"), "left")
     found = F.col(runs_name)
     # Only texts with something to delete pass through Python.
-    align = F.arrow_udf(_align_and_delete(least_words), f"struct<text:string,removed:{BLOCK}>")
+    # Otherwise Spark would run it once for each condition and column that reads its result.
+    align = F.arrow_udf(_align_and_delete(least_words), f"struct<text:string,removed:{BLOCK}>").asNondeterministic()
     joined = joined.withColumn(runs_name, align(
         F.when(found.isNotNull(), F.col("text")), found["place"], found["other_id"], found["other_place"], found["other_line"]))
     text = F.coalesce(found["text"], F.col("text")).alias("text")
