@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from drivesense.llm.storage import start_run, stored
-from drivesense.llm.textcodes import LETTERS_DIGITS, find_words, span_codes, text_bytes
+from drivesense.llm.textcodes import LETTERS_DIGITS, find_words, run_codes, span_codes, text_bytes
 
 #: Free positions between two documents of a shard, so that no match spans both.
 GAP = 64
@@ -17,6 +17,8 @@ GAP = 64
 SHARD_WORDS = 1 << 20
 #: Characters of test items searched for at a time; this bounds what is sent to every task.
 BLOCK_CHARS = 8_000_000
+#: Postings followed at a time, unless a single word of a shard has more.
+SLICE_POSTINGS = 1 << 19
 
 INDEX = "shard long, doc_ids array<long>, n_words array<int>, terms binary, ends binary, positions binary"
 FOUND = ("shard long, row int, doc_id long, n_words long, hits array<int>, "
@@ -62,26 +64,37 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
 
 
 class Phrases:
-    """The windows of a block of test items, as codes of their words."""
+    """The different windows of a block of test items, as codes of their words, and the items that hold each."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         column = pa.array([text for _, text in items], pa.string())
         data, limits = text_bytes(column)
         starts, ends, first = find_words(data, limits, LETTERS_DIGITS)
-        self.terms, self.words = np.unique(span_codes(data, starts, ends), return_inverse=True)
+        codes = span_codes(data, starts, ends)
+        self.terms, self.words = np.unique(codes, return_inverse=True)
         self.names = [name for name, _ in items]
-        begins, owners, lengths = [], [], []
+        none = np.zeros(0, np.int64)
+        keys, begins, owners, lengths = [none.view(np.uint64)], [none], [none], [none]
         for k, (low, high) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
             n = min(window, high - low)
             if n:
+                keys.append(run_codes(codes[low:high], n))
                 begins.append(np.arange(low, high - n + 1))
                 owners.append(np.full(high - low - n + 1, k))
                 lengths.append(np.full(high - low - n + 1, n))
-        self.begins, self.owners, self.lengths = (
-            np.concatenate(x) if x else np.zeros(0, np.int64) for x in (begins, owners, lengths))
+        _, one, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        self.begins, self.lengths = np.concatenate(begins)[one], np.concatenate(lengths)[one]
+        holders = np.unique(which * len(items) + np.concatenate(owners))
+        self.owners = holders % max(1, len(items))
+        self.owner_limits = np.searchsorted(holders, np.arange(len(one) + 1) * len(items))
+
+    def items_with(self, window: int) -> list[str]:
+        """The ids of the items that hold a window; items without an id are left out."""
+        owners = self.owners[self.owner_limits[window]:self.owner_limits[window + 1]].tolist()
+        return [self.names[k] for k in owners if self.names[k] is not None]
 
 
-def _matches(phrases: Phrases, terms, ends, positions, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+def _matches(phrases: Phrases, terms, ends, positions, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool, int]]:
     """Windows found in a shard: (windows, start positions, whether in exact order, window length)."""
     if not len(terms):
         return
@@ -89,36 +102,41 @@ def _matches(phrases: Phrases, terms, ends, positions, reach: int) -> Iterator[t
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     counts = np.where(terms[at] == phrases.terms, ends[at].astype(np.int64) - starts[at], 0)
     postings = (np.repeat(np.arange(len(terms), dtype=np.uint64), np.diff(ends.astype(np.int64), prepend=0)) << np.uint64(32)) | positions
+
+    def within(left, term, low, high):
+        """Of the candidates ``left``, those with a posting of ``term`` from ``low`` to ``high``."""
+        term = at[term].astype(np.uint64) << np.uint64(32)
+        low, high = (term | np.maximum(x, 0).astype(np.uint64) for x in (low, high))
+        place = np.minimum(np.searchsorted(postings, low), len(postings) - 1)
+        return left[(postings[place] >= low) & (postings[place] <= high)]
+
     for length in np.unique(phrases.lengths).tolist():
         windows = np.flatnonzero(phrases.lengths == length)
-        begins = phrases.begins[windows]
-        each = np.stack([counts[phrases.words[begins + k]] for k in range(length)])
-        there = each.min(axis=0) > 0
-        windows, begins, each = windows[there], begins[there], each[:, there]
-        rarest_first = np.argsort(each, axis=0, kind="stable")
-        lead = rarest_first[0]
-        lead_term = at[phrases.words[begins + lead]]
-        n = each.min(axis=0)
-        which = np.repeat(np.arange(len(windows)), n)
-        posting = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + starts[lead_term][which]
-        anchor = positions[posting].astype(np.int64)
-        near = np.arange(len(which))
-        exact = near[anchor >= lead[which]]  # none starts before the shard
+        least = counts[phrases.words[phrases.begins[windows]]]
         for k in range(1, length):
-            for ordered in (True, False):
-                left = exact if ordered else near
-                offset = rarest_first[k][which[left]]
-                term = at[phrases.words[begins[which[left]] + offset]].astype(np.uint64) << np.uint64(32)
-                if ordered:
-                    low = high = anchor[left] + offset - lead[which[left]]
-                else:
-                    low, high = anchor[left] - reach, anchor[left] + reach
-                low, high = term | np.maximum(low, 0).astype(np.uint64), term | np.maximum(high, 0).astype(np.uint64)
-                place = np.minimum(np.searchsorted(postings, low), len(postings) - 1)
-                left = left[(postings[place] >= low) & (postings[place] <= high)]
-                exact, near = (left, near) if ordered else (exact, left)
-        yield windows[which[exact]], anchor[exact] - lead[which[exact]], np.ones(len(exact), bool), length
-        yield windows[which[near]], anchor[near], np.zeros(len(near), bool), length
+            np.minimum(least, counts[phrases.words[phrases.begins[windows] + k]], out=least)
+        windows, least = windows[least > 0], least[least > 0]
+        cuts = np.flatnonzero(np.diff(np.cumsum(least + length) // SLICE_POSTINGS)) + 1
+        for part, n in zip(np.split(windows, cuts), np.split(least, cuts), strict=True):
+            begins = phrases.begins[part]
+            rarest_first = np.argsort(np.stack([counts[phrases.words[begins + k]] for k in range(length)]), axis=0, kind="stable")
+            lead = rarest_first[0]
+            which = np.repeat(np.arange(len(part)), n)
+            posting = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + starts[at[phrases.words[begins + lead]]][which]
+            anchor = positions[posting].astype(np.int64)
+            near = everywhere = np.arange(len(which))
+            for k in range(1, length):
+                term = phrases.words[begins[which[near]] + rarest_first[k][which[near]]]
+                near = within(near, term, anchor[near] - reach, anchor[near] + reach)
+            # Words in exact order are also near each other, unless the reach is shorter than the window.
+            exact = near if reach >= length - 1 else everywhere
+            exact = exact[anchor[exact] >= lead[which[exact]]]  # none starts before the shard
+            for k in range(1, length):
+                offset = rarest_first[k][which[exact]]
+                place = anchor[exact] + offset - lead[which[exact]]
+                exact = within(exact, phrases.words[begins[which[exact]] + offset], place, place)
+            yield part[which[exact]], anchor[exact] - lead[which[exact]], True, length
+            yield part[which[near]], anchor[near], False, length
 
 
 def _search(phrases: Phrases, reach: int):
@@ -132,15 +150,13 @@ def _search(phrases: Phrases, reach: int):
                 found = _matches(phrases, np.frombuffer(shard["terms"], np.uint64), np.frombuffer(shard["ends"], np.uint32),
                                  np.frombuffer(shard["positions"], np.uint32), reach)
                 for windows, starts, exact, length in found:
-                    if not len(windows):
-                        continue
-                    if exact[0]:
+                    if exact:
                         np.add.at(covered, starts, 1)
                         np.add.at(covered, starts + length, -1)
                     rows = np.searchsorted(limits, starts, "right") - 1
-                    for row, owner in np.unique(np.stack([rows, phrases.owners[windows]]), axis=1).T.tolist():
-                        if phrases.names[owner] is not None:
-                            items[bool(exact[0])].setdefault(row, set()).add(phrases.names[owner])
+                    for place in np.unique(rows * len(phrases.begins) + windows).tolist():
+                        row, window = divmod(place, len(phrases.begins))
+                        items[exact].setdefault(row, set()).update(phrases.items_with(window))
                 places = np.flatnonzero(np.cumsum(covered) > 0)
                 limit = np.searchsorted(places, limits)
                 n = len(counts)

@@ -144,6 +144,25 @@ def test_test_items_equal_brute_force(spark, monkeypatch, block_chars):
     assert [(r.item_ids, r.near_item_ids) for r in near] == [([], ["1"]), ([], [])]
 
 
+def test_repetitive_items_are_searched_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SLICE_POSTINGS", 50)
+    dice = random.Random(5)
+    items = [" ".join(dice.choices("ab", k=40)) for _ in range(20)] + ["a " * 30, "b", "a " * 30]
+    texts = [" ".join(dice.choices("ab", k=200)) for _ in range(10)] + ["a " * 50]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for reach in (3, 10):
+        for row in decontamination.find_test_items(documents(spark, texts), table, reach=reach).collect():
+            own, hits, names = texts[row.doc_id].split(), set(), set()
+            for name, item in enumerate(map(str.split, items)):
+                n = min(10, len(item))
+                windows = {tuple(item[k:k + n]) for k in range(len(item) - n + 1)}
+                for k in range(len(own) - n + 1):
+                    if tuple(own[k:k + n]) in windows:
+                        hits |= set(range(k, k + n))
+                        names.add(str(name))
+            assert (set(row.hits), set(row.item_ids)) == (hits, names)
+
+
 def test_window_cut_by_the_start_of_the_first_document_is_no_match(spark):
     items = spark.createDataFrame([(1, "a a b c d e f g h i"), (2, "k l m n o p q r s t")], "item_id long, text string")
     texts = documents(spark, ["a b c d e f g h i", "k l m n o p q r s t", "a"]).coalesce(1)
