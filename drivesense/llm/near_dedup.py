@@ -234,7 +234,9 @@ def _possible_links(apart: DataFrame, members: DataFrame, similarity: int, folde
             .select("hub", "doc_id", "root", "codes", "of_hub"))
     each = stored(both.mapInArrow(_differences(similarity), "hub long, doc_id long, root long, code long, n int, m int, short int, long int"),
                   folder, "differences")
-    seen = each.groupBy("hub", "code").agg(F.count("*").alias("seen")).where("seen > 1")
+    # Shingles that a single group has come first in the order; no link between groups holds one.
+    seen = (each.groupBy("hub", "code").agg(F.count("*").alias("seen"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .where("low != high").drop("low", "high"))
     document = Window.partitionBy("hub", "doc_id")
     place = F.col("m") - F.count("*").over(document) + F.row_number().over(document.orderBy("seen", "code")) - 1
     rare = stored(each.join(seen, ["hub", "code"]).withColumn("place", place).where("place < greatest(short, long)").drop("seen"),
