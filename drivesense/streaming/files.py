@@ -9,7 +9,7 @@ the readings are scored incrementally by :mod:`drivesense.streaming.scoring`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drivesense.config import DEFAULT_CONFIG, ScoringConfig
@@ -17,24 +17,31 @@ from drivesense.plans import plates as plate_plan
 from drivesense.schemas import OCR_RESPONSES
 from drivesense.sources import telemetry
 from drivesense.sources.sinks import overwrite_run
+from drivesense.streaming.health import watched
 from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, score_batch
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, file_time, value) rows of whole files -> one row per line."""
+def lines_of_file() -> Column:
+    """The lines of a whole file in column ``value``, as an array."""
     parts = F.split(F.col("value"), "\n", -1)
     # A final line feed ends the last line; it does not open another one.
-    lines = F.when(F.col("value").endswith("\n"),
-                   F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_name", "file_time", F.posexplode(lines).alias("line_no", "line"))
+    return F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """(file_name, file_time, value) rows of whole files -> one row per line."""
+    return files.select("file_name", "file_time", F.posexplode(lines_of_file()).alias("line_no", "line"))
 
 
 def read_landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of whole telemetry files with their path and modification time."""
+    """Stream of whole telemetry files with their path below ``folder`` and modification time."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    at = F.locate(root, path)
     return (spark.readStream.format("text").option("wholetext", True)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).load(folder)
-            .select(F.col("_metadata.file_path").alias("file_name"),
+            .select(F.when(at > 0, F.substring(path, at + len(root), F.length(path))).otherwise(path).alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("file_time"), "value"))
 
 
@@ -55,13 +62,27 @@ def score_file_batch(files: DataFrame, batch_id: int, store: ScoringStore, drive
 
 def start_file_stream(spark: SparkSession, folder: str, drivers: DataFrame, out_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int = 8,
-                      cfg: ScoringConfig = DEFAULT_CONFIG) -> StreamingQuery:
-    """Watch ``folder`` for landed CSV files and score them per 5-second window."""
+                      cfg: ScoringConfig = DEFAULT_CONFIG, until_stopped: bool = False,
+                      health: bool = False) -> StreamingQuery:
+    """Watch ``folder`` for landed CSV files and score them per 5-second window.
+
+    The stream ends when it has read what is there, or with ``until_stopped`` waits
+    for further files. With ``health`` it records how each batch went (see
+    :mod:`drivesense.streaming.health`).
+    """
     store = ScoringStore(spark, out_dir)
+
+    def score(files: DataFrame, batch_id: int) -> None:
+        score_file_batch(files, batch_id, store, drivers, cfg)
+
     return (read_landed_files(spark, folder, max_files_per_trigger).writeStream
-            .foreachBatch(lambda df, b: score_file_batch(df, b, store, drivers, cfg))
+            .foreachBatch(watched(score, store, lines_of_file()) if health else score)
             .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+            .trigger(**_trigger(until_stopped)).start())
+
+
+def _trigger(until_stopped: bool) -> dict:
+    return {"processingTime": "5 seconds"} if until_stopped else {"availableNow": True}
 
 
 def capture_batch(replies: DataFrame, table_path: str) -> None:
@@ -70,11 +91,11 @@ def capture_batch(replies: DataFrame, table_path: str) -> None:
 
 
 def start_plate_stream(spark: SparkSession, folder: str, table_path: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Capture plates continuously from landing files of stored OCR replies."""
+                       max_files_per_trigger: int = 1, until_stopped: bool = False) -> StreamingQuery:
+    """Capture plates from landing files of stored OCR replies, those there now or ``until_stopped``."""
     stream = (spark.readStream.schema(OCR_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).parquet(folder))
     return (stream.writeStream.foreachBatch(lambda df, b: capture_batch(df, table_path))
             .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+            .trigger(**_trigger(until_stopped)).start())
