@@ -60,7 +60,7 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
     and a very common word is spread over all shards.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return stored(texts.mapInArrow(_index_shards, INDEX), folder, "index")
+    return stored(texts.mapInArrow(_index_shards, INDEX), folder, "index", large_rows=True)
 
 
 class Phrases:

@@ -1,9 +1,11 @@
 """Document operators against brute force on small made-up texts, odd rows included."""
 
+import glob
 import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,3 +259,11 @@ def test_long_tokens_and_many_mentions_are_labelled_alike():
     labels = model.label([tokens])[0]
     assert labels[0] == private_data.LABELS.index("B-email")
     assert len({label for token, label in zip(tokens, labels, strict=True) if token.text == "(555)0100-7723"}) == 1
+
+
+def test_index_is_stored_in_small_row_groups(spark, scratch):
+    words = "array_join(transform(sequence(1, 250000), k -> string(k * 12 + id)), ' ')"
+    decontamination.build_index(spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", f"{words} AS text"), scratch)
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{scratch}/index/*.parquet")]
+    assert sum(f.num_rows for f in files) > 2
+    assert all(f.row_group(k).num_rows <= 2 for f in files for k in range(f.num_row_groups))
