@@ -21,6 +21,11 @@ from drivesense.streaming.health import watched
 from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, score_batch
 
 
+#: Bytes of telemetry files scored at a time. Each batch costs seconds whatever its size and
+#: the files hold a few KB, so a limit on their number would make a backlog take hours.
+BATCH_BYTES = 256 << 20
+
+
 def lines_of_file() -> Column:
     """The lines of a whole file in column ``value``, as an array."""
     parts = F.split(F.col("value"), "\n", -1)
@@ -33,13 +38,16 @@ def file_lines(files: DataFrame) -> DataFrame:
     return files.select("file_name", "file_time", F.posexplode(lines_of_file()).alias("line_no", "line"))
 
 
-def read_landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of whole telemetry files with their path below ``folder`` and modification time."""
+def read_landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of whole telemetry files with their path below ``folder`` and modification time.
+
+    A batch takes files of ``BATCH_BYTES`` together, or ``max_files_per_trigger`` files if given.
+    """
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     at = F.locate(root, path)
-    return (spark.readStream.format("text").option("wholetext", True)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.format("text").option("wholetext", True).options(**limit)
             .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).load(folder)
             .select(F.when(at > 0, F.substring(path, at + len(root), F.length(path))).otherwise(path).alias("file_name"),
                     F.col("_metadata.file_modification_time").alias("file_time"), "value"))
@@ -61,7 +69,7 @@ def score_file_batch(files: DataFrame, batch_id: int, store: ScoringStore, drive
 
 
 def start_file_stream(spark: SparkSession, folder: str, drivers: DataFrame, out_dir: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 8,
+                      checkpoint_dir: str, max_files_per_trigger: int | None = None,
                       cfg: ScoringConfig = DEFAULT_CONFIG, until_stopped: bool = False,
                       health: bool = False) -> StreamingQuery:
     """Watch ``folder`` for landed CSV files and score them per 5-second window.
