@@ -3,9 +3,10 @@
 import pytest
 
 from drivesense.sources.sinks import overwrite_run
-from drivesense.streaming.files import lines_of_file, read_landed_files
+from drivesense.streaming.files import lines_of_file, read_landed_files, start_file_stream
 from drivesense.streaming.health import batch_health, failed_batches, watched
 from drivesense.streaming.scoring import ScoringStore
+from tests import builders
 
 
 def test_batches_are_recorded_once_and_failures_with_their_error(spark, scratch):
@@ -37,3 +38,10 @@ def test_file_names_are_relative_to_the_watched_folder(spark, scratch):
     query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     names = [r.file_name for r in spark.table("landed_names").collect()]
     assert len(names) == 1 and names[0].startswith("day/part-")
+
+
+def test_small_files_are_taken_in_together(spark, scratch):
+    spark.range(12).selectExpr("'1,2' AS value").repartition(12).write.text(f"{scratch}/landing")
+    store = ScoringStore(spark, f"{scratch}/out")
+    start_file_stream(spark, f"{scratch}/landing", builders.drivers(spark, []), store.root, f"{scratch}/checkpoint", health=True).awaitTermination()
+    assert [(r.n_lines, r.n_rejected) for r in batch_health(store).collect()] == [(12, 12)]
