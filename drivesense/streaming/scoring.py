@@ -163,6 +163,10 @@ def _with_day(df: DataFrame, ts: str) -> DataFrame:
 
 LOOKBACK_DAYS = 7
 
+#: Tables up to this size are copied to all tasks for a join. Every copy passes through Spark's
+#: driver, in each batch anew, so larger ones (a row per driver and day, say) are shuffled.
+BROADCAST_LIMIT = "1m"
+
 #: How much older than the newest file a landing file may be and still be read.
 #: Spark's own default of a week would drop files that land later than that. Unpacked
 #: files can carry any date, often 1970 or 1980, so the limit lies beyond all of them.
@@ -272,14 +276,17 @@ def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFra
     ``lookback_days`` is how far before the touched days prior state is looked
     up before falling back to the whole history; it changes cost, not results.
     """
-    store = ScoringStore(spark, out_dir)
+    def score(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession  # the stream's copy of the session; the caller's keeps its settings
+        own.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
+        score_batch(batch, batch_id, ScoringStore(own, out_dir), drivers, cfg,
+                    lookback_days=lookback_days, rating_feed=rating_feed)
+
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
               .parquet(source_dir))
-    writer = (stream.writeStream.foreachBatch(
-        lambda df, b: score_batch(df, b, store, drivers, cfg, lookback_days=lookback_days, rating_feed=rating_feed))
-        .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
     return writer.start()
