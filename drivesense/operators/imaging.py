@@ -28,6 +28,16 @@ _CHAR = ("struct<char_label:int, min_row:int, min_col:int, max_row:int, max_col:
 _CHAR_SCHEMA = f"image_id string, chars array<{_CHAR}>"
 
 
+#: Images whose results a worker holds at once: as Python lists, one plate's glyphs take about 0.1 MB.
+PIECE_ROWS = 64
+
+
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for start in range(0, len(pdf), PIECE_ROWS):
+            yield pdf.iloc[start:start + PIECE_ROWS]
+
+
 def _region(r: tuple, mask: np.ndarray, min_area: int) -> dict:
     label, area, r0, c0, r1, c1 = r
     crop = np.packbits(mask[r0:r1, c0:c1]).tobytes() if area >= min_area else None
@@ -54,7 +64,7 @@ def _rejected(image_id, reason: str) -> tuple:
 
 
 def _frames(batches: Iterator[pd.DataFrame], with_regions: bool = True) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _pieces(batches):
         out = []
         for image_id, png in zip(pdf["image_id"], pdf["png"]):
             try:
@@ -71,7 +81,7 @@ def _frames_without_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
 
 
 def _decoded_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _pieces(batches):
         out = []
         for row in pdf.itertuples(index=False):
             if row.height is None or row.height <= 0 or row.n_channels not in (1, 3):
@@ -147,7 +157,7 @@ def plate_boxes(candidates: DataFrame) -> DataFrame:
 
 
 def _characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+    for pdf in _pieces(batches):
         out = []
         for row in pdf.itertuples(index=False):
             ph, pw = row.max_row - row.min_row, row.max_col - row.min_col
