@@ -177,12 +177,13 @@ def rating_trail(scored: DataFrame, start: DataFrame) -> DataFrame:
     return trail.unionByName(nulls)
 
 
-def rating_changes(scored: DataFrame, start: DataFrame) -> DataFrame:
+def rating_changes(scored: DataFrame, start: DataFrame, chain: DataFrame | None = None) -> DataFrame:
     """Every window after which a driver's rating differs from the one before, with both ratings and ``day``.
 
-    Drivers whose starting rating is missing or not finite have none.
+    Drivers whose starting rating is missing or not finite have none. ``chain`` is the
+    :func:`day_chain` of the same windows, if it is at hand.
     """
-    chain = day_chain(scored, start).select("driver_id", "day", "r_in")
+    chain = (day_chain(scored, start) if chain is None else chain).select("driver_id", "day", "r_in")
     days = _day_groups(scored, start).join(chain, ["driver_id", "day"], "inner")
     after = days.select("driver_id", "day", "starts", "scores", "r_in", _replay_udf(F.col("r_in"), F.col("scores")).alias("after"))
     before = F.concat(F.array(F.col("r_in").cast("float")), F.slice("after", 1, F.size("after") - 1))

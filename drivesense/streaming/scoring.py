@@ -33,7 +33,7 @@ from drivesense.operators.scoring import score_column
 from drivesense.schemas import SENSOR_READINGS
 from drivesense.session import share_package
 from drivesense.sources import readings as rd
-from drivesense.sources.sinks import overwrite_run, path_exists
+from drivesense.sources.sinks import overwrite, overwrite_run, path_exists
 
 OUTPUTS = ("windows", "incident_log", "score_log", "alerts", "day_state")
 _STATE = [*COUNTER_COLUMNS, "total"]
@@ -103,10 +103,19 @@ class ScoringStore:
         """Per driver, the earliest day with state, as recorded by earlier batches."""
         if not self._exists(self.path("first_days")):
             return None
-        return (self.spark.read.parquet(self.path("first_days"))
+        return (self.spark.read.schema("driver_id long, first_day date, batch_id int").parquet(self.path("first_days"))
                 .filter(F.col("batch_id") < before_batch)
                 .groupBy("driver_id").agg(F.min("first_day").alias("first_day")))
 
+    def keep(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``df`` as stored for this batch, so that the steps that use it don't compute it again.
+
+        Unlike a cached frame it has as many partitions as its size needs, and so have the joins on it.
+        """
+        path = self.path("steps", name, f"batch_id={batch_id}")
+        overwrite(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` under ``day=<d>/batch_id=<b>``; a replay replaces the same folders."""
@@ -123,14 +132,13 @@ def _latest_before(state: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earliest, latest,
-                 lookback_days: int, held: list) -> DataFrame | None:
+                 lookback_days: int) -> DataFrame | None:
     """Counters and rating at the end of each touched driver's last untouched day.
 
     Looks in the ``lookback_days`` before the touched days first (day-pruned
     reads). Only drivers that have state from before that range but none inside
     it -- drivers back after a long pause, or very late data -- fall back to a
-    lookup over all earlier days. Cached frames are added to ``held`` for the
-    caller to release.
+    lookup over all earlier days.
     """
     import datetime
 
@@ -142,19 +150,19 @@ def _prior_state(store: ScoringStore, touched: DataFrame, batch_id: int, earlies
     firsts = store.first_days(batch_id)
     if firsts is None:
         return recent
-    recent = recent.cache()
-    gap = (touched.join(recent.select("driver_id"), "driver_id", "left_anti")
-           .join(firsts, "driver_id")
-           .filter(F.col("first_day") < F.col("from_day"))
-           .filter(F.col("first_day") < F.lit(lo))
-           .select("driver_id", "from_day")).cache()
-    held.extend([recent, gap])
+    recent = store.keep(recent, "recent_state", batch_id)
+    gap = store.keep(
+        touched.join(recent.select("driver_id"), "driver_id", "left_anti")
+        .join(firsts, "driver_id")
+        .filter(F.col("first_day") < F.col("from_day"))
+        .filter(F.col("first_day") < F.lit(lo))
+        .select("driver_id", "from_day"), "returning_drivers", batch_id)
     if gap.isEmpty():
         return recent
     # Only when some driver needs it: the lookup over all older days.
     older_state = store.current("day_state", None, lo)
     older = _latest_before(older_state.join(gap.select("driver_id"), "driver_id", "left_semi"), gap)
-    return recent.unionByName(older)
+    return store.keep(recent.unionByName(older), "prior_state", batch_id)
 
 
 def _with_day(df: DataFrame, ts: str) -> DataFrame:
@@ -167,6 +175,10 @@ LOOKBACK_DAYS = 7
 #: driver, in each batch anew, so larger ones (a row per driver and day, say) are shuffled.
 BROADCAST_LIMIT = "1m"
 
+#: What opening a file counts for when files are dealt out to tasks. Landed files and the parts of
+#: the store are small; with Spark's 4 MB a task gets 32 of them and writes a file for each of their days.
+OPEN_COST = "64k"
+
 #: How much older than the newest file a landing file may be and still be read.
 #: Spark's own default of a week would drop files that land later than that. Unpacked
 #: files can carry any date, often 1970 or 1980, so the limit lies beyond all of them.
@@ -196,19 +208,16 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     landed_schema = valid.withColumn("batch_id", F.lit(batch_id)).schema
     landed_now = (spark.read.schema(landed_schema).parquet(store.path("landed"))
                   .filter(F.col("batch_id") == batch_id))
-    touched = landed_now.groupBy("driver_id").agg(F.min("day").alias("from_day")).cache()
-    earliest = touched.agg(F.min("from_day")).first()[0]
+    touched = store.keep(landed_now.groupBy("driver_id").agg(F.min("day").alias("from_day")), "touched", batch_id)
+    earliest, latest = touched.agg(F.min("from_day"), F.max("from_day")).first()
     if earliest is None:
-        touched.unpersist()
         return
     landed = (spark.read.schema(landed_schema).parquet(store.path("landed"))
               .filter(F.col("day") >= F.lit(earliest)).drop("batch_id"))
     rows = (landed.join(touched, "driver_id")
             .filter(F.col("day") >= F.col("from_day"))
             .select(*rd.READING_KEY))
-    latest = touched.agg(F.max("from_day")).first()[0]
-    held = [touched]
-    prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days, held)
+    prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days)
     stats = windows.window_stats_from_readings(rows, cfg, dedupe=dedupe)
     flagged = windows.with_flags(stats, cfg)
     counters = prior.select("driver_id", *_STATE) if prior is not None else None
@@ -225,13 +234,12 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
             "driver_id", F.when(F.col("rated"), F.col("carried"))
                           .otherwise(F.col("r0")).alias("r0"))
     known = drivers.select("driver_id", F.lit(True).alias("known"))
-    chain = rating.day_chain(scored, start).select("driver_id", "day",
-                                                   F.col("r_out").alias("r_out"))
+    chain = store.keep(rating.day_chain(scored, start).select("driver_id", "day", "r_in", "r_out"), "day_ratings", batch_id)
     unchanged = rating.kept_ratings(start).select(
         "driver_id", F.col("r0").alias("r_keep"))
     day_end = scored.groupBy("driver_id", "day").agg(
         *[F.max_by(c, "window_start").alias(c) for c in _STATE])
-    day_state = (day_end.join(chain, ["driver_id", "day"], "left")
+    day_state = (day_end.join(chain.drop("r_in"), ["driver_id", "day"], "left")
                  .join(unchanged, "driver_id", "left")
                  .join(known, "driver_id", "left")
                  .select("driver_id", "day", *_STATE,
@@ -248,7 +256,7 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     if rating_feed:
         from drivesense.streaming.rating_feed import publish_rating_changes
 
-        publish_rating_changes(store, batch_id, rating.rating_changes(scored, start), touched, earliest)
+        publish_rating_changes(store, batch_id, rating.rating_changes(scored, start, chain), touched, earliest)
     # Drivers whose earliest day with state moved earlier (or who are new).
     firsts = store.first_days(batch_id)
     moved = touched.select("driver_id", F.col("from_day").alias("first_day"))
@@ -256,14 +264,15 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
         moved = (moved.join(firsts.withColumnRenamed("first_day", "known"), "driver_id", "left")
                  .filter(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
                  .drop("known"))
-    moved = moved.cache()
-    if not moved.isEmpty():
-        overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
-    moved.unpersist()
+    overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
     # Written last: makes this batch's versions current.
     write_version(scored.select("driver_id", "day").distinct(), store.path("owner"), batch_id)
-    for frame in held:
-        frame.unpersist()
+
+
+def fit_to_batches(own: SparkSession) -> None:
+    """Settings for scoring batches; ``own`` is the stream's copy of the session, the caller's keeps its settings."""
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
+    own.conf.set("spark.sql.files.openCostInBytes", OPEN_COST)
 
 
 def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFrame,
@@ -277,8 +286,8 @@ def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFra
     up before falling back to the whole history; it changes cost, not results.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
-        own = batch.sparkSession  # the stream's copy of the session; the caller's keeps its settings
-        own.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
+        own = batch.sparkSession
+        fit_to_batches(own)
         score_batch(batch, batch_id, ScoringStore(own, out_dir), drivers, cfg,
                     lookback_days=lookback_days, rating_feed=rating_feed)
 

@@ -24,3 +24,14 @@ def test_stream_limits_broadcasts_in_its_own_session_only(spark, scratch, monkey
     scoring.start_readings_stream(spark, f"{scratch}/landing", builders.drivers(spark, []), f"{scratch}/out",
                                   f"{scratch}/checkpoint", SENSOR_READINGS).awaitTermination()
     assert seen == [scoring.BROADCAST_LIMIT] and spark.conf.get(key) == before
+
+
+def test_batches_write_as_many_files_as_their_rows_need(spark, scratch):
+    rows = [(driver, 86400.0 * day, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(60) for day in range(2)]
+    builders.readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
+    drivers = builders.drivers(spark, [(driver, "a", None, 900.0) for driver in range(60)])
+    scoring.start_readings_stream(spark, f"{scratch}/landing", drivers, f"{scratch}/out", f"{scratch}/checkpoint", SENSOR_READINGS).awaitTermination()
+    store = scoring.ScoringStore(spark, f"{scratch}/out")
+    assert store.current("day_state").count() == 120
+    written = {name: len(spark.read.parquet(store.path(*name.split("/"))).inputFiles()) for name in ("first_days", "versions/day_state")}
+    assert written == {"first_days": 1, "versions/day_state": 2}
