@@ -18,7 +18,7 @@ from drivesense.schemas import OCR_RESPONSES
 from drivesense.sources import telemetry
 from drivesense.sources.sinks import overwrite_run
 from drivesense.streaming.health import watched
-from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, score_batch
+from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, fit_to_batches, score_batch
 
 
 #: Bytes of telemetry files scored at a time. Each batch costs seconds whatever its size and
@@ -57,7 +57,8 @@ def score_file_batch(files: DataFrame, batch_id: int, store: ScoringStore, drive
                      cfg: ScoringConfig = DEFAULT_CONFIG) -> None:
     """Parse, quarantine and score one micro-batch of landed telemetry files."""
     lines = file_lines(files).withColumn("line_no", F.col("line_no").cast("int"))
-    parsed = telemetry.parse_lines(lines)
+    # Stored, as a filter on the status would parse each line once for every field it reads.
+    parsed = store.keep(telemetry.parse_lines(lines), "lines", batch_id)
     overwrite_run(parsed.filter(F.col("status") == "rejected")
                   .select("file_name", "line_no", "line", "reason"),
                   store.path("rejects"), "batch_id", batch_id)
@@ -78,13 +79,16 @@ def start_file_stream(spark: SparkSession, folder: str, drivers: DataFrame, out_
     for further files. With ``health`` it records how each batch went (see
     :mod:`drivesense.streaming.health`).
     """
-    store = ScoringStore(spark, out_dir)
-
     def score(files: DataFrame, batch_id: int) -> None:
-        score_file_batch(files, batch_id, store, drivers, cfg)
+        score_file_batch(files, batch_id, ScoringStore(files.sparkSession, out_dir), drivers, cfg)
+
+    process = watched(score, ScoringStore(spark, out_dir), lines_of_file()) if health else score
+
+    def run(files: DataFrame, batch_id: int) -> None:
+        fit_to_batches(files.sparkSession)
+        process(files, batch_id)
 
-    return (read_landed_files(spark, folder, max_files_per_trigger).writeStream
-            .foreachBatch(watched(score, store, lines_of_file()) if health else score)
+    return (read_landed_files(spark, folder, max_files_per_trigger).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**_trigger(until_stopped)).start())
 

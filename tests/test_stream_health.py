@@ -45,3 +45,12 @@ def test_small_files_are_taken_in_together(spark, scratch):
     store = ScoringStore(spark, f"{scratch}/out")
     start_file_stream(spark, f"{scratch}/landing", builders.drivers(spark, []), store.root, f"{scratch}/checkpoint", health=True).awaitTermination()
     assert [(r.n_lines, r.n_rejected) for r in batch_health(store).collect()] == [(12, 12)]
+
+
+def test_lines_of_a_batch_are_parsed_once_and_kept(spark, scratch):
+    spark.range(12).selectExpr("IF(id < 5, '1,2', '7,1.0,1.0,0.0,0.0,0.0,0.0') AS value").repartition(12).write.text(f"{scratch}/landing")
+    store = ScoringStore(spark, f"{scratch}/out")
+    start_file_stream(spark, f"{scratch}/landing", builders.drivers(spark, []), store.root, f"{scratch}/checkpoint").awaitTermination()
+    lines = spark.read.parquet(store.path("steps", "lines"))
+    assert {r.status: r["count"] for r in lines.groupBy("status").count().collect()} == {"accepted": 7, "rejected": 5}
+    assert store.current("windows").groupBy().sum("n_readings").first()[0] == 7
