@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from drivesense.operators import imaging
+from drivesense.operators import imaging, trips
 from drivesense.schemas import SENSOR_READINGS
 from drivesense.streaming import scoring
 from tests import builders
@@ -35,3 +35,11 @@ def test_batches_write_as_many_files_as_their_rows_need(spark, scratch):
     assert store.current("day_state").count() == 120
     written = {name: len(spark.read.parquet(store.path(*name.split("/"))).inputFiles()) for name in ("first_days", "versions/day_state")}
     assert written == {"first_days": 1, "versions/day_state": 2}
+
+
+def test_more_readings_are_cut_into_trips_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(trips, "TASK_ROWS", 10)
+    rows = [(1, 300.0 * k, 1.0, 1.0 + k, 0.0, 0.0, 0.0, 0.0) for k in range(95)]
+    report = trips.driver_session_report(builders.readings(spark, rows))
+    assert "hour#" in (plan := report._jdf.queryExecution().executedPlan().toString()) and ", 10), REPARTITION_BY_NUM" in plan
+    assert [(r.duration_s, round(r.distance_km)) for r in report.collect()] == [(94 * 300.0, round(94 * 111.178))]
