@@ -18,7 +18,7 @@ RECOMMENDED_CONF = {
     # Python stages (ratings, images) are CPU-heavy on few bytes; a smaller
     # floor keeps them spread over cores. Large shuffles never reach it.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Spark lists long rows of landed files with one task per file, up to this number.
+    # Folders of landed files are listed by tasks, by default one for each file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
