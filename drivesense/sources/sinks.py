@@ -6,8 +6,9 @@ key's folder, so a replay rewrites the same rows instead of appending twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +24,25 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_together(frames: Mapping[str, DataFrame]) -> None:
-    """Replace several Parquet tables, path by path, with jobs that run side by side.
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run ``steps``, whose jobs need nothing of each other, side by side.
 
-    Small outputs then don't wait for each other. An error in one is raised after
+    Small jobs then don't wait for each other. An error in one is raised after
     the others have ended.
     """
-    if not frames:
-        return
-    with ThreadPoolExecutor(len(frames)) as pool:
-        write = inheritable_thread_target(next(iter(frames.values())).sparkSession)(overwrite)
-        for job in [pool.submit(write, frame, path) for path, frame in frames.items()]:
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        # Each step has its own copy of the thread's settings, as Spark notes the running query there.
+        for job in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
             job.result()
 
 
+def write_together(frames: Mapping[str, DataFrame]) -> None:
+    """Replace several Parquet tables, path by path, with jobs that run side by side."""
+    if frames:
+        run_together(next(iter(frames.values())).sparkSession,
+                     *(partial(overwrite, frame, path) for path, frame in frames.items()))
+
+
 def overwrite_run(df: DataFrame, path: str, run_column: str, run_value) -> None:
     """Write ``df`` as the ``run_column=run_value`` partition of ``path``.
 

@@ -9,6 +9,8 @@ the readings are scored incrementally by :mod:`drivesense.streaming.scoring`
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,7 @@ from drivesense.config import DEFAULT_CONFIG, ScoringConfig
 from drivesense.plans import plates as plate_plan
 from drivesense.schemas import OCR_RESPONSES
 from drivesense.sources import telemetry
-from drivesense.sources.sinks import overwrite_run
+from drivesense.sources.sinks import overwrite_run, run_together
 from drivesense.streaming.health import watched
 from drivesense.streaming.scoring import MAX_FILE_AGE, ScoringStore, fit_to_batches, score_batch
 
@@ -59,14 +61,14 @@ def score_file_batch(files: DataFrame, batch_id: int, store: ScoringStore, drive
     lines = file_lines(files).withColumn("line_no", F.col("line_no").cast("int"))
     # Stored, as a filter on the status would parse each line once for every field it reads.
     parsed = store.keep(telemetry.parse_lines(lines), "lines", batch_id)
-    overwrite_run(parsed.filter(F.col("status") == "rejected")
-                  .select("file_name", "line_no", "line", "reason"),
-                  store.path("rejects"), "batch_id", batch_id)
+    rejects = parsed.filter(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
     readings = (parsed.filter(F.col("status") == "accepted")
                 .select("file_name", "line_no", *telemetry.FIELDS,
                         F.col("file_time").alias("event_time")))
-    score_batch(readings, batch_id, store, drivers, cfg, dedupe=False,
-                key=["file_name", "line_no"])
+    run_together(files.sparkSession,
+                 partial(overwrite_run, rejects, store.path("rejects"), "batch_id", batch_id),
+                 partial(score_batch, readings, batch_id, store, drivers, cfg, dedupe=False,
+                         key=["file_name", "line_no"]))
 
 
 def start_file_stream(spark: SparkSession, folder: str, drivers: DataFrame, out_dir: str,

@@ -1,8 +1,11 @@
 """The record of a file stream's batches, with a failure and a repeated batch."""
 
+import threading
+from functools import partial
+
 import pytest
 
-from drivesense.sources.sinks import overwrite_run
+from drivesense.sources.sinks import overwrite_run, run_together
 from drivesense.streaming.files import lines_of_file, read_landed_files, start_file_stream
 from drivesense.streaming.health import batch_health, failed_batches, watched
 from drivesense.streaming.scoring import ScoringStore
@@ -54,3 +57,18 @@ def test_lines_of_a_batch_are_parsed_once_and_kept(spark, scratch):
     lines = spark.read.parquet(store.path("steps", "lines"))
     assert {r.status: r["count"] for r in lines.groupBy("status").count().collect()} == {"accepted": 7, "rejected": 5}
     assert store.current("windows").groupBy().sum("n_readings").first()[0] == 7
+
+
+def test_steps_run_side_by_side_and_pass_on_their_errors(spark):
+    both, done = threading.Barrier(2, timeout=60), []
+
+    def step(name, fails):
+        both.wait()
+        assert spark.range(3).count() == 3
+        done.append(name)
+        if fails:
+            raise ValueError(name)
+
+    with pytest.raises(ValueError, match="rejects"):
+        run_together(spark, partial(step, "rejects", True), partial(step, "readings", False))
+    assert sorted(done) == ["readings", "rejects"]
