@@ -23,6 +23,8 @@ data rather than the length of the history.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +35,7 @@ from drivesense.operators.scoring import score_column
 from drivesense.schemas import SENSOR_READINGS
 from drivesense.session import share_package
 from drivesense.sources import readings as rd
-from drivesense.sources.sinks import overwrite, overwrite_run, path_exists
+from drivesense.sources.sinks import overwrite, overwrite_run, path_exists, run_together
 
 OUTPUTS = ("windows", "incident_log", "score_log", "alerts", "day_state")
 _STATE = [*COUNTER_COLUMNS, "total"]
@@ -171,9 +173,13 @@ def _with_day(df: DataFrame, ts: str) -> DataFrame:
 
 LOOKBACK_DAYS = 7
 
-#: Tables up to this size are copied to all tasks for a join. Every copy passes through Spark's
-#: driver, in each batch anew, so larger ones (a row per driver and day, say) are shuffled.
-BROADCAST_LIMIT = "1m"
+#: No table is copied to all tasks for a join unless the code says so. Spark would go by the size of the
+#: files, and a row per driver and day takes many times that in memory, on its way through Spark's driver.
+BROADCAST_LIMIT = "-1"
+
+#: Up to this many touched drivers are copied to all tasks, so that the raw readings need no shuffle to
+#: find theirs. Every copy passes through Spark's driver, in each batch anew: about 50 bytes per driver.
+COPIED_DRIVERS = 1_000_000
 
 #: What opening a file counts for when files are dealt out to tasks. Landed files and the parts of
 #: the store are small; with Spark's 4 MB a task gets 32 of them and writes a file for each of their days.
@@ -197,24 +203,23 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
     spark = batch.sparkSession
     share_package(spark)
     keep = key or []
-    overwrite_run(rd.reading_quarantine(batch), store.path("quarantine"), "batch_id", batch_id)
     day_of = utc_date(window_start(F.col("event_time"), cfg.window_seconds))
     valid = rd.valid_rows(batch).select(*keep, *rd.READING_KEY).withColumn("day", day_of)
     # Landed readings are partitioned by day and batch: a replay rewrites its own
     # partitions, and later batches read only the days they rescore.
-    (valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
-     .parquet(store.path("landed")))
+    run_together(spark,
+                 partial(overwrite_run, rd.reading_quarantine(batch), store.path("quarantine"), "batch_id", batch_id),
+                 partial(write_version, valid, store.path("landed"), batch_id))
     landed_schema = valid.withColumn("batch_id", F.lit(batch_id)).schema
     landed_now = (spark.read.schema(landed_schema).parquet(store.path("landed"))
                   .filter(F.col("batch_id") == batch_id))
     touched = store.keep(landed_now.groupBy("driver_id").agg(F.min("day").alias("from_day")), "touched", batch_id)
-    earliest, latest = touched.agg(F.min("from_day"), F.max("from_day")).first()
+    earliest, latest, n_drivers = touched.agg(F.min("from_day"), F.max("from_day"), F.count("*")).first()
     if earliest is None:
         return
     landed = (spark.read.schema(landed_schema).parquet(store.path("landed"))
               .filter(F.col("day") >= F.lit(earliest)).drop("batch_id"))
-    rows = (landed.join(touched, "driver_id")
+    rows = (landed.join(F.broadcast(touched) if n_drivers <= COPIED_DRIVERS else touched, "driver_id")
             .filter(F.col("day") >= F.col("from_day"))
             .select(*rd.READING_KEY))
     prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days)
@@ -227,44 +232,50 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
               .filter((F.col("batch_id") == batch_id) & (F.col("day") >= F.lit(earliest)))
               .drop("batch_id"))
 
-    start = rating.rating_start(drivers).join(touched.select("driver_id"), "driver_id")
-    if prior is not None:
-        carried = prior.select("driver_id", F.col("average_rating").alias("carried"), "rated")
-        start = start.join(carried, "driver_id", "left").select(
-            "driver_id", F.when(F.col("rated"), F.col("carried"))
-                          .otherwise(F.col("r0")).alias("r0"))
-    known = drivers.select("driver_id", F.lit(True).alias("known"))
-    chain = store.keep(rating.day_chain(scored, start).select("driver_id", "day", "r_in", "r_out"), "day_ratings", batch_id)
-    unchanged = rating.kept_ratings(start).select(
-        "driver_id", F.col("r0").alias("r_keep"))
-    day_end = scored.groupBy("driver_id", "day").agg(
-        *[F.max_by(c, "window_start").alias(c) for c in _STATE])
-    day_state = (day_end.join(chain.drop("r_in"), ["driver_id", "day"], "left")
-                 .join(unchanged, "driver_id", "left")
-                 .join(known, "driver_id", "left")
-                 .select("driver_id", "day", *_STATE,
-                         F.when(F.col("known"), F.coalesce("r_out", "r_keep"))
-                          .cast("float").alias("average_rating"),
-                         F.coalesce(F.col("known"), F.lit(False)).alias("rated")))
-    write_version(_with_day(scoring.incident_rows(scored), "ts"),
-                  store.path("versions", "incident_log"), batch_id)
-    write_version(_with_day(scoring.rash_scores(scored), "ts"),
-                  store.path("versions", "score_log"), batch_id)
-    write_version(_with_day(scoring.alert_messages(scored, cfg), "window_start"),
-                  store.path("versions", "alerts"), batch_id)
-    write_version(day_state, store.path("versions", "day_state"), batch_id)
-    if rating_feed:
-        from drivesense.streaming.rating_feed import publish_rating_changes
-
-        publish_rating_changes(store, batch_id, rating.rating_changes(scored, start, chain), touched, earliest)
-    # Drivers whose earliest day with state moved earlier (or who are new).
-    firsts = store.first_days(batch_id)
-    moved = touched.select("driver_id", F.col("from_day").alias("first_day"))
-    if firsts is not None:
-        moved = (moved.join(firsts.withColumnRenamed("first_day", "known"), "driver_id", "left")
-                 .filter(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
-                 .drop("known"))
-    overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
+    def write_output(name: str, rows: DataFrame, ts: str) -> None:
+        write_version(_with_day(rows, ts), store.path("versions", name), batch_id)
+
+    def write_ratings() -> None:
+        # ``drivers`` comes second, as a join follows the settings of its first table's session.
+        start = touched.select("driver_id").join(rating.rating_start(drivers), "driver_id")
+        if prior is not None:
+            carried = prior.select("driver_id", F.col("average_rating").alias("carried"), "rated")
+            start = start.join(carried, "driver_id", "left").select(
+                "driver_id", F.when(F.col("rated"), F.col("carried"))
+                              .otherwise(F.col("r0")).alias("r0"))
+        start = store.keep(start, "start_ratings", batch_id)
+        chain = store.keep(rating.day_chain(scored, start).select("driver_id", "day", "r_in", "r_out"), "day_ratings", batch_id)
+        known = start.select("driver_id", F.col("r0").alias("r_start"), F.lit(True).alias("known"))
+        day_end = scored.groupBy("driver_id", "day").agg(
+            *[F.max_by(c, "window_start").alias(c) for c in _STATE])
+        # Only drivers whose starting rating no score can change have no link in the chain.
+        day_state = (day_end.join(chain.drop("r_in"), ["driver_id", "day"], "left")
+                     .join(known, "driver_id", "left")
+                     .select("driver_id", "day", *_STATE,
+                             F.when(F.col("known"), F.coalesce("r_out", "r_start"))
+                              .cast("float").alias("average_rating"),
+                             F.coalesce(F.col("known"), F.lit(False)).alias("rated")))
+        write_version(day_state, store.path("versions", "day_state"), batch_id)
+        if rating_feed:
+            from drivesense.streaming.rating_feed import publish_rating_changes
+
+            publish_rating_changes(store, batch_id, rating.rating_changes(scored, start, chain), touched, earliest)
+
+    def write_first_days() -> None:
+        """Drivers whose earliest day with state moved earlier (or who are new)."""
+        firsts = store.first_days(batch_id)
+        moved = touched.select("driver_id", F.col("from_day").alias("first_day"))
+        if firsts is not None:
+            moved = (moved.join(firsts.withColumnRenamed("first_day", "known"), "driver_id", "left")
+                     .filter(F.col("known").isNull() | (F.col("first_day") < F.col("known")))
+                     .drop("known"))
+        overwrite_run(moved, store.path("first_days"), "batch_id", batch_id)
+
+    run_together(spark, write_ratings,
+                 partial(write_output, "incident_log", scoring.incident_rows(scored), "ts"),
+                 partial(write_output, "score_log", scoring.rash_scores(scored), "ts"),
+                 partial(write_output, "alerts", scoring.alert_messages(scored, cfg), "window_start"),
+                 write_first_days)
     # Written last: makes this batch's versions current.
     write_version(scored.select("driver_id", "day").distinct(), store.path("owner"), batch_id)
 

@@ -26,6 +26,37 @@ def test_stream_limits_broadcasts_in_its_own_session_only(spark, scratch, monkey
     assert seen == [scoring.BROADCAST_LIMIT] and spark.conf.get(key) == before
 
 
+def test_batches_copy_only_the_touched_drivers_to_all_tasks(spark, scratch, monkeypatch):
+    plans = {}
+
+    def noted(write):
+        def run(df, path, *rest):
+            plans[path.removeprefix(f"{scratch}/out/").split("/batch_id")[0]] = df._jdf.queryExecution().executedPlan().toString()
+            write(df, path, *rest)
+        return run
+
+    for name in ("overwrite", "overwrite_run", "write_version"):
+        monkeypatch.setattr(scoring, name, noted(getattr(scoring, name)))
+    for day in range(2):
+        rows = [(driver, 86400.0 * day, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(60)]
+        builders.readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing/{day}")
+    drivers = builders.drivers(spark, [(driver, "a", None, 900.0) for driver in range(60)])
+    scoring.start_readings_stream(spark, f"{scratch}/landing", drivers, f"{scratch}/out", f"{scratch}/checkpoint", SENSOR_READINGS).awaitTermination()
+    assert {"steps/recent_state", "steps/start_ratings", "first_days", "versions/day_state"} < plans.keys()
+    assert [name for name, plan in plans.items() if "BroadcastExchange" in plan] == ["versions/windows"]
+
+
+def test_many_touched_drivers_are_not_copied(spark, scratch, monkeypatch):
+    monkeypatch.setattr(scoring, "COPIED_DRIVERS", 1)
+    plans, write = [], scoring.write_version
+    monkeypatch.setattr(scoring, "write_version", lambda df, *rest: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *rest)))
+    builders.readings(spark, [(driver, 0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(3)]).coalesce(1).write.parquet(f"{scratch}/landing")
+    scoring.start_readings_stream(spark, f"{scratch}/landing", builders.drivers(spark, []), f"{scratch}/out",
+                                  f"{scratch}/checkpoint", SENSOR_READINGS).awaitTermination()
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert scoring.current_scored(scoring.ScoringStore(spark, f"{scratch}/out")).count() == 3
+
+
 def test_batches_write_as_many_files_as_their_rows_need(spark, scratch):
     rows = [(driver, 86400.0 * day, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(60) for day in range(2)]
     builders.readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
