@@ -93,7 +93,8 @@ class ScoringStore:
 
     def current(self, output: str, lo=None, hi=None, before_batch: int | None = None) -> DataFrame:
         """The current rows of ``output``, optionally for days in [lo, hi) or as of an earlier batch."""
-        owners = self.owners(lo, hi, before_batch)
+        # A row per driver and day takes many times its size on disk in memory, so it isn't copied to all tasks.
+        owners = self.owners(lo, hi, before_batch).hint("shuffle_hash")
         versions = self.read_days(f"versions/{output}", lo, hi)
         return versions.join(owners, ["driver_id", "day", "batch_id"], "left_semi")
 

@@ -57,6 +57,17 @@ def test_many_touched_drivers_are_not_copied(spark, scratch, monkeypatch):
     assert scoring.current_scored(scoring.ScoringStore(spark, f"{scratch}/out")).count() == 3
 
 
+def test_reading_current_rows_copies_no_table_to_all_tasks(spark, scratch):
+    store, drivers = scoring.ScoringStore(spark, f"{scratch}/out"), builders.drivers(spark, [])
+    for batch, seconds in enumerate([(0, 86400), (86400, 86405)]):
+        rows = [(driver, second, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(3) for second in seconds]
+        scoring.score_batch(builders.readings(spark, rows), batch, store, drivers)
+    for output, count in (("windows", 9), ("day_state", 6)):
+        current = store.current(output)
+        assert "BroadcastExchange" not in current._jdf.queryExecution().executedPlan().toString()
+        assert current.count() == count
+
+
 def test_batches_write_as_many_files_as_their_rows_need(spark, scratch):
     rows = [(driver, 86400.0 * day, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(60) for day in range(2)]
     builders.readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
