@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -225,10 +226,14 @@ def score_batch(batch: DataFrame, batch_id: int, store: ScoringStore, drivers: D
             .select(*rd.READING_KEY))
     prior = _prior_state(store, touched, batch_id, earliest, latest, lookback_days)
     stats = windows.window_stats_from_readings(rows, cfg, dedupe=dedupe)
-    flagged = windows.with_flags(stats, cfg)
+    # Kept on the executors' disks, as the day totals and the windows themselves would each aggregate the readings anew.
+    flagged = windows.with_flags(stats, cfg).persist(StorageLevel.DISK_ONLY)
     counters = prior.select("driver_id", *_STATE) if prior is not None else None
     scored = scoring.scored_windows(flagged, counters, cfg)
-    write_version(scored, store.path("versions", "windows"), batch_id)
+    try:
+        write_version(scored, store.path("versions", "windows"), batch_id)
+    finally:
+        flagged.unpersist()
     scored = (spark.read.parquet(store.path("versions", "windows"))
               .filter((F.col("batch_id") == batch_id) & (F.col("day") >= F.lit(earliest)))
               .drop("batch_id"))
@@ -285,6 +290,8 @@ def fit_to_batches(own: SparkSession) -> None:
     """Settings for scoring batches; ``own`` is the stream's copy of the session, the caller's keeps its settings."""
     own.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
     own.conf.set("spark.sql.files.openCostInBytes", OPEN_COST)
+    # A batch's windows are kept in as many partitions as their size needs.
+    own.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 
 
 def start_readings_stream(spark: SparkSession, source_dir: str, drivers: DataFrame,

@@ -68,6 +68,22 @@ def test_reading_current_rows_copies_no_table_to_all_tasks(spark, scratch):
         assert current.count() == count
 
 
+def test_batches_aggregate_their_readings_once(spark, scratch, monkeypatch):
+    plans, write = {}, scoring.write_version
+
+    def noted(df, path, batch_id):
+        plans[path.removeprefix(f"{scratch}/out/")] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(scoring, "write_version", noted)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = [(1, 5.0 * k, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for k in range(3)]
+    scoring.score_batch(builders.readings(spark, rows), 0, scoring.ScoringStore(spark, f"{scratch}/out"), builders.drivers(spark, []))
+    # The windows and their day totals both come from the kept windows, which are released afterwards.
+    assert plans["versions/windows"].count("InMemoryTableScan") == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_batches_write_as_many_files_as_their_rows_need(spark, scratch):
     rows = [(driver, 86400.0 * day, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0) for driver in range(60) for day in range(2)]
     builders.readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
